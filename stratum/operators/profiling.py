@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.functions.times import text_day
+
 
 def key_profile(df: DataFrame, key: str) -> DataFrame:
     """Row count, distinct count, smallest and largest value of ``key``."""
@@ -91,3 +93,24 @@ SELECT string_agg(value, ' ' ORDER BY n DESC, value) AS sentence FROM (
   GROUP BY t1 ORDER BY n DESC, value LIMIT 8
 )
 """
+
+
+def event_log_profile(events: DataFrame, time: str = "event_time") -> DataFrame:
+    """Date range, row count and distinct users and URLs of a web event log."""
+    day = text_day(time)
+    return events.agg(
+        F.min(day).alias("date_start"),
+        F.max(day).alias("date_end"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("url").alias("n_urls"),
+    )
+
+
+EVENT_PROFILE_SQL = """
+SELECT min(TRY_CAST(substr(event_time, 1, 10) AS DATE)) AS date_start,
+       max(TRY_CAST(substr(event_time, 1, 10) AS DATE)) AS date_end,
+       CAST(count(*) AS BIGINT) AS n_events, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       CAST(count(DISTINCT url) AS BIGINT) AS n_urls
+FROM web_events
+"""
