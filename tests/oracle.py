@@ -1,5 +1,6 @@
 """Compare a Spark result with reference SQL run by DuckDB over the same tables."""
 
+import json
 import math
 import os
 from datetime import date, datetime
@@ -33,6 +34,11 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, str) and v.startswith("{"):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):
