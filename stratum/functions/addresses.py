@@ -84,10 +84,7 @@ def address_tag(address: Column, zip_text: Column) -> Column:
 
 def zip5(c: str | Column) -> Column:
     """Five-digit ZIP text: the first five characters, left-padded with zeros."""
-    text = F.trim(_col(c).cast("string"))
-    return F.when(text.isNull() | (text == ""), F.lit(None)).otherwise(
-        F.lpad(F.substring(text, 1, 5), 5, "0")
-    )
+    return F.lpad(F.substring(_col(c).cast("string"), 1, 5), 5, "0")
 
 
 def _words_pattern(words: Sequence[str]) -> str:
