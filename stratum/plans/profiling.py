@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import profiling as ops
+from stratum.session import new_location
+from stratum.sinks.tables import read_stored, write_table
+from stratum.sources.csv import PUZZLE_SCHEMA, read_headerless_csv
 from stratum.sources.tables import read_table
 
 
@@ -32,3 +35,10 @@ def puzzle_top_values(spark: SparkSession, root: str, column: str = "t1", k: int
 
 def puzzle_hidden_sentence(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return ops.frequent_words_sentence(read_table(spark, root, "puzzle_rows"), "t1", k=k)
+
+
+def load_puzzle_file(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load the headerless puzzle CSV strictly, store it as the puzzle table, return it."""
+    table = new_location(spark, "puzzle")
+    write_table(read_headerless_csv(spark, csv_path, PUZZLE_SCHEMA), table)
+    return read_stored(spark, table, PUZZLE_SCHEMA)
