@@ -258,6 +258,21 @@ WITH one AS (
 ), kept AS (SELECT player_id, game_id, r.team_id AS team_id, r.pts AS pts FROM one)
 """
 
+PARTICIPATION_EDGES_SQL = """
+WITH one AS (
+  SELECT player_id, game_id,
+         min({'s0': start_position IS NOT NULL, 'start_position': start_position, 'p0': pts IS NOT NULL, 'pts': pts,
+              't0': team_id IS NOT NULL, 'team_id': team_id,
+              'a0': team_abbreviation IS NOT NULL, 'team_abbreviation': team_abbreviation}) AS r
+  FROM game_details GROUP BY player_id, game_id
+)
+SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
+       CAST(game_id AS VARCHAR) AS object_identifier, 'game' AS object_type, 'played_in' AS edge_type,
+       CAST(json_object('start_position', r.start_position, 'pts', r.pts, 'team_id', r.team_id,
+         'team_abbreviation', r.team_abbreviation) AS VARCHAR) AS properties
+FROM one
+"""
+
 COOCCURRENCE_EDGES_SQL = _PAIRS_CTE + """
 SELECT CAST(s.player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
        CAST(o.player_id AS VARCHAR) AS object_identifier, 'player' AS object_type,
@@ -288,3 +303,7 @@ FROM one o JOIN names n ON n.player_id = o.player_id
 GROUP BY n.player HAVING max(o.r.pts) IS NOT NULL
 ORDER BY max_points DESC, n.player
 """
+
+PROPERTY_GRAPH_VERTICES_SQL = (
+    GAME_VERTICES_SQL + " UNION ALL " + PLAYER_VERTICES_SQL + " UNION ALL " + TEAM_VERTICES_SQL
+)

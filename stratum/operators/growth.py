@@ -218,18 +218,20 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01, user: str =
     )
 
 
-# Reference SQL over ``web_events``: the January snapshot table, stated directly
-# from its definition (every user and day, histories re-derived per row).
-JANUARY_SNAPSHOTS_CTE = """
+# Reference SQL over ``web_events``: the snapshot table from 2023-01-01
+# through a last day, stated directly from its definition (every user and day,
+# histories re-derived per row).
+def snapshots_sql(end: str) -> str:
+    return f"""
 days AS (
   SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, TRY_CAST(substr(event_time, 1, 10) AS DATE) AS day
   FROM web_events
   WHERE user_id IS NOT NULL AND event_time IS NOT NULL
-    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
+    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) BETWEEN DATE '2023-01-01' AND DATE '{end}'
 ), grid AS (
   SELECT user_id, CAST(g.d AS DATE) AS date
   FROM (SELECT user_id, min(day) AS f FROM days GROUP BY user_id) u,
-       generate_series(u.f, DATE '2023-01-31', INTERVAL 1 DAY) AS g(d)
+       generate_series(u.f, DATE '{end}', INTERVAL 1 DAY) AS g(d)
 ), hist AS (
   SELECT g.user_id, g.date, min(d.day) AS first_active_date, max(d.day) AS last_active_date,
          list(d.day ORDER BY d.day) AS dates_active,
@@ -248,6 +250,11 @@ days AS (
 )
 """
 
+
+JANUARY_SNAPSHOTS_CTE = snapshots_sql("2023-01-31")
+
+GROWTH_DAY_7_SQL = "WITH " + snapshots_sql("2023-01-07") + " SELECT * FROM snapshots WHERE date = DATE '2023-01-07'"
+
 GROWTH_BACKFILL_SQL = "WITH " + JANUARY_SNAPSHOTS_CTE + " SELECT * FROM snapshots"
 
 GROWTH_STATE_COUNTS_SQL = "WITH " + JANUARY_SNAPSHOTS_CTE + """

@@ -123,12 +123,14 @@ def month_length(day: dt.date) -> int:
     return calendar.monthrange(day.year, day.month)[1]
 
 
-# Reference SQL over ``web_events``: arrays through 2023-01-31, slot by slot.
-METRIC_ARRAY_BACKFILL_SQL = """
+# Reference SQL over ``web_events``: arrays through a cut-off day of January
+# 2023, slot by slot.
+def backfill_sql(through_day: int) -> str:
+    return f"""
 WITH h AS (
   SELECT user_id, TRY_CAST(substr(event_time, 1, 10) AS DATE) AS day, count(*) AS n
   FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
-    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) <= DATE '2023-01-31'
+    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) <= DATE '2023-01-{through_day:02d}'
   GROUP BY 1, 2
 ), m AS (
   SELECT user_id, CAST(date_trunc('month', day) AS DATE) AS month_start,
@@ -137,12 +139,17 @@ WITH h AS (
 )
 SELECT user_id, month_start, 'site_hits' AS metric_name,
        list_transform(
-         range(1, 1 + CASE WHEN month_start = DATE '2023-01-01' THEN 31
+         range(1, 1 + CASE WHEN month_start = DATE '2023-01-01' THEN {through_day}
                            ELSE day(last_day(month_start)) END),
          lambda i: CAST(coalesce(by_day[CAST(i AS INTEGER)], 0) AS BIGINT)) AS metric_array
 FROM m
 """
 
+
+METRIC_ARRAY_BACKFILL_SQL = backfill_sql(31)
+
+METRIC_ARRAY_DAY_7_SQL = "SELECT * FROM (" + backfill_sql(7) + ") WHERE month_start = DATE '2023-01-01'"
+
 METRIC_ARRAY_JANUARY_SQL = (
     "SELECT * FROM (" + METRIC_ARRAY_BACKFILL_SQL + ") WHERE month_start = DATE '2023-01-01'"
 )

@@ -57,3 +57,7 @@ def test_hand_worked_game(spark):
     assert (p1["num_games"], p1["total_points"], p1["teams"]) == (2, 20, [1])
     counts = ops.neighbor_properties(ops.player_vertices(details), ops.cooccurrence_edges(details)).collect()
     assert len(counts) == 6 and {r.games for r in counts} == {"1"}
+
+
+def test_participation_edges_match_sql(spark, odd):
+    assert assert_same(jobs.participation_edges(spark, odd), duck(odd), ops.PARTICIPATION_EDGES_SQL)

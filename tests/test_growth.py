@@ -62,3 +62,7 @@ def test_approx_daily_active_users_within_bounds(spark, sf01):
     assert set(approx) == set(exact)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.1 * n
+
+
+def test_daily_load_day_seven(spark, sf01):
+    assert assert_same(jobs.growth_daily_load(spark, sf01), duck(sf01), ops.GROWTH_DAY_7_SQL)

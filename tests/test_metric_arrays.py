@@ -33,3 +33,7 @@ def test_padding_and_rerun(spark):
     totals = ops.metric_array_daily_totals(month, days=5).orderBy("idx").collect()
     assert [r.value for r in totals] == [2, 0, 5, None, None]
     assert [r.date for r in totals][:2] == [dt.date(2023, 1, 1), dt.date(2023, 1, 2)]
+
+
+def test_daily_upsert_day_seven(spark, sf01):
+    assert assert_same(jobs.metric_array_daily_upsert(spark, sf01), duck(sf01), ops.METRIC_ARRAY_DAY_7_SQL)
