@@ -32,16 +32,21 @@ def page_totals(clicks: DataFrame) -> DataFrame:
     )
 
 
-def resource_summary(clicks: DataFrame, above: int = 1_500_000, k: int = 100) -> DataFrame:
-    """Totals and top referrer of each page whose clicks exceed ``above``.
+def heavy_page_totals(clicks: DataFrame, above: int) -> DataFrame:
+    """Page totals (with the largest row count) of pages whose clicks exceed ``above``."""
+    return page_totals(clicks).filter(F.col("total_count") > F.lit(above))
 
-    One row per source row holding the page's largest count, so ties give
-    several rows.  Ordered by total descending, then resource and referrer
-    (NULL last); the first ``k`` rows after ties are expanded.
+
+def top_referrer_report(clicks: DataFrame, heavy: DataFrame, k: int = 100, broadcast_heavy: bool = False) -> DataFrame:
+    """Join each heavy page's totals to its source rows holding the largest count.
+
+    ``broadcast_heavy`` ships the heavy-page totals to every task, so the click
+    rows are never shuffled; pass it only when the heavy set's size is known
+    to be small.
     """
-    heavy = page_totals(clicks).filter(F.col("total_count") > F.lit(above))
+    heavy_side = F.broadcast(heavy) if broadcast_heavy else heavy
     top_rows = clicks.select("resource", "referrer", F.col("count").alias("max_count"))
-    joined = top_rows.join(heavy, ["resource", "max_count"], "inner")
+    joined = top_rows.join(heavy_side, ["resource", "max_count"], "inner")
     return (
         joined.select(
             "resource",
@@ -60,6 +65,18 @@ def resource_summary(clicks: DataFrame, above: int = 1_500_000, k: int = 100) ->
     )
 
 
+def resource_summary(clicks: DataFrame, above: int = 1_500_000, k: int = 100) -> DataFrame:
+    """Totals and top referrer of each page whose clicks exceed ``above``.
+
+    One row per source row holding the page's largest count, so ties give
+    several rows.  Ordered by total descending, then resource and referrer
+    (NULL last); the first ``k`` rows after ties are expanded.  This lazy form
+    leaves the join strategy to Spark; the stored-table job measures the heavy
+    set first and broadcasts it only when it is small.
+    """
+    return top_referrer_report(clicks, heavy_page_totals(clicks, above), k)
+
+
 def top_resources_by_rows(clicks: DataFrame, k: int = 100) -> DataFrame:
     """Pages with the most referrer rows (not the most clicks), top ``k``."""
     return (

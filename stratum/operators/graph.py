@@ -40,8 +40,9 @@ EDGE_SCHEMA = T.StructType(
 VERTEX_KEY = ("identifier", "vertex_type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
 
-# Edge types the builders produce.
+# Edge types the builders produce, and those whose properties carry points ("pts").
 EDGE_TYPES = ("played_in", "shares_team", "plays_against")
+POINT_EDGE_TYPES = ("played_in",)
 
 
 def to_vertices(df: DataFrame, identifier: Column, vertex_type: str, **properties: Column) -> DataFrame:
@@ -193,14 +194,22 @@ def _subject_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def max_edge_property(
-    vertices: DataFrame, edges: DataFrame, label: str = "player_name", prop: str = "pts"
+    vertices: DataFrame,
+    edges: DataFrame,
+    label: str = "player_name",
+    prop: str = "pts",
+    edge_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Largest integer ``prop`` of each vertex label's outgoing edges; namesakes merge.
 
     Edges without the property cannot contribute, so they are dropped before
-    the join rather than after it.
+    the join rather than after it.  ``edge_types``, when given, names the only
+    edge types that carry ``prop``; the filter lets Spark skip building or
+    scanning the others.
     """
     with_prop = edges.filter(json_field("properties", prop).isNotNull())
+    if edge_types is not None:
+        with_prop = with_prop.filter(F.col("edge_type").isin(list(edge_types)))
     joined = _subject_vertices(vertices, with_prop)
     return (
         joined.groupBy(json_field("v.properties", label).alias("player"))

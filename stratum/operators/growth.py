@@ -118,27 +118,34 @@ def growth_backfill(days: DataFrame, end: dt.date, with_history: bool = True) ->
 
     ``days`` holds distinct (user_id, day) pairs, as ``active_days`` gives.
     Equal, row for row, to running ``growth_step`` for every day in order.
+
+    Each active day a_i opens a span of dates up to the next active day: on a_i
+    the user is new, retained or resurrected, on the days after it churned then
+    stale, and a_i is the last active day throughout.  Expanding the spans
+    produces every output row once, with no per-row search of the history.
     With ``with_history=False`` the ``dates_active`` column is left NULL, which
     avoids the users x days^2 cost of copying each history into every row.
     """
     per_user = days.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("_days"))
-    expanded = per_user.select(
+    spans = per_user.select("user_id", "_days", F.posexplode("_days").alias("_i", "_last"))
+    next_day = F.coalesce(F.get(F.col("_days"), F.col("_i") + 1), F.lit(end + dt.timedelta(days=1)))
+    rows = spans.select(
         "user_id",
         "_days",
-        F.explode(F.sequence(F.get(F.col("_days"), 0), F.lit(end))).alias("date"),
+        "_i",
+        "_last",
+        F.get(F.col("_days"), F.col("_i") - 1).alias("_previous"),
+        F.explode(F.sequence(F.col("_last"), F.date_sub(next_day, 1))).alias("date"),
     )
     d = F.col("date")
-    upto = F.filter(F.col("_days"), lambda x: x <= d)
-    expanded = expanded.withColumn("_upto_n", F.size(upto))
-    last = F.get(F.col("_days"), F.col("_upto_n") - 1)
-    previous = F.get(F.col("_days"), F.col("_upto_n") - 2)
     first = F.get(F.col("_days"), 0)
-    return expanded.select(
+    history = F.slice(F.col("_days"), 1, F.col("_i") + 1) if with_history else F.lit(None).cast("array<date>")
+    return rows.select(
         "user_id",
         first.alias("first_active_date"),
-        last.alias("last_active_date"),
-        _state(first, last, previous, d).alias("daily_active_state"),
-        (upto if with_history else F.lit(None).cast("array<date>")).alias("dates_active"),
+        F.col("_last").alias("last_active_date"),
+        _state(first, F.col("_last"), F.col("_previous"), d).alias("daily_active_state"),
+        history.alias("dates_active"),
         d.alias("date"),
     )
 

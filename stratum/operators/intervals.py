@@ -36,15 +36,16 @@ def occupancy_at_start(
     """Passengers on board at each pickup: keys, ride_id, start_time, passengers."""
     keys = list(keys)
     weighted = ride_weights(rides, weight)
-    starts = weighted.select(
-        *keys, "ride_id", F.col("start_time").alias("_t"), F.lit(1).alias("_kind"), F.col("_w").alias("_delta"),
-        F.col("start_time"),
+    events = F.array(
+        F.struct(F.col("start_time").alias("_t"), F.lit(1).alias("_kind"), F.col("_w").alias("_delta")),
+        F.struct(F.col("end_time").alias("_t"), F.lit(0).alias("_kind"), (-F.col("_w")).alias("_delta")),
     )
-    ends = weighted.filter(F.col("_w") > 0).select(
-        *keys, "ride_id", F.col("end_time").alias("_t"), F.lit(0).alias("_kind"), (-F.col("_w")).alias("_delta"),
-        F.lit(None).cast("int").alias("start_time"),
+    deltas = (
+        weighted.select(*keys, "ride_id", "start_time", "_w", F.explode(events).alias("_e"))
+        .filter((F.col("_e._kind") == 1) | (F.col("_w") > 0))
+        .select(*keys, "ride_id", "start_time", "_e._t", "_e._kind", "_e._delta")
+        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_minutes)))
     )
-    deltas = starts.unionByName(ends).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_minutes)))
     opening = (
         deltas.groupBy(*keys, "_bucket")
         .agg(F.sum("_delta").alias("_bucket_total"))

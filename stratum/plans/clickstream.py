@@ -12,8 +12,26 @@ from stratum.sources.clickstream import CLICKSTREAM_SCHEMA, parse_dump_lines, re
 from stratum.sources.tables import read_table, table_path
 
 
-def resource_summary_report(spark: SparkSession, root: str, above: int = 1_500_000, k: int = 100) -> DataFrame:
-    return ops.resource_summary(read_table(spark, root, "clickstream"), above=above, k=k)
+# Heavy-page sets up to this many rows are broadcast to the join with the click rows.
+MAX_BROADCAST_PAGES = 200_000
+
+
+def resource_summary_report(
+    spark: SparkSession,
+    root: str,
+    above: int = 1_500_000,
+    k: int = 100,
+    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
+) -> DataFrame:
+    """Summary of heavy pages.  The heavy-page totals are computed once and
+    checkpointed; when they are few they are broadcast, so the click rows are
+    scanned a second time but never shuffled.  Beyond the limit both sides
+    shuffle on (resource, count).
+    """
+    clicks = read_table(spark, root, "clickstream")
+    heavy = ops.heavy_page_totals(clicks, above).checkpoint(eager=True)
+    small = heavy.count() <= max_broadcast_pages
+    return ops.top_referrer_report(clicks, heavy, k=k, broadcast_heavy=small)
 
 
 def top_resources_by_rows_report(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

@@ -38,7 +38,7 @@ def cooccurrence_edges(spark: SparkSession, root: str) -> DataFrame:
 def best_game_points(spark: SparkSession, root: str) -> DataFrame:
     details = _details(spark, root)
     edges = ops.participation_edges(details).unionByName(ops.cooccurrence_edges(details))
-    return ops.max_edge_property(ops.player_vertices(details), edges)
+    return ops.max_edge_property(ops.player_vertices(details), edges, edge_types=ops.POINT_EDGE_TYPES)
 
 
 def teammate_game_counts(spark: SparkSession, root: str) -> DataFrame:

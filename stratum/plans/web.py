@@ -64,3 +64,8 @@ def dashboard_build(spark: SparkSession, root: str) -> DataFrame:
     table = new_location(spark, "events_dashboard")
     write_table(dashboards.dashboard_grouping_sets(_enriched(spark, root)), table)
     return read_stored(spark, table)
+
+
+def dashboard_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's finest level and each single dimension, without storing it."""
+    return dashboards.dashboard_grouping_sets(_enriched(spark, root))
