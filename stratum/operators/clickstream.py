@@ -13,6 +13,8 @@ window, so no page's rows are ever sorted in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def _typed_sum(internal_value: str) -> Column:
     return F.sum(F.when(F.col("internal") == internal_value, F.col("count"))).cast("bigint")
 
 
-def page_totals(clicks: DataFrame) -> DataFrame:
-    """Per resource: total clicks, row count, external and link clicks, largest row count."""
-    return clicks.groupBy("resource").agg(
+def page_totals(clicks: DataFrame, keys: Sequence[str] = ("resource",)) -> DataFrame:
+    """Per ``keys`` (a page): total clicks, row count, external and link clicks, largest row count."""
+    return clicks.groupBy(*keys).agg(
         F.sum("count").cast("bigint").alias("total_count"),
         F.count(F.lit(1)).alias("referrer_pages_total"),
         _typed_sum("external").alias("external_count"),
@@ -32,37 +34,44 @@ def page_totals(clicks: DataFrame) -> DataFrame:
     )
 
 
-def heavy_page_totals(clicks: DataFrame, above: int) -> DataFrame:
+def heavy_page_totals(clicks: DataFrame, above: int, keys: Sequence[str] = ("resource",)) -> DataFrame:
     """Page totals (with the largest row count) of pages whose clicks exceed ``above``."""
-    return page_totals(clicks).filter(F.col("total_count") > F.lit(above))
+    return page_totals(clicks, keys).filter(F.col("total_count") > F.lit(above))
 
 
-def top_referrer_report(clicks: DataFrame, heavy: DataFrame, k: int = 100, broadcast_heavy: bool = False) -> DataFrame:
+def top_referrer_report(
+    clicks: DataFrame,
+    heavy: DataFrame,
+    k: int | None = 100,
+    broadcast_heavy: bool = False,
+    keys: Sequence[str] = ("resource",),
+) -> DataFrame:
     """Join each heavy page's totals to its source rows holding the largest count.
 
     ``broadcast_heavy`` ships the heavy-page totals to every task, so the click
     rows are never shuffled; pass it only when the heavy set's size is known
     to be small.
     """
+    keys = list(keys)
     heavy_side = F.broadcast(heavy) if broadcast_heavy else heavy
-    top_rows = clicks.select("resource", "referrer", F.col("count").alias("max_count"))
-    joined = top_rows.join(heavy_side, ["resource", "max_count"], "inner")
-    return (
-        joined.select(
-            "resource",
-            "total_count",
-            "referrer_pages_total",
-            "external_count",
-            "link_count",
-            F.col("referrer").alias("top_referrer"),
-        )
-        .orderBy(
-            F.col("total_count").desc(),
-            F.col("resource").asc(),
-            F.col("top_referrer").asc_nulls_last(),
-        )
-        .limit(k)
+    top_rows = clicks.select(*keys, "referrer", F.col("count").alias("max_count"))
+    joined = top_rows.join(heavy_side, [*keys, "max_count"], "inner")
+    report = joined.select(
+        *keys,
+        "total_count",
+        "referrer_pages_total",
+        "external_count",
+        "link_count",
+        F.col("referrer").alias("top_referrer"),
+    )
+    order = [F.col(c).asc() for c in keys if c != "resource"]
+    report = report.orderBy(
+        *order,
+        F.col("total_count").desc(),
+        F.col("resource").asc(),
+        F.col("top_referrer").asc_nulls_last(),
     )
+    return report if k is None else report.limit(k)
 
 
 def resource_summary(clicks: DataFrame, above: int = 1_500_000, k: int = 100) -> DataFrame:
@@ -170,3 +179,21 @@ SELECT resource, CAST(sum(count) AS BIGINT) AS total_count,
 FROM clickstream GROUP BY resource HAVING sum(count) > 1500000
 ORDER BY total_count DESC, resource
 """
+
+MONTHLY_RESOURCE_SUMMARY_SQL = """
+WITH totals AS (
+  SELECT source_file, resource, referrer, count,
+         sum(count) OVER (PARTITION BY source_file, resource) AS total_count,
+         count(*) OVER (PARTITION BY source_file, resource) AS referrer_pages_total,
+         sum(CASE WHEN internal = 'external' THEN count END) OVER (PARTITION BY source_file, resource) AS external_count,
+         sum(CASE WHEN internal = 'link' THEN count END) OVER (PARTITION BY source_file, resource) AS link_count,
+         max(count) OVER (PARTITION BY source_file, resource) AS max_count
+  FROM clickstream
+)
+SELECT source_file, resource, CAST(total_count AS BIGINT) AS total_count,
+       CAST(referrer_pages_total AS BIGINT) AS referrer_pages_total,
+       CAST(external_count AS BIGINT) AS external_count, CAST(link_count AS BIGINT) AS link_count,
+       referrer AS top_referrer
+FROM totals WHERE total_count > 250000 AND count = max_count
+ORDER BY source_file, total_count DESC, resource, top_referrer NULLS LAST
+"""

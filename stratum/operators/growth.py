@@ -301,6 +301,17 @@ FROM (
 ) ORDER BY dow, days_since_active
 """
 
+RETENTION_BY_SNAPSHOT_WEEKDAY_SQL = "WITH " + JANUARY_SNAPSHOTS_CTE + """
+SELECT dow, days_since_active, active, total, ((200 * active + total) // (2 * total)) / 100.0 AS prct_active
+FROM (
+  SELECT CAST(dayofweek(date) AS INTEGER) AS dow,
+         CAST(date - first_active_date AS INTEGER) AS days_since_active,
+         CAST(count(*) FILTER (WHERE daily_active_state IN ('new', 'retained', 'resurrected')) AS BIGINT) AS active,
+         CAST(count(*) AS BIGINT) AS total
+  FROM snapshots GROUP BY 1, 2
+) ORDER BY dow, days_since_active
+"""
+
 DAILY_EVENT_COUNTS_SQL = """
 SELECT TRY_CAST(substr(event_time, 1, 10) AS DATE) AS date, CAST(count(*) AS BIGINT) AS total
 FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL

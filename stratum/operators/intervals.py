@@ -76,6 +76,15 @@ def capacity_check(loads: DataFrame, seats: int = 7, keys: Sequence[str] = ("veh
     )
 
 
+def capacity_by_seats(loads: DataFrame, seats: Sequence[int] = (4, 7), keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
+    """Per vehicle and seat count: the peak load and whether it fits."""
+    peaks = loads.groupBy(*keys).agg(F.max("passengers").alias("peak"))
+    options = F.array(*[F.lit(int(n)) for n in seats])
+    return peaks.select(*keys, F.explode(options).alias("seats"), "peak").withColumn(
+        "satisfiable", F.col("peak") <= F.col("seats")
+    )
+
+
 # Reference SQL over ``rides``: the load at each pickup as a brute-force
 # interval self-join, straight from the definition.
 _RIDES_CTE = """
@@ -104,3 +113,8 @@ SELECT vehicle_id, ride_id, start_time, passengers,
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) <= 7 AS ok
 FROM loads
 """
+
+CAPACITY_BY_SEATS_SQL = _RIDES_CTE + """
+SELECT vehicle_id, seats, max(passengers) AS peak, max(passengers) <= seats AS satisfiable
+FROM loads, (SELECT 4 AS seats UNION ALL SELECT 7) s GROUP BY vehicle_id, seats
+"""

@@ -34,6 +34,20 @@ def resource_summary_report(
     return ops.top_referrer_report(clicks, heavy, k=k, broadcast_heavy=small)
 
 
+def monthly_resource_summary(
+    spark: SparkSession,
+    root: str,
+    above: int = 250_000,
+    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
+) -> DataFrame:
+    """Per monthly file, each page above ``above`` clicks with its totals and top referrer."""
+    keys = ["source_file", "resource"]
+    clicks = read_table(spark, root, "clickstream")
+    heavy = ops.heavy_page_totals(clicks, above, keys).checkpoint(eager=True)
+    small = heavy.count() <= max_broadcast_pages
+    return ops.top_referrer_report(clicks, heavy, k=None, broadcast_heavy=small, keys=keys)
+
+
 def top_resources_by_rows_report(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return ops.top_resources_by_rows(read_table(spark, root, "clickstream"), k=k)
 

@@ -120,6 +120,11 @@ def retention_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     return ops.retention_by_weekday(january_snapshots(spark, root, with_history=False))
 
 
+def retention_by_snapshot_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Retention curve split by the weekday of the snapshot date itself."""
+    return ops.retention_by_weekday(january_snapshots(spark, root, with_history=False), of="date")
+
+
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_event_counts(_events(spark, root))
 

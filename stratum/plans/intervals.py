@@ -14,3 +14,7 @@ def occupancy_at_start(spark: SparkSession, root: str) -> DataFrame:
 
 def capacity_check(spark: SparkSession, root: str, seats: int = 7) -> DataFrame:
     return ops.capacity_check(ops.occupancy_at_start(read_table(spark, root, "rides")), seats)
+
+
+def capacity_by_seats(spark: SparkSession, root: str) -> DataFrame:
+    return ops.capacity_by_seats(ops.occupancy_at_start(read_table(spark, root, "rides")), seats=(4, 7))

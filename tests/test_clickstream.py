@@ -74,3 +74,9 @@ def test_clickstream_load_dirty_lines(spark):
         7: (None, "b", None, None),
         11: ("a", "b", "link", 5),
     }
+
+
+def test_monthly_resource_summary(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    rows = assert_same(jobs.monthly_resource_summary(spark, folder), duck(folder), ops.MONTHLY_RESOURCE_SUMMARY_SQL, ordered=True)
+    assert rows

@@ -66,3 +66,7 @@ def test_approx_daily_active_users_within_bounds(spark, sf01):
 
 def test_daily_load_day_seven(spark, sf01):
     assert assert_same(jobs.growth_daily_load(spark, sf01), duck(sf01), ops.GROWTH_DAY_7_SQL)
+
+
+def test_retention_by_snapshot_weekday(spark, sf01):
+    assert_same(jobs.retention_by_snapshot_weekday(spark, sf01), duck(sf01), ops.RETENTION_BY_SNAPSHOT_WEEKDAY_SQL, ordered=True)

@@ -38,3 +38,10 @@ def test_empty_ride_and_ties(spark):
     rides = spark.createDataFrame([(1, 1, 3, 10, 10), (1, 2, 2, 10, 20), (1, 3, 1, 10, 15), (1, 4, None, 12, 30)], SCHEMA)
     got = {r.ride_id: r.passengers for r in ops.occupancy_at_start(rides).collect()}
     assert got == {1: 0, 2: 2, 3: 3, 4: 3}
+
+
+def test_capacity_by_seats(spark, sf01):
+    assert assert_same(jobs.capacity_by_seats(spark, sf01), duck(sf01), ops.CAPACITY_BY_SEATS_SQL)
+    rides = spark.createDataFrame(SIX_RIDES, SCHEMA)
+    got = {(r.seats, r.satisfiable) for r in ops.capacity_by_seats(ops.occupancy_at_start(rides)).collect()}
+    assert got == {(4, False), (7, True)}
