@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.operators import growth as ops
 from stratum.operators.streaks import longest_streaks
@@ -48,7 +49,8 @@ def load_growth_day(spark: SparkSession, events: DataFrame, table: str, start: d
         prev_path = partition_path(table, "date", prev_day.isoformat())
         if not path_exists(spark, prev_path):
             raise ValueError(f"cannot load {day}: no snapshot stored for {prev_day}")
-        previous = read_stored(spark, prev_path).withColumn("date", F.lit(prev_day))
+        stored = T.StructType([f for f in ops.SNAPSHOT_SCHEMA.fields if f.name != "date"])
+        previous = read_stored(spark, prev_path, stored).withColumn("date", F.lit(prev_day))
     snapshot = ops.growth_step(previous, day_users(events, day), day)
     replace_partition(snapshot, table, "date", day.isoformat())
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.operators import metric_arrays as ops
 from stratum.session import new_location
@@ -36,7 +37,8 @@ def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt
     day_events = events.filter(F.col("event_time").startswith(day.isoformat()))
     day_hits = ops.daily_hits(ops.hits(day_events), day)
     if path_exists(spark, part):
-        previous = read_stored(spark, part).withColumn("month_start", F.lit(month))
+        stored = T.StructType([f for f in ops.ARRAY_SCHEMA.fields if f.name != "month_start"])
+        previous = read_stored(spark, part, stored).withColumn("month_start", F.lit(month))
     else:
         previous = spark.createDataFrame([], ops.ARRAY_SCHEMA)
     upsert_partition(ops.metric_array_step(previous, day_hits, day, metric), table, "month_start", month.isoformat())

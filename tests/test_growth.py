@@ -70,3 +70,21 @@ def test_daily_load_day_seven(spark, sf01):
 
 def test_retention_by_snapshot_weekday(spark, sf01):
     assert_same(jobs.retention_by_snapshot_weekday(spark, sf01), duck(sf01), ops.RETENTION_BY_SNAPSHOT_WEEKDAY_SQL, ordered=True)
+
+
+def test_daily_load_through_empty_days(spark):
+    from stratum.session import new_location
+
+    # Made-up events: nobody is active on the first two days.
+    events = spark.createDataFrame(
+        [(7, "2023-01-03 10:00:00"), (7, "2023-01-03 11:00:00"), (8, "2023-01-04 09:30:00.5")],
+        "user_id bigint, event_time string",
+    )
+    table = new_location(spark, "user_growth")
+    start = dt.date(2023, 1, 1)
+    for day in range(1, 6):
+        jobs.load_growth_day(spark, events, table, start, dt.date(2023, 1, day))
+    jobs.load_growth_day(spark, events, table, start, dt.date(2023, 1, 4))
+    stored = jobs.read_growth_table(spark, table)
+    got = sorted((r.user_id, r.date.day, r.daily_active_state) for r in stored.collect())
+    assert got == [("7", 3, "new"), ("7", 4, "churned"), ("7", 5, "stale"), ("8", 4, "new"), ("8", 5, "churned")]
