@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions.times import text_day
 
@@ -38,10 +39,19 @@ def column_profile(
     for c in range_cols:
         aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     aggs += [F.max(c).alias(f"max_{c}") for c in max_cols]
-    aggs += [F.avg(c).cast("double").alias(f"avg_{c}") for c in mean_cols]
+    aggs += [_mean(df, c).alias(f"avg_{c}") for c in mean_cols]
     return df.agg(*aggs)
 
 
+def _mean(df: DataFrame, column: str):
+    """Mean as a double.  Decimal and integer columns are summed exactly first
+    (Spark's decimal average would round to six places); doubles sum as doubles."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.DecimalType, T.IntegralType)):
+        return F.sum(column).cast("double") / F.count(column)
+    return F.avg(column).cast("double")
+
+
 def approx_column_profile(df: DataFrame, text_cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """Exact row count and sketch-based distinct counts of ``text_cols``."""
     return df.agg(
