@@ -35,28 +35,26 @@ def zip_length_histogram(schools: DataFrame, programs: DataFrame) -> DataFrame:
     )
 
 
-def school_tags(schools: DataFrame, normalize=normalize_address) -> Column:
+def school_tag(normalize=normalize_address) -> Column:
+    """A school's tag: normalised street address, then the integer ZIP as text."""
     return address_tag(normalize(F.col("street_address")), F.col("zip").cast("string"))
 
 
-def program_tags(programs: DataFrame, normalize=normalize_address) -> Column:
+def program_tag(normalize=normalize_address) -> Column:
+    """A care site's tag: normalised first address line, then the ZIP text as stored."""
     return address_tag(normalize(F.col("addresslineone")), F.col("zipfive"))
 
 
-def _trimmed(c: Column) -> Column:
-    return F.trim(c)
-
-
 def address_overlap(schools: DataFrame, programs: DataFrame, normalize=normalize_address) -> DataFrame:
     """Number of distinct tags present in both lists."""
-    a = schools.select(school_tags(schools, normalize).alias("tag"))
-    b = programs.select(program_tags(programs, normalize).alias("tag"))
+    a = schools.select(school_tag(normalize).alias("tag"))
+    b = programs.select(program_tag(normalize).alias("tag"))
     return a.intersect(b).agg(F.count(F.lit(1)).alias("n"))
 
 
 def address_overlap_raw(schools: DataFrame, programs: DataFrame) -> DataFrame:
     """As ``address_overlap`` with the addresses only trimmed."""
-    return address_overlap(schools, programs, normalize=_trimmed)
+    return address_overlap(schools, programs, normalize=F.trim)
 
 
 def distinct_address_counts(schools: DataFrame, programs: DataFrame) -> DataFrame:
@@ -72,8 +70,8 @@ def distinct_address_counts(schools: DataFrame, programs: DataFrame) -> DataFram
 
 def address_match_flag(programs: DataFrame, schools: DataFrame) -> DataFrame:
     """Every care-site row once, with its tag and whether a school has the same tag."""
-    known = schools.select(school_tags(schools).alias("matched_tag")).distinct()
-    left = programs.select("name", "typestring", "addresslineone", program_tags(programs).alias("addr_tag"))
+    known = schools.select(school_tag().alias("matched_tag")).distinct()
+    left = programs.select("name", "typestring", "addresslineone", program_tag().alias("addr_tag"))
     joined = left.join(known, left["addr_tag"] == known["matched_tag"], "left")
     return joined.select(
         "name",
@@ -160,7 +158,7 @@ def address_fuzzy_match(programs: DataFrame, schools: DataFrame, max_distance: i
 
 def address_match_with_fuzzy_fallback(programs: DataFrame, schools: DataFrame, max_distance: int = 3) -> DataFrame:
     """Exact tag match first, else the closest same-block address, else none."""
-    known = schools.select(school_tags(schools).alias("_known")).distinct()
+    known = schools.select(school_tag().alias("_known")).distinct()
     best = best_fuzzy_matches(programs, schools, max_distance).select(
         "norm", "zip5", "house", F.col("matched_address").alias("_fuzzy")
     )
@@ -170,7 +168,7 @@ def address_match_with_fuzzy_fallback(programs: DataFrame, schools: DataFrame, m
         "zipfive",
         normalize_address(F.col("addresslineone")).alias("norm"),
         zip5(F.col("zipfive")).alias("zip5"),
-        program_tags(programs).alias("_tag"),
+        program_tag().alias("_tag"),
     ).withColumn("house", house_number(F.col("norm")))
     joined = left.join(known, left["_tag"] == known["_known"], "left").join(best, ["norm", "zip5", "house"], "left")
     kind = (
