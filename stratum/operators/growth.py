@@ -11,7 +11,8 @@ On day D a user known since an active day in ``[S, D]`` is
 ``growth_step`` builds day D from the D-1 snapshot (the daily load);
 ``growth_backfill`` builds every day of a range in one job, with one shuffle:
 each user's distinct active days are collected as a set (merged map-side, at
-most one entry per day of the range) and expanded to one row per day.
+most one entry per day of the range), and each active day is expanded to the
+span of dates it is the last active day for.
 """
 
 from __future__ import annotations
