@@ -4,7 +4,10 @@ The watermark sits on the start of the event's day (read from the date in the
 text), ``lateness`` behind the latest day seen, so a day's row is emitted in
 append mode once no kept event can still fall into it.  Late rows are dropped
 only when their day is older than the latest day minus the lateness, which
-keeps every row within the lateness of the latest event time.
+keeps every row within the lateness of the latest event time.  Spark judges
+late rows against the previous batch's watermark and evicts with the current
+one, so a late row can still join its day in the batch that emits the day,
+and no day is ever emitted twice.
 """
 
 from __future__ import annotations
