@@ -17,17 +17,23 @@ _RUN_FOLDERS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is missing."""
+    """The shared checkpoint folder of the session, set up if it is missing.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; when it is
+    absent and no checkpoint directory has been registered, a temporary folder
+    is registered with the SparkContext instead.
+    """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            return current.get()
-        root = tempfile.mkdtemp(prefix="stratum-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not context._jsc.sc().getCheckpointDir().isDefined():
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-checkpoints-"))
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def run_folder(spark: SparkSession) -> str:
