@@ -136,7 +136,7 @@ def merge_period_summaries(summaries: DataFrame, above: int = 1_500_000) -> Data
     )
 
 
-# Reference SQL over the ``clickstream`` table: the top referrer of each heavy
+# Check SQL over the ``clickstream`` table: the top referrer of each heavy
 # page, stated with window functions exactly as the report is defined.
 RESOURCE_SUMMARY_SQL = """
 WITH totals AS (

@@ -237,7 +237,7 @@ def neighbor_properties(
     )
 
 
-# Reference SQL: vertices and edges built with DuckDB's JSON functions.  The
+# Check SQL: vertices and edges built with DuckDB's JSON functions.  The
 # kept row of a repeated (player, game) is the smallest with NULL ordered
 # first, written out with explicit is-not-null fields.
 GAME_VERTICES_SQL = """

@@ -226,7 +226,7 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01, user: str =
     )
 
 
-# Reference SQL over ``web_events``: the snapshot table from 2023-01-01
+# Check SQL over ``web_events``: the snapshot table from 2023-01-01
 # through a last day, stated directly from its definition (every user and day,
 # histories re-derived per row).
 def snapshots_sql(end: str) -> str:

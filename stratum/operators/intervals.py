@@ -85,7 +85,7 @@ def capacity_by_seats(loads: DataFrame, seats: Sequence[int] = (4, 7), keys: Seq
     )
 
 
-# Reference SQL over ``rides``: the load at each pickup as a brute-force
+# Check SQL over ``rides``: the load at each pickup as a brute-force
 # interval self-join, straight from the definition.
 _RIDES_CTE = """
 WITH r AS (

@@ -123,7 +123,7 @@ def month_length(day: dt.date) -> int:
     return calendar.monthrange(day.year, day.month)[1]
 
 
-# Reference SQL over ``web_events``: arrays through a cut-off day of January
+# Check SQL over ``web_events``: arrays through a cut-off day of January
 # 2023, slot by slot.
 def backfill_sql(through_day: int) -> str:
     return f"""

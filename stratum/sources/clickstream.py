@@ -96,7 +96,7 @@ def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-# Reference SQL over the ``clickstream_dumps`` table: the lines that load.
+# Check SQL over the ``clickstream_dumps`` table: the lines that load.
 CLICKSTREAM_LOAD_SQL = r"""
 WITH split AS (
   SELECT source_file, line_number, string_split(line, chr(9)) AS f
