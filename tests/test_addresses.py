@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from stratum.functions.addresses import normalize_address, normalize_street, normalize_unit
 from stratum.operators import addresses as ops
 from stratum.plans import addresses as jobs
+from stratum.sources.tables import read_table
 
 from .oracle import assert_same, duck
 
@@ -42,3 +43,35 @@ def test_tags_keep_zip_text(spark):
     schools = spark.createDataFrame([("1 A St", 2134), (None, 98101)], "street_address string, zip int")
     programs = spark.createDataFrame([("1 A St", "02134"), (None, "98101"), (None, "98101")], "addresslineone string, zipfive string")
     assert ops.address_overlap(schools, programs).first().n == 1
+
+
+def _strict_street_python(text):
+    """The strict street rules written with Python's ``re``, row by row."""
+    import re
+
+    from stratum.functions.addresses import STREET_WORDS, UNIT_WORDS
+
+    if text is None:
+        return None
+    out = text.upper()
+    out = re.sub(r"[\-,#/]", " ", out)
+    out = re.sub(r"[\.\"']", "", out)
+    out = re.sub(r"\s+", " ", out).strip()
+    units = sorted((w for w, _ in UNIT_WORDS), key=len, reverse=True)
+    out = re.sub(r"\b(" + "|".join(units) + r")\b ?([0-9A-Z]+)", "", out)
+    for word, short in STREET_WORDS:
+        out = re.sub(rf"\b{word}\b", short, out)
+    return re.sub(r"\s+", " ", out).strip()
+
+
+def test_extended_normalisation_equals_python_rules(spark, sf01, odd):
+    for folder in (sf01, odd):
+        rows = jobs.normalize_address_extended(spark, folder).collect()
+        schools = {r.nces_school_id: r.street_address for r in read_table(spark, folder, "schools").collect()}
+        checked = 0
+        for r in rows:
+            if r.source == "schools":
+                assert r.street == _strict_street_python(schools[int(r.record)]), schools[int(r.record)]
+                checked += 1
+        assert checked == len(schools)
+        assert all(r.zip5 is None or len(r.zip5) == 5 for r in rows)
