@@ -127,7 +127,8 @@ def growth_backfill(days: DataFrame, end: dt.date, with_history: bool = True) ->
     With ``with_history=False`` the ``dates_active`` column is left NULL, which
     avoids the users x days^2 cost of copying each history into every row.
     """
-    per_user = days.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("_days"))
+    in_range = days.filter(F.col("day") <= F.lit(end))
+    per_user = in_range.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("_days"))
     spans = per_user.select("user_id", "_days", F.posexplode("_days").alias("_i", "_last"))
     next_day = F.coalesce(F.get(F.col("_days"), F.col("_i") + 1), F.lit(end + dt.timedelta(days=1)))
     rows = spans.select(

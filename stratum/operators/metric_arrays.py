@@ -46,7 +46,11 @@ def metric_array_backfill(hit_days: DataFrame, through: dt.date, metric: str = "
     """
     dom = F.dayofmonth("day")
     slots = [F.count_if(dom == i).alias(f"_s{i}") for i in range(1, 32)]
-    monthly = hit_days.groupBy("user_id", F.trunc("day", "month").alias("month_start")).agg(*slots)
+    monthly = (
+        hit_days.filter(F.col("day") <= F.lit(through))
+        .groupBy("user_id", F.trunc("day", "month").alias("month_start"))
+        .agg(*slots)
+    )
     through_month = F.lit(through.replace(day=1))
     length = F.when(F.col("month_start") == through_month, F.lit(through.day)).otherwise(
         F.dayofmonth(F.last_day("month_start"))

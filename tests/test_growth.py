@@ -88,3 +88,14 @@ def test_daily_load_through_empty_days(spark):
     stored = jobs.read_growth_table(spark, table)
     got = sorted((r.user_id, r.date.day, r.daily_active_state) for r in stored.collect())
     assert got == [("7", 3, "new"), ("7", 4, "churned"), ("7", 5, "stale"), ("8", 4, "new"), ("8", 5, "churned")]
+
+
+def test_backfill_ignores_days_after_end(spark):
+    days = [("u", dt.date(2023, 1, 2)), ("u", dt.date(2023, 1, 9)), ("v", dt.date(2023, 1, 8))]
+    df = spark.createDataFrame(days, "user_id string, day date")
+    rows = ops.growth_backfill(df, dt.date(2023, 1, 4)).collect()
+    assert sorted((r.user_id, r.date.day, r.daily_active_state) for r in rows) == [
+        ("u", 2, "new"),
+        ("u", 3, "churned"),
+        ("u", 4, "stale"),
+    ]
