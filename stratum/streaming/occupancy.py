@@ -17,7 +17,6 @@ rows when the watermark moves.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,8 +37,12 @@ OUTPUT_SCHEMA = T.StructType(
 
 STATE_SCHEMA = T.StructType(
     [
-        T.StructField("pending", T.StringType()),
-        T.StructField("active", T.StringType()),
+        T.StructField("pending_ride_ids", T.ArrayType(T.LongType())),
+        T.StructField("pending_starts", T.ArrayType(T.IntegerType())),
+        T.StructField("pending_ends", T.ArrayType(T.IntegerType())),
+        T.StructField("pending_weights", T.ArrayType(T.LongType())),
+        T.StructField("active_ends", T.ArrayType(T.IntegerType())),
+        T.StructField("active_weights", T.ArrayType(T.LongType())),
         T.StructField("reported_through_ms", T.LongType()),
         T.StructField("ok", T.BooleanType()),
     ]
@@ -60,9 +63,9 @@ def occupancy_updates(seats: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         vehicle = int(key[0])
         if state.exists:
-            pending_json, active_json, reported_through, ok = state.get
-            pending = {int(k): tuple(v) for k, v in json.loads(pending_json).items()}
-            active = [tuple(a) for a in json.loads(active_json)]
+            ids, starts, ends, weights, active_ends, active_weights, reported_through, ok = state.get
+            pending = {int(r): (int(s), int(e), int(w)) for r, s, e, w in zip(ids, starts, ends, weights)}
+            active = [(int(e), int(w)) for e, w in zip(active_ends, active_weights)]
         else:
             pending, active, reported_through, ok = {}, [], None, True
 
@@ -91,15 +94,22 @@ def occupancy_updates(seats: int):
         reported_through = watermark if reported_through is None else max(reported_through, watermark)
         active = [(e, aw) for e, aw in active if e * _MS_PER_MINUTE > reported_through]
 
-        if pending or active:
-            state.update(
-                (json.dumps({str(k): list(v) for k, v in pending.items()}), json.dumps(active), reported_through, ok)
+        order = sorted(pending)
+        state.update(
+            (
+                order,
+                [pending[r][0] for r in order],
+                [pending[r][1] for r in order],
+                [pending[r][2] for r in order],
+                [e for e, _ in active],
+                [w for _, w in active],
+                reported_through,
+                ok,
             )
-            if pending:
-                earliest = min(start for start, _, _ in pending.values())
-                state.setTimeoutTimestamp(max(earliest * _MS_PER_MINUTE, watermark) + 1)
-        else:
-            state.update(("{}", "[]", reported_through, ok))
+        )
+        if pending:
+            earliest = min(start for start, _, _ in pending.values())
+            state.setTimeoutTimestamp(max(earliest * _MS_PER_MINUTE, watermark) + 1)
         if rows:
             yield pd.DataFrame(rows, columns=OUTPUT_SCHEMA.names)
 
