@@ -80,7 +80,7 @@ def growth_step(previous: DataFrame | None, day_users: DataFrame, day: dt.date)
     ``user_id`` is the only shuffle.
     """
     d = F.lit(day)
-    today = day_users.select("user_id", F.lit(True).alias("_active")).distinct()
+    today = day_users.select("user_id").distinct().withColumn("_active", F.lit(True))
     if previous is None:
         previous = today.sparkSession.createDataFrame([], SNAPSHOT_SCHEMA)
     prev = previous.select(

@@ -1,8 +1,10 @@
 """Growth-accounting jobs over the stored ``web_events`` table.
 
-The daily load keeps a ``user_growth`` table partitioned by ``date``: loading
-day D reads partition D-1 and day D's events (a prefix filter on the event
-time text that reaches the Parquet scan), and replaces partition D only.
+The daily load keeps a ``user_growth`` catalog table partitioned by ``date``
+and bucketed by ``user_id``.  Loading day D reads partition D-1 (a bucketed
+scan, so the stored side of the join on ``user_id`` is not shuffled; only the
+day's users are) and day D's events (a prefix filter on the event-time text
+that reaches the Parquet scan), and replaces partition D only.
 """
 
 from __future__ import annotations
@@ -11,15 +13,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stratum.operators import growth as ops
 from stratum.operators.streaks import longest_streaks
-from stratum.session import new_location
-from stratum.sinks.tables import partition_path, path_exists, read_stored, replace_partition, write_table
+from stratum.session import new_location, run_folder
+from stratum.sinks.catalog import create_partitioned_table, new_table_name, replace_catalog_partition, stored_partitions
+from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.tables import read_table
 
 JANUARY = (dt.date(2023, 1, 1), dt.date(2023, 1, 31))
+DATABASE = "stratum_tables"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -27,16 +30,30 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_users(events: DataFrame, day: dt.date) -> DataFrame:
-    """Users (as text) with a logged hit on ``day``."""
-    return (
-        events.filter(F.col("user_id").isNotNull() & F.col("event_time").startswith(day.isoformat()))
-        .select(F.col("user_id").cast("string").alias("user_id"))
-        .distinct()
+    """Users (as text) with a logged hit on ``day``, repeats kept (``growth_step`` de-duplicates)."""
+    return events.filter(F.col("user_id").isNotNull() & F.col("event_time").startswith(day.isoformat())).select(
+        F.col("user_id").cast("string").alias("user_id")
     )
 
 
+def create_growth_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
+    """Create ``table`` (user_growth) partitioned by date, bucketed by user_id, if absent.
+
+    ``buckets`` defaults to the session's shuffle partitions, so the join with
+    the day's users keeps the stored bucketing.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_partitioned_table(spark, table, ops.SNAPSHOT_SCHEMA, "date", "user_id", buckets)
+
+
+def new_growth_table(spark: SparkSession) -> str:
+    table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "user_growth")
+    create_growth_table(spark, table)
+    return table
+
+
 def load_growth_day(spark: SparkSession, events: DataFrame, table: str, start: dt.date, day: dt.date) -> None:
-    """Load day ``day`` into the ``user_growth`` table at ``table``.
+    """Load day ``day`` into the ``user_growth`` catalog table ``table``.
 
     Refuses when ``day > start`` and the previous day is not stored; a rerun
     replaces the day's partition and leaves other dates untouched.
@@ -46,23 +63,21 @@ def load_growth_day(spark: SparkSession, events: DataFrame, table: str, start: d
     previous = None
     if day > start:
         prev_day = day - dt.timedelta(days=1)
-        prev_path = partition_path(table, "date", prev_day.isoformat())
-        if not path_exists(spark, prev_path):
+        if prev_day.isoformat() not in stored_partitions(spark, table):
             raise ValueError(f"cannot load {day}: no snapshot stored for {prev_day}")
-        stored = T.StructType([f for f in ops.SNAPSHOT_SCHEMA.fields if f.name != "date"])
-        previous = read_stored(spark, prev_path, stored).withColumn("date", F.lit(prev_day))
-    snapshot = ops.growth_step(previous, day_users(events, day), day)
-    replace_partition(snapshot, table, "date", day.isoformat())
+        previous = spark.table(table).filter(F.col("date") == F.lit(prev_day))
+    snapshot = ops.growth_step(previous, day_users(events, day), day).drop("date")
+    replace_catalog_partition(spark, snapshot, table, "date", f"DATE'{day.isoformat()}'")
 
 
 def read_growth_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_stored(spark, table, ops.SNAPSHOT_SCHEMA).select(*ops.SNAPSHOT_SCHEMA.names)
+    return spark.table(table).select(*ops.SNAPSHOT_SCHEMA.names)
 
 
 def growth_daily_load(spark: SparkSession, root: str, start: dt.date = JANUARY[0], day: dt.date = dt.date(2023, 1, 7)) -> DataFrame:
     """Load every day from ``start`` through ``day`` into a new table; return day ``day``."""
     events = _events(spark, root)
-    table = new_location(spark, "user_growth")
+    table = new_growth_table(spark)
     current = start
     while current <= day:
         load_growth_day(spark, events, table, start, current)
@@ -79,7 +94,7 @@ def growth_daily_replay(
 ) -> DataFrame:
     """Daily loads from an empty table through ``end``, with ``rerun`` loaded twice."""
     events = _events(spark, root)
-    table = new_location(spark, "user_growth")
+    table = new_growth_table(spark)
     current = start
     while current <= end:
         load_growth_day(spark, events, table, start, current)
@@ -99,7 +114,7 @@ def growth_backfill(spark: SparkSession, root: str, start: dt.date = JANUARY[0],
     table = new_location(spark, "user_growth")
     snapshots = ops.growth_backfill(ops.active_days(_events(spark, root), start, end), end)
     write_table(snapshots, table, partition_by=["date"])
-    return read_growth_table(spark, table)
+    return read_stored(spark, table, ops.SNAPSHOT_SCHEMA).select(*ops.SNAPSHOT_SCHEMA.names)
 
 
 def growth_state_counts(spark: SparkSession, root: str) -> DataFrame:

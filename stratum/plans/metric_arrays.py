@@ -1,8 +1,10 @@
 """Reduced-fact jobs: the ``array_metrics`` table partitioned by ``month_start``.
 
-The daily upsert reads the stored partition of the day's month, sets one slot
-and replaces that partition only.  Because it reads the partition it replaces,
-the new rows are checkpointed to the shared checkpoint folder first.
+The daily upsert keeps ``array_metrics`` as a catalog table partitioned by
+``month_start`` and bucketed by ``user_id``: it reads the stored partition of
+the day's month (a bucketed scan, not shuffled for the join on ``user_id``),
+sets one slot and replaces that partition only.  Because it reads the
+partition it replaces, the new rows are checkpointed first.
 """
 
 from __future__ import annotations
@@ -11,43 +13,50 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stratum.operators import metric_arrays as ops
-from stratum.session import new_location
-from stratum.sinks.tables import partition_path, path_exists, read_stored, upsert_partition, write_table
+from stratum.session import new_location, run_folder
+from stratum.sinks.catalog import create_partitioned_table, new_table_name, replace_catalog_partition, stored_partitions
+from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.tables import read_table
 
 THROUGH = dt.date(2023, 1, 31)
+DATABASE = "stratum_tables"
 
 
-def _day_events(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    events = read_table(spark, root, "web_events")
-    return events.filter(F.col("event_time").startswith(day.isoformat()))
+def create_array_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
+    """Create ``table`` (array_metrics) partitioned by month_start, bucketed by user_id, if absent."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_partitioned_table(spark, table, ops.ARRAY_SCHEMA, "month_start", "user_id", buckets)
+
+
+def new_array_table(spark: SparkSession) -> str:
+    table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "array_metrics")
+    create_array_table(spark, table)
+    return table
 
 
 def read_array_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_stored(spark, table, ops.ARRAY_SCHEMA).select(*ops.ARRAY_SCHEMA.names)
+    return spark.table(table).select(*ops.ARRAY_SCHEMA.names)
 
 
 def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt.date, metric: str = "site_hits") -> None:
     """Upsert the day's hit counts into slot day-of-month of the month's arrays."""
     month = day.replace(day=1)
-    part = partition_path(table, "month_start", month.isoformat())
     day_events = events.filter(F.col("event_time").startswith(day.isoformat()))
     day_hits = ops.daily_hits(ops.hits(day_events), day)
-    if path_exists(spark, part):
-        stored = T.StructType([f for f in ops.ARRAY_SCHEMA.fields if f.name != "month_start"])
-        previous = read_stored(spark, part, stored).withColumn("month_start", F.lit(month))
+    if month.isoformat() in stored_partitions(spark, table):
+        previous = spark.table(table).filter(F.col("month_start") == F.lit(month))
     else:
         previous = spark.createDataFrame([], ops.ARRAY_SCHEMA)
-    upsert_partition(ops.metric_array_step(previous, day_hits, day, metric), table, "month_start", month.isoformat())
+    rows = ops.metric_array_step(previous, day_hits, day, metric).drop("month_start")
+    replace_catalog_partition(spark, rows, table, "month_start", f"DATE'{month.isoformat()}'")
 
 
 def metric_array_daily_upsert(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 7)) -> DataFrame:
     """Load days 1 through ``day`` of its month into a new table; return that month."""
     events = read_table(spark, root, "web_events")
-    table = new_location(spark, "array_metrics")
+    table = new_array_table(spark)
     for d in range(1, day.day + 1):
         upsert_array_day(spark, events, table, day.replace(day=d))
     return read_array_table(spark, table).filter(F.col("month_start") == F.lit(day.replace(day=1)))
@@ -62,7 +71,7 @@ def metric_array_daily_replay(
 ) -> DataFrame:
     """Daily upserts for every day of ``[start, end]``, ``rerun`` twice; return the month of ``end``."""
     events = read_table(spark, root, "web_events")
-    table = new_location(spark, "array_metrics")
+    table = new_array_table(spark)
     day = start
     while day <= end:
         upsert_array_day(spark, events, table, day)
@@ -80,7 +89,7 @@ def metric_array_backfill(spark: SparkSession, root: str, through: dt.date = THR
     """Build every month through ``through`` in one job, store by month, return the table."""
     table = new_location(spark, "array_metrics")
     write_table(backfill_arrays(spark, root, through), table, partition_by=["month_start"])
-    return read_array_table(spark, table)
+    return read_stored(spark, table, ops.ARRAY_SCHEMA).select(*ops.ARRAY_SCHEMA.names)
 
 
 def metric_array_daily_totals(spark: SparkSession, root: str, days: int = 5) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Catalog tables: declared schema, emptied and refilled on every rebuild."""
+"""Catalog tables: dimension rebuilds, and partitioned, bucketed tables for daily loads."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,3 +23,52 @@ def rebuild_table(spark: SparkSession, rows: DataFrame, table: str, schema: T.St
     spark.sql(f"TRUNCATE TABLE {table}")
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).distinct().write.insertInto(table)
     return spark.table(table)
+
+
+def create_partitioned_table(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    partition_col: str,
+    bucket_col: str | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Create a Parquet catalog table partitioned by ``partition_col`` unless it exists.
+
+    With ``bucket_col`` the files of every partition are hash-bucketed on it, so
+    a later join on that column reads the stored side without a shuffle.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    layout = f"PARTITIONED BY (`{partition_col}`)"
+    if bucket_col is not None:
+        layout += f" CLUSTERED BY (`{bucket_col}`) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout}")
+
+
+def stored_partitions(spark: SparkSession, table: str) -> set[str]:
+    """Values of the (single) partition column that are registered for ``table``."""
+    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def replace_catalog_partition(spark: SparkSession, rows: DataFrame, table: str, column: str, literal: str) -> None:
+    """Replace partition ``column = literal`` of ``table`` with ``rows`` (which lack ``column``).
+
+    ``rows`` may read the partition it replaces: it is checkpointed first, which
+    cuts that lineage and keeps its partitioning for the bucketed write.  The
+    partition is registered even when ``rows`` is empty, so the load is recorded.
+    """
+    staged = rows.checkpoint(eager=True)
+    view = f"stratum_rows_{uuid.uuid4().hex[:12]}"
+    staged.createOrReplaceTempView(view)
+    try:
+        names = ", ".join(f"`{c}`" for c in staged.columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {literal}) SELECT {names} FROM {view}")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`{column}` = {literal})")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def new_table_name(spark: SparkSession, database: str, location: str, name: str) -> str:
+    """A fresh table name ``database.name_<suffix>``, creating the database if needed."""
+    ensure_database(spark, database, location)
+    return f"`{database}`.`{name}_{uuid.uuid4().hex[:8]}`"

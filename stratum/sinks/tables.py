@@ -1,10 +1,8 @@
-"""Stored Parquet tables.
+"""Stored Parquet tables addressed by path.
 
-Writes go through Spark's own writer.  Partition replacement writes only the
-touched partition folder, and an upsert that reads the partition it replaces
-first checkpoints its result to the shared checkpoint folder, so no plan ever
-overwrites a path it is reading.  These helpers assume one writer per table;
-replacing a partition is not atomic.
+Writes go through Spark's own writer and replace the whole table at a path
+this run created.  Tables that are updated one partition at a time (the
+daily loads) are catalog tables instead; see ``stratum.sinks.catalog``.
 """
 
 from __future__ import annotations
@@ -15,21 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def partition_path(table: str, column: str, value: object) -> str:
-    return f"{table.rstrip('/')}/{column}={value}"
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the whole table at ``path``, replacing what was there."""
     writer = df.write.mode("overwrite")
@@ -38,33 +21,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def replace_partition(df: DataFrame, table: str, column: str, value: object) -> None:
-    """Write ``df`` (without ``column``) as partition ``column=value`` of ``table``.
-
-    Only that partition's folder is replaced; other partitions stay untouched.
-    An empty ``df`` still leaves the partition folder, so the load is recorded.
-    """
-    df.drop(column).write.mode("overwrite").parquet(partition_path(table, column, value))
-
-
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table, with its declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def upsert_partition(
-    df_new: DataFrame,
-    table: str,
-    column: str,
-    value: object,
-) -> None:
-    """Replace partition ``column=value`` with ``df_new``, which may read that partition.
-
-    The new rows are checkpointed first (to the shared checkpoint folder), which
-    cuts the lineage to the old partition before it is overwritten.
-    """
-    staged = df_new.checkpoint(eager=True)
-    replace_partition(staged, table, column, value)

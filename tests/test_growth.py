@@ -30,11 +30,10 @@ def test_daily_replay_equals_backfill(spark, sf01):
 
 
 def test_daily_load_refuses_gap(spark, sf01):
-    from stratum.session import new_location
     from stratum.sources.tables import read_table
 
     events = read_table(spark, sf01, "web_events")
-    table = new_location(spark, "user_growth")
+    table = jobs.new_growth_table(spark)
     jobs.load_growth_day(spark, events, table, dt.date(2023, 1, 1), dt.date(2023, 1, 1))
     with pytest.raises(ValueError):
         jobs.load_growth_day(spark, events, table, dt.date(2023, 1, 1), dt.date(2023, 1, 3))
@@ -73,14 +72,12 @@ def test_retention_by_snapshot_weekday(spark, sf01):
 
 
 def test_daily_load_through_empty_days(spark):
-    from stratum.session import new_location
-
     # Made-up events: nobody is active on the first two days.
     events = spark.createDataFrame(
         [(7, "2023-01-03 10:00:00"), (7, "2023-01-03 11:00:00"), (8, "2023-01-04 09:30:00.5")],
         "user_id bigint, event_time string",
     )
-    table = new_location(spark, "user_growth")
+    table = jobs.new_growth_table(spark)
     start = dt.date(2023, 1, 1)
     for day in range(1, 6):
         jobs.load_growth_day(spark, events, table, start, dt.date(2023, 1, day))

@@ -40,14 +40,12 @@ def test_daily_upsert_day_seven(spark, sf01):
 
 
 def test_upsert_rerun_and_new_month(spark):
-    from stratum.session import new_location
-
     # Made-up events across a month boundary, with repeats.
     events = spark.createDataFrame(
         [(1, "2023-01-30 10:00:00"), (1, "2023-01-30 10:00:00"), (2, "2023-01-31 08:00:00"), (1, "2023-02-02 07:00:00")],
         "user_id bigint, event_time string",
     )
-    table = new_location(spark, "array_metrics")
+    table = jobs.new_array_table(spark)
     for day in (dt.date(2023, 1, 30), dt.date(2023, 1, 31), dt.date(2023, 1, 31), dt.date(2023, 2, 1), dt.date(2023, 2, 2)):
         jobs.upsert_array_day(spark, events, table, day)
     got = {(r.user_id, r.month_start.month): r.metric_array for r in jobs.read_array_table(spark, table).collect()}
