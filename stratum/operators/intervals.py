@@ -6,10 +6,10 @@ first, ride id) order, so a ride ending at a minute is off board for a ride
 starting then and tied pickups count in ride-id order.
 
 A busy vehicle would put all its rides in one window partition, so the sweep
-runs per (vehicle, time bucket): each bucket's running sum starts from an
-opening balance, the sum of the deltas of the vehicle's earlier buckets.
-Bucket totals are one small aggregate, so no task ever holds a whole
-vehicle's history.
+runs per (vehicle, time bucket), an hour by default: each bucket's running
+sum starts from an opening balance, the sum of the deltas of the vehicle's
+earlier buckets.  Bucket totals are one small aggregate, so no task ever
+holds a whole vehicle's history.
 """
 
 from __future__ import annotations
@@ -31,9 +31,14 @@ def occupancy_at_start(
     rides: DataFrame,
     keys: Sequence[str] = ("vehicle_id",),
     weight: str = "num_passengers",
-    bucket_minutes: int = 1440,
+    bucket_minutes: int = 60,
 ) -> DataFrame:
-    """Passengers on board at each pickup: keys, ride_id, start_time, passengers."""
+    """Passengers on board at each pickup: keys, ride_id, start_time, passengers.
+
+    ``bucket_minutes`` bounds the largest sort: one vehicle's ride ends and
+    pickups within one bucket.  The opening-balance table has one row per
+    vehicle and bucket with activity.
+    """
     keys = list(keys)
     weighted = ride_weights(rides, weight)
     events = F.array(
