@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ride_weights(rides: DataFrame, weight: str = "num_passengers") -> DataFrame:
+def ride_weights(rides: DataFrame, weight: str = "num_passengers", keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
     """Distinct rides with their weight: 0 when NULL or when the ride ends at or before it starts."""
-    distinct = rides.select("vehicle_id", "ride_id", "start_time", "end_time", weight).dropDuplicates(["ride_id"])
+    distinct = rides.select(*keys, "ride_id", "start_time", "end_time", weight).dropDuplicates(["ride_id"])
     w = F.when(F.col("end_time") > F.col("start_time"), F.coalesce(F.col(weight), F.lit(0))).otherwise(F.lit(0))
     return distinct.withColumn("_w", w.cast("bigint"))
 
@@ -40,7 +40,7 @@ def occupancy_at_start(
     vehicle and bucket with activity.
     """
     keys = list(keys)
-    weighted = ride_weights(rides, weight)
+    weighted = ride_weights(rides, weight, keys)
     events = F.array(
         F.struct(F.col("start_time").alias("_t"), F.lit(1).alias("_kind"), F.col("_w").alias("_delta")),
         F.struct(F.col("end_time").alias("_t"), F.lit(0).alias("_kind"), (-F.col("_w")).alias("_delta")),
@@ -75,8 +75,12 @@ def occupancy_at_start(
 
 
 def capacity_check(loads: DataFrame, seats: int = 7, keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
-    """Per vehicle: the peak load and whether it fits in ``seats``."""
-    return loads.groupBy(*keys).agg(F.max("passengers").alias("peak")).withColumn(
+    """Per vehicle: the peak load and whether it fits in ``seats``.
+
+    Without keys the whole input is one vehicle; empty input then has peak 0
+    and is satisfiable.
+    """
+    return loads.groupBy(*keys).agg(F.coalesce(F.max("passengers"), F.lit(0).cast("bigint")).alias("peak")).withColumn(
         "satisfiable", F.col("peak") <= F.lit(seats)
     )
 

@@ -45,3 +45,12 @@ def test_capacity_by_seats(spark, sf01):
     rides = spark.createDataFrame(SIX_RIDES, SCHEMA)
     got = {(r.seats, r.satisfiable) for r in ops.capacity_by_seats(ops.occupancy_at_start(rides)).collect()}
     assert got == {(4, False), (7, True)}
+
+
+def test_single_car_without_keys(spark):
+    rides = spark.createDataFrame([r[1:] for r in SIX_RIDES], "ride_id bigint, num_passengers int, start_time int, end_time int")
+    loads = ops.occupancy_at_start(rides, keys=())
+    assert [r.passengers for r in loads.orderBy("ride_id").collect()] == [2, 6, 1, 3, 3, 4]
+    assert tuple(ops.capacity_check(loads, 7, keys=()).first()) == (6, True)
+    empty = spark.createDataFrame([], "ride_id bigint, num_passengers int, start_time int, end_time int")
+    assert tuple(ops.capacity_check(ops.occupancy_at_start(empty, keys=()), 4, keys=()).first()) == (0, True)
