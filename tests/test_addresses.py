@@ -75,3 +75,9 @@ def test_extended_normalisation_equals_python_rules(spark, sf01, odd):
                 checked += 1
         assert checked == len(schools)
         assert all(r.zip5 is None or len(r.zip5) == 5 for r in rows)
+
+
+def test_match_report_keeps_every_program_row(spark, odd):
+    report = jobs.address_match_report(spark, odd)
+    assert report.count() == read_table(spark, odd, "programs").count()
+    assert report.filter("match_flag").count() > 0

@@ -80,3 +80,14 @@ def test_monthly_resource_summary(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     rows = assert_same(jobs.monthly_resource_summary(spark, folder), duck(folder), ops.MONTHLY_RESOURCE_SUMMARY_SQL, ordered=True)
     assert rows
+
+
+def test_both_forms_of_resource_summary_agree(spark, data_dir):
+    from stratum.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.1"
+    clicks = read_table(spark, folder, "clickstream")
+    lazy = [tuple(r) for r in ops.resource_summary(clicks, above=500_000).collect()]
+    measured = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000).collect()]
+    shuffled = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000, max_broadcast_pages=0).collect()]
+    assert lazy and lazy == measured == shuffled

@@ -61,3 +61,13 @@ def test_hand_worked_game(spark):
 
 def test_participation_edges_match_sql(spark, odd):
     assert assert_same(jobs.participation_edges(spark, odd), duck(odd), ops.PARTICIPATION_EDGES_SQL)
+
+
+def test_cooccurrence_is_symmetric(spark, odd):
+    edges = {
+        (r.subject_identifier, r.object_identifier, r.edge_type): json.loads(r.properties)
+        for r in jobs.cooccurrence_edges(spark, odd).collect()
+    }
+    for (s, o, t), p in edges.items():
+        q = edges[(o, s, t)]
+        assert (q["num_games"], q["subject_points"], q["object_points"]) == (p["num_games"], p["object_points"], p["subject_points"])
