@@ -142,17 +142,39 @@ def best_fuzzy_matches(programs: DataFrame, schools: DataFrame, max_distance: in
     return best.select("norm", "zip5", "house", "_best.matched_address", "_best.distance")
 
 
-def address_fuzzy_match(programs: DataFrame, schools: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Every care-site row once, with its closest same-block school address, if close enough."""
-    best = best_fuzzy_matches(programs, schools, max_distance)
-    left = programs.select(
+_BLOCK = ["norm", "zip5", "house"]
+
+
+def _with_block(programs: DataFrame, *extra: Column) -> DataFrame:
+    return programs.select(
         "name",
         "addresslineone",
         "zipfive",
         normalize_address(F.col("addresslineone")).alias("norm"),
         zip5(F.col("zipfive")).alias("zip5"),
+        *extra,
     ).withColumn("house", house_number(F.col("norm")))
-    joined = left.join(best, ["norm", "zip5", "house"], "left")
+
+
+def _join_blocks(left: DataFrame, best: DataFrame) -> DataFrame:
+    """Left join on the block key; rows without a block skip the join.
+
+    Rows with a NULL key part cannot match, and joining them would send all of
+    them to one task, so they are passed through with NULL matches instead.
+    """
+    has_block = F.col("norm").isNotNull() & F.col("zip5").isNotNull() & F.col("house").isNotNull()
+    matched = left.filter(has_block).join(best, _BLOCK, "left")
+    unmatched = left.filter(~has_block)
+    for field in best.schema.fields:
+        if field.name not in _BLOCK:
+            unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(unmatched)
+
+
+def address_fuzzy_match(programs: DataFrame, schools: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Every care-site row once, with its closest same-block school address, if close enough."""
+    best = best_fuzzy_matches(programs, schools, max_distance)
+    joined = _join_blocks(_with_block(programs), best)
     return joined.select("name", "addresslineone", "zipfive", "matched_address", F.col("distance").cast("int"))
 
 
@@ -162,15 +184,9 @@ def address_match_with_fuzzy_fallback(programs: DataFrame, schools: DataFrame, m
     best = best_fuzzy_matches(programs, schools, max_distance).select(
         "norm", "zip5", "house", F.col("matched_address").alias("_fuzzy")
     )
-    left = programs.select(
-        "name",
-        "addresslineone",
-        "zipfive",
-        normalize_address(F.col("addresslineone")).alias("norm"),
-        zip5(F.col("zipfive")).alias("zip5"),
-        program_tag().alias("_tag"),
-    ).withColumn("house", house_number(F.col("norm")))
-    joined = left.join(known, left["_tag"] == known["_known"], "left").join(best, ["norm", "zip5", "house"], "left")
+    left = _with_block(programs, program_tag().alias("_tag"))
+    tagged = left.join(known, left["_tag"] == known["_known"], "left")
+    joined = _join_blocks(tagged, best)
     kind = (
         F.when(F.col("_known").isNotNull(), F.lit("exact"))
         .when(F.col("_fuzzy").isNotNull(), F.lit("fuzzy"))
