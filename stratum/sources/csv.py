@@ -35,10 +35,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_headerless_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """Read CSV files by position with ``schema``; any malformed line fails the load."""
+def read_headerless_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read CSV files by position with ``schema``; any malformed line fails the load.
+
+    ``multiline`` allows quoted fields that span lines; it is off by default
+    because it makes each file one task instead of splitting it.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(paths)
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return reader.option("multiLine", str(multiline).lower()).csv(paths)
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:

@@ -48,3 +48,13 @@ def test_quoted_text_survives(spark):
     write_headerless_csv(df, folder)
     back = read_headerless_csv(spark, folder, PUZZLE_SCHEMA).first()
     assert back.t1 == ' a, "b" ' and back.d1 is None
+
+
+def test_multiline_fields_are_opt_in(spark):
+    folder = tempfile.mkdtemp(prefix="puzzle-multiline-")
+    with open(os.path.join(folder, "part-0.csv"), "w") as f:
+        f.write('0,1.25,"two\nlines",0.25,3,x\n')
+    back = read_headerless_csv(spark, folder, PUZZLE_SCHEMA, multiline=True).collect()
+    assert [r.t1 for r in back] == ["two\nlines"]
+    with pytest.raises(Exception):
+        read_headerless_csv(spark, folder, PUZZLE_SCHEMA).collect()
