@@ -91,3 +91,20 @@ def test_both_forms_of_resource_summary_agree(spark, data_dir):
     measured = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000).collect()]
     shuffled = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000, max_broadcast_pages=0).collect()]
     assert lazy and lazy == measured == shuffled
+
+
+def test_raw_dump_files_are_tagged_with_their_file(spark):
+    import os
+    import tempfile
+
+    from stratum.sources.clickstream import parse_dump_lines, read_dump_files
+
+    # Made-up monthly dump files, one with a malformed line.
+    folder = tempfile.mkdtemp(prefix="dumps-")
+    with open(os.path.join(folder, "clickstream-2023-07.tsv"), "w") as f:
+        f.write("a\tb\tlink\t3\nbroken line\n")
+    with open(os.path.join(folder, "clickstream-2023-08.tsv"), "w") as f:
+        f.write("other-search\tb\texternal\t12\n")
+    paths = [os.path.join(folder, n) for n in sorted(os.listdir(folder))]
+    rows = sorted((r.source_file, r.referrer, r["count"]) for r in parse_dump_lines(read_dump_files(spark, paths)).collect())
+    assert rows == [("clickstream-2023-07.tsv", "a", 3), ("clickstream-2023-08.tsv", "other-search", 12)]
