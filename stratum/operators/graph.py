@@ -46,6 +46,7 @@ POINT_EDGE_TYPES = ("played_in",)
 
 
 def to_vertices(df: DataFrame, identifier: Column, vertex_type: str, **properties: Column) -> DataFrame:
+    """Vertex rows (identifier as text, a fixed type, JSON properties) from ``df``."""
     return df.select(
         identifier.cast("string").alias("identifier"),
         F.lit(vertex_type).alias("vertex_type"),
@@ -62,6 +63,7 @@ def to_edges(
     edge_type: Column,
     **properties: Column,
 ) -> DataFrame:
+    """Edge rows (subject, object, types and JSON properties) from ``df``."""
     return df.select(
         subject.cast("string").alias("subject_identifier"),
         F.lit(subject_type).alias("subject_type"),

@@ -199,6 +199,7 @@ def retention_curve(snapshots: DataFrame, by: list[Column] | None = None) -> Dat
 
 
 def retention_by_age(snapshots: DataFrame) -> DataFrame:
+    """Retention curve over all cohorts by days since first activity."""
     return retention_curve(snapshots).orderBy("days_since_active")
 
 
@@ -231,6 +232,7 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01, user: str =
 # through a last day, stated directly from its definition (every user and day,
 # histories re-derived per row).
 def snapshots_sql(end: str) -> str:
+    """Check SQL for the snapshot table from 2023-01-01 through ``end`` (a CTE body)."""
     return f"""
 days AS (
   SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, TRY_CAST(substr(event_time, 1, 10) AS DATE) AS day

@@ -124,12 +124,14 @@ def metric_array_daily_totals(arrays: DataFrame, days: int = 5) -> DataFrame:
 
 
 def month_length(day: dt.date) -> int:
+    """Number of days in the month of ``day``."""
     return calendar.monthrange(day.year, day.month)[1]
 
 
 # Check SQL over ``web_events``: arrays through a cut-off day of January
 # 2023, slot by slot.
 def backfill_sql(through_day: int) -> str:
+    """Check SQL for the arrays through day ``through_day`` of January 2023."""
     return f"""
 WITH h AS (
   SELECT user_id, TRY_CAST(substr(event_time, 1, 10) AS DATE) AS day, count(*) AS n

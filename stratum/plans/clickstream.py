@@ -49,10 +49,12 @@ def monthly_resource_summary(
 
 
 def top_resources_by_rows_report(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Pages with the most referrer rows."""
     return ops.top_resources_by_rows(read_table(spark, root, "clickstream"), k=k)
 
 
 def heavy_resources_report(spark: SparkSession, root: str, above: int = 1_000_000) -> DataFrame:
+    """Pages whose summed clicks exceed ``above``."""
     return ops.heavy_resources(read_table(spark, root, "clickstream"), above=above)
 
 
@@ -65,6 +67,7 @@ def merged_period_totals(spark: SparkSession, root: str, above: int = 1_500_000)
 
 
 def click_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Click rows whose link type is outside the allowed set."""
     return quality.domain_violations(read_table(spark, root, "clickstream"), "internal", quality.CLICK_TYPES)
 
 

@@ -16,37 +16,45 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """One vertex per game with its score and winner."""
     return ops.game_vertices(read_table(spark, root, "games"))
 
 
 def player_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """One vertex per player from every box-score row."""
     return ops.player_vertices(_details(spark, root))
 
 
 def team_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """One vertex per team from the duplicated team list."""
     return ops.team_vertices(read_table(spark, root, "teams"))
 
 
 def participation_edges(spark: SparkSession, root: str) -> DataFrame:
+    """One played-in edge per player and game."""
     return ops.participation_edges(_details(spark, root))
 
 
 def cooccurrence_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Teammate and opponent edges between players of the same game."""
     return ops.cooccurrence_edges(_details(spark, root))
 
 
 def best_game_points(spark: SparkSession, root: str) -> DataFrame:
+    """Best single-game points per player name, read over the graph."""
     details = _details(spark, root)
     edges = ops.participation_edges(details).unionByName(ops.cooccurrence_edges(details))
     return ops.max_edge_property(ops.player_vertices(details), edges, edge_types=ops.POINT_EDGE_TYPES)
 
 
 def teammate_game_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each player-to-player edge with its subject's name and games together."""
     details = _details(spark, root)
     return ops.neighbor_properties(ops.player_vertices(details), ops.cooccurrence_edges(details))
 
 
 def box_score_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Box-score (player, game) keys that repeat or hold NULL."""
     return quality.key_violations(_details(spark, root), ["player_id", "game_id"])
 
 

@@ -47,6 +47,7 @@ def create_growth_table(spark: SparkSession, table: str, buckets: int | None = N
 
 
 def new_growth_table(spark: SparkSession) -> str:
+    """Create an empty user_growth catalog table with a fresh name."""
     table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "user_growth")
     create_growth_table(spark, table)
     return table
@@ -71,6 +72,7 @@ def load_growth_day(spark: SparkSession, events: DataFrame, table: str, start: d
 
 
 def read_growth_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored snapshots of ``table`` in their declared column order."""
     return spark.table(table).select(*ops.SNAPSHOT_SCHEMA.names)
 
 
@@ -105,6 +107,7 @@ def growth_daily_replay(
 
 
 def january_snapshots(spark: SparkSession, root: str, with_history: bool = True) -> DataFrame:
+    """The January 2023 snapshot table, built in one job (not stored)."""
     start, end = JANUARY
     return ops.growth_backfill(ops.active_days(_events(spark, root), start, end), end, with_history=with_history)
 
@@ -118,22 +121,27 @@ def growth_backfill(spark: SparkSession, root: str, start: dt.date = JANUARY[0],
 
 
 def growth_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Users per day and state over the January snapshots."""
     return ops.state_counts(january_snapshots(spark, root, with_history=False))
 
 
 def growth_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct users of the January snapshots."""
     return ops.snapshot_summary(january_snapshots(spark, root, with_history=False))
 
 
 def cohort_retention(spark: SparkSession, root: str, cohort_date: dt.date = JANUARY[0]) -> DataFrame:
+    """Daily survival of the users first active on ``cohort_date``."""
     return ops.cohort_retention(january_snapshots(spark, root, with_history=False), cohort_date)
 
 
 def retention_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Retention curve by days since first activity."""
     return ops.retention_by_age(january_snapshots(spark, root, with_history=False))
 
 
 def retention_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Retention curve split by the weekday of first activity."""
     return ops.retention_by_weekday(january_snapshots(spark, root, with_history=False))
 
 
@@ -143,10 +151,12 @@ def retention_by_snapshot_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Logged-in web events per day."""
     return ops.daily_event_counts(_events(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct logged-in users per day."""
     return ops.approx_daily_active_users(_events(spark, root))
 
 

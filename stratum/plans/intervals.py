@@ -9,12 +9,15 @@ from stratum.sources.tables import read_table
 
 
 def occupancy_at_start(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers on board each vehicle at every pickup."""
     return ops.occupancy_at_start(read_table(spark, root, "rides"))
 
 
 def capacity_check(spark: SparkSession, root: str, seats: int = 7) -> DataFrame:
+    """Each vehicle's peak load and whether it fits ``seats``."""
     return ops.capacity_check(ops.occupancy_at_start(read_table(spark, root, "rides")), seats)
 
 
 def capacity_by_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's peak load and feasibility for 4 and 7 seats."""
     return ops.capacity_by_seats(ops.occupancy_at_start(read_table(spark, root, "rides")), seats=(4, 7))

@@ -31,12 +31,14 @@ def create_array_table(spark: SparkSession, table: str, buckets: int | None = No
 
 
 def new_array_table(spark: SparkSession) -> str:
+    """Create an empty array_metrics catalog table with a fresh name."""
     table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "array_metrics")
     create_array_table(spark, table)
     return table
 
 
 def read_array_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored arrays of ``table`` in their declared column order."""
     return spark.table(table).select(*ops.ARRAY_SCHEMA.names)
 
 
@@ -82,6 +84,7 @@ def metric_array_daily_replay(
 
 
 def backfill_arrays(spark: SparkSession, root: str, through: dt.date = THROUGH) -> DataFrame:
+    """Monthly site_hits arrays through ``through``, built in one job (not stored)."""
     return ops.metric_array_backfill(ops.hits(read_table(spark, root, "web_events"), through), through)
 
 
@@ -93,4 +96,5 @@ def metric_array_backfill(spark: SparkSession, root: str, through: dt.date = THR
 
 
 def metric_array_daily_totals(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """Slot totals of the first ``days`` slots of every month, as dated rows."""
     return ops.metric_array_daily_totals(backfill_arrays(spark, root), days=days)

@@ -12,10 +12,12 @@ from stratum.sources.tables import read_table
 
 
 def puzzle_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the puzzle file's id is a dense unique key."""
     return ops.key_profile(read_table(spark, root, "puzzle_rows"), "id")
 
 
 def puzzle_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-scan profile of the puzzle file's columns."""
     return ops.column_profile(
         read_table(spark, root, "puzzle_rows"),
         text_cols=["t1", "t2"],
@@ -26,14 +28,17 @@ def puzzle_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def puzzle_approx_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct counts of the puzzle file's text columns."""
     return ops.approx_column_profile(read_table(spark, root, "puzzle_rows"), ["t1", "t2"])
 
 
 def puzzle_top_values(spark: SparkSession, root: str, column: str = "t1", k: int = 100) -> DataFrame:
+    """Most frequent values of a puzzle column."""
     return ops.top_values(read_table(spark, root, "puzzle_rows"), column, k=k)
 
 
 def puzzle_hidden_sentence(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The most frequent words of the puzzle file, joined in order."""
     return ops.frequent_words_sentence(read_table(spark, root, "puzzle_rows"), "t1", k=k)
 
 

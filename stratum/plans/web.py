@@ -20,42 +20,52 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Date range and cardinalities of the web event log."""
     return event_log_profile(_events(spark, root))
 
 
 def url_hits(spark: SparkSession, root: str, pattern: str = "%api%") -> DataFrame:
+    """Hits per URL matching ``pattern``."""
     return funnels.url_hits(_events(spark, root), pattern)
 
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct funnel-page events of known users."""
     return funnels.dedupe_events(_events(spark, root), funnels.FUNNEL_URLS)
 
 
 def funnel_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered pairs of different funnel pages visited the same day."""
     return funnels.funnel_pairs(funnels.dedupe_events(_events(spark, root), funnels.FUNNEL_URLS))
 
 
 def funnel_user_conversion(spark: SparkSession, root: str, source: str = "/signup", dest: str = "/api/login") -> DataFrame:
+    """Per entering user, whether ``dest`` followed ``source`` the same day."""
     return funnels.funnel_user_conversion(_events(spark, root), source, dest)
 
 
 def funnel_conversion_rate(spark: SparkSession, root: str, source: str = "/signup", dest: str = "/api/login") -> DataFrame:
+    """Entered and converted users of the funnel and their ratio."""
     return funnels.funnel_conversion_rate(funnels.funnel_user_conversion(_events(spark, root), source, dest))
 
 
 def conversion_by_page(spark: SparkSession, root: str, dest: str = "/api/login") -> DataFrame:
+    """Conversion to ``dest`` with each other page as the entry page."""
     return funnels.conversion_by_page(_events(spark, root), dest)
 
 
 def enrich_events(spark: SparkSession, root: str) -> DataFrame:
+    """Web events on known devices with their device attributes."""
     return _enriched(spark, root)
 
 
 def dashboard_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Device dashboard at the rollup levels."""
     return dashboards.dashboard_rollup(_enriched(spark, root))
 
 
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Device dashboard over every combination of attributes."""
     return dashboards.dashboard_cube(_enriched(spark, root))
 
 
