@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from stratum.operators import growth as ops
 from stratum.operators.streaks import longest_streaks
 from stratum.session import new_location, run_folder
-from stratum.sinks.catalog import create_partitioned_table, new_table_name, replace_catalog_partition, stored_partitions
+from stratum.sinks.catalog import (
+    bucket_count,
+    create_partitioned_table,
+    new_table_name,
+    replace_catalog_partition,
+    stored_partitions,
+)
 from stratum.sinks.tables import read_stored, write_table
-from stratum.sources.tables import read_table
+from stratum.sources.tables import read_table, table_bytes
 
 JANUARY = (dt.date(2023, 1, 1), dt.date(2023, 1, 31))
 DATABASE = "stratum_tables"
@@ -36,20 +42,19 @@ def day_users(events: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def create_growth_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
-    """Create ``table`` (user_growth) partitioned by date, bucketed by user_id, if absent.
-
-    ``buckets`` defaults to the session's shuffle partitions, so the join with
-    the day's users keeps the stored bucketing.
-    """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def create_growth_table(spark: SparkSession, table: str, buckets: int) -> None:
+    """Create ``table`` (user_growth) partitioned by date, bucketed by user_id, if absent."""
     create_partitioned_table(spark, table, ops.SNAPSHOT_SCHEMA, "date", "user_id", buckets)
 
 
-def new_growth_table(spark: SparkSession) -> str:
-    """Create an empty user_growth catalog table with a fresh name."""
+def new_growth_table(spark: SparkSession, input_bytes: int = 0) -> str:
+    """Create an empty user_growth catalog table with a fresh name.
+
+    Buckets follow the size of the event log feeding it (``input_bytes``), up
+    to the shuffle partitions, so small logs do not write many tiny files.
+    """
     table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "user_growth")
-    create_growth_table(spark, table)
+    create_growth_table(spark, table, bucket_count(spark, input_bytes))
     return table
 
 
@@ -79,7 +84,7 @@ def read_growth_table(spark: SparkSession, table: str) -> DataFrame:
 def growth_daily_load(spark: SparkSession, root: str, start: dt.date = JANUARY[0], day: dt.date = dt.date(2023, 1, 7)) -> DataFrame:
     """Load every day from ``start`` through ``day`` into a new table; return day ``day``."""
     events = _events(spark, root)
-    table = new_growth_table(spark)
+    table = new_growth_table(spark, table_bytes(spark, root, "web_events"))
     current = start
     while current <= day:
         load_growth_day(spark, events, table, start, current)
@@ -96,7 +101,7 @@ def growth_daily_replay(
 ) -> DataFrame:
     """Daily loads from an empty table through ``end``, with ``rerun`` loaded twice."""
     events = _events(spark, root)
-    table = new_growth_table(spark)
+    table = new_growth_table(spark, table_bytes(spark, root, "web_events"))
     current = start
     while current <= end:
         load_growth_day(spark, events, table, start, current)

@@ -16,24 +16,33 @@ from pyspark.sql import functions as F
 
 from stratum.operators import metric_arrays as ops
 from stratum.session import new_location, run_folder
-from stratum.sinks.catalog import create_partitioned_table, new_table_name, replace_catalog_partition, stored_partitions
+from stratum.sinks.catalog import (
+    bucket_count,
+    create_partitioned_table,
+    new_table_name,
+    replace_catalog_partition,
+    stored_partitions,
+)
 from stratum.sinks.tables import read_stored, write_table
-from stratum.sources.tables import read_table
+from stratum.sources.tables import read_table, table_bytes
 
 THROUGH = dt.date(2023, 1, 31)
 DATABASE = "stratum_tables"
 
 
-def create_array_table(spark: SparkSession, table: str, buckets: int | None = None) -> None:
+def create_array_table(spark: SparkSession, table: str, buckets: int) -> None:
     """Create ``table`` (array_metrics) partitioned by month_start, bucketed by user_id, if absent."""
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     create_partitioned_table(spark, table, ops.ARRAY_SCHEMA, "month_start", "user_id", buckets)
 
 
-def new_array_table(spark: SparkSession) -> str:
-    """Create an empty array_metrics catalog table with a fresh name."""
+def new_array_table(spark: SparkSession, input_bytes: int = 0) -> str:
+    """Create an empty array_metrics catalog table with a fresh name.
+
+    Buckets follow the size of the event log feeding it (``input_bytes``), up
+    to the shuffle partitions.
+    """
     table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "array_metrics")
-    create_array_table(spark, table)
+    create_array_table(spark, table, bucket_count(spark, input_bytes))
     return table
 
 
@@ -58,7 +67,7 @@ def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt
 def metric_array_daily_upsert(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 7)) -> DataFrame:
     """Load days 1 through ``day`` of its month into a new table; return that month."""
     events = read_table(spark, root, "web_events")
-    table = new_array_table(spark)
+    table = new_array_table(spark, table_bytes(spark, root, "web_events"))
     for d in range(1, day.day + 1):
         upsert_array_day(spark, events, table, day.replace(day=d))
     return read_array_table(spark, table).filter(F.col("month_start") == F.lit(day.replace(day=1)))
@@ -73,7 +82,7 @@ def metric_array_daily_replay(
 ) -> DataFrame:
     """Daily upserts for every day of ``[start, end]``, ``rerun`` twice; return the month of ``end``."""
     events = read_table(spark, root, "web_events")
-    table = new_array_table(spark)
+    table = new_array_table(spark, table_bytes(spark, root, "web_events"))
     day = start
     while day <= end:
         upsert_array_day(spark, events, table, day)

@@ -45,6 +45,16 @@ def create_partitioned_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout}")
 
 
+BUCKET_INPUT_BYTES = 128 * 1024 * 1024
+
+
+def bucket_count(spark: SparkSession, input_bytes: int, bytes_per_bucket: int = BUCKET_INPUT_BYTES) -> int:
+    """Buckets for a table fed by ``input_bytes`` of input: one per ``bytes_per_bucket``,
+    at least one and at most the session's shuffle partitions (so joins keep the bucketing)."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-int(input_bytes) // bytes_per_bucket)))
+
+
 def stored_partitions(spark: SparkSession, table: str) -> set[str]:
     """Values of the (single) partition column that are registered for ``table``."""
     return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}

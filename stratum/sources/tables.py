@@ -17,3 +17,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     job that needs two columns reads two columns.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def table_bytes(spark: SparkSession, root: str, name: str) -> int:
+    """Stored size of table ``name`` under ``root``, in bytes."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
