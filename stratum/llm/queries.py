@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import quality_rules, source_mix
-from stratum.llm.text import word_count
+from stratum.llm import personal_data, quality_rules, secrets, source_mix
+from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
 
@@ -29,3 +29,25 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     half times all words, none more than twice its own."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return source_mix.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document: counts and digest of the strong matches, and all spans."""
+    found = secrets.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "row.doc_id",
+        *[count_of(F.col("strong"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.col("strong")), 256).alias("base_sha256"),
+        listed(F.sort_array(F.concat("strong", "linked"))).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the fixed patterns, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "row.doc_id",
+        *[count_of(F.col("fixed"), kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(F.col("fixed")), 256).alias("base_sha256"),
+        listed(F.concat("fixed", "discovered")).alias("spans"),
+    )
