@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import personal_data, quality_rules, secrets, source_mix
+from stratum.llm import decontamination, language, personal_data, quality_classifier, quality_rules, secrets, source_mix
 from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
@@ -51,3 +51,34 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.col("fixed")), 256).alias("base_sha256"),
         listed(F.concat("fixed", "discovered")).alias("spans"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, and in which."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, read_table(spark, root, "benchmark"))
+    return found.select(
+        "row.doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document.  A third of the ids, by hash, is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = quality_classifier.train(docs.where(~held_out), read_table(spark, root, "labels").where(~held_out))
+    scored = quality_classifier.with_score(docs.withColumn("held_out", held_out), model)
+    return scored.select("row.doc_id", "row.held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document.  A fifth of the ids, by hash, is held out of the samples."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    detected = language.detector(language.learn(docs.where(~held_out)))("text")
+    return docs.select("doc_id", held_out.alias("held_out"), detected.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
