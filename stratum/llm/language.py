@@ -32,7 +32,7 @@ _DETECTED_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 def letters(text: str | None) -> str:
     """Lower-case letters, with one space for whatever stands between them."""
-    return re.sub(r"[\W\d_]+", " ", (text or "").lower()).strip()
+    return " ".join(re.sub(r"[^\w ]|[\d_]", " ", (text or "").lower()).split())
 
 
 def automaton(text: str) -> dict:
@@ -80,7 +80,10 @@ def automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, float, dic
 
 
 def phrases(text: str, start: dict) -> int:
-    """How many longest phrases of the automaton ``text`` is cut into; an unknown character is one."""
+    """How many longest phrases of the automaton ``text`` is cut into.
+
+    A phrase may begin with a character that the sample lacks.
+    """
     count, state = 1, start
     for char in text:
         if char in state:
