@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, personal_data, quality_classifier, quality_rules, secrets, source_mix
+from stratum.llm import decontamination, language, near_duplicates, personal_data, quality_classifier, quality_rules, secrets, source_mix
 from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), detected.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
