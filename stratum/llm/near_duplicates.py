@@ -19,6 +19,7 @@ repeated id the rows are documents like others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.components import components
-from stratum.llm.text import words
 from stratum.session import checkpoint_root
 
 WORDS = 5
@@ -37,23 +37,59 @@ LARGE_BLOCK = 64
 FREQUENT = 200_000
 #: Times that a large block is compared with one of its rows, before the rest is compared in pairs.
 TURNS = 2
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def runs_of(text: bytes | None) -> np.ndarray:
+    """Hashes of the distinct runs of five words of a UTF-8 text, sorted.
+
+    A word's hash is the difference of two running sums over the text, shifted to the word's place,
+    so all words are hashed at once.
+    """
+    letters = np.frombuffer((text or b"").translate(_LOWER), np.uint8)
+    gap = np.concatenate(([True], _WHITE[letters], [True]))
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[letters] * _powers(_BASE, len(letters)), dtype=np.uint64)))
+    hashes = _mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(letters))[starts])
+    size = min(WORDS, len(hashes))
+    runs = np.full(len(hashes) - size + 1, size, np.uint64)
+    for k in range(size):
+        runs = _mixed(runs * _BASE + hashes[k : k + len(runs)])
+    runs = np.sort(runs.view(np.int64))
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+
+
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_LETTER = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+@lru_cache(maxsize=2)
+def _known_powers(base: np.uint64, bits: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full((1 << bits) - 1, base))), dtype=np.uint64)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return _known_powers(base, max(18, n.bit_length()))[:n]
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of the text's distinct runs of five words, sorted."""
-    found = words(F.translate(text, CAPITALS, CAPITALS.lower()))
-    run = lambda all_words: F.transform(
-        F.slice(all_words, 1, F.size(all_words) - (WORDS - 1)),
-        lambda word, i: F.xxhash64(word, *[F.get(all_words, i + k) for k in range(1, WORDS)]),
-    )
-    sets = lambda all_words: (
-        F.when(F.size(all_words) >= WORDS, run(all_words))
-        .when(F.size(all_words) > 0, F.array(F.xxhash64(all_words)))
-        .otherwise(F.array().cast("array<bigint>"))
-    )
-    # The words are an array of one, so that they are made once for each text.
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array(found), sets))))
+    """The text's set of runs, as a sorted array."""
+
+    @F.arrow_udf("array<bigint>")
+    def sets(texts: pa.Array) -> pa.Array:
+        return pa.array([runs_of(text.as_py()) for text in texts], pa.list_(pa.int64()))
+
+    return sets(text.cast("binary"))
 
 
 def _prefix_length(size: Column) -> Column:
@@ -79,9 +115,7 @@ def _ordered_prefix(frequent: np.ndarray):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of rows (``a``, ``b``) that are linked, by their whole sets."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    whole = sets.join(needed, "node", "left_semi").dropDuplicates(["node"])
-    left, right = (whole.select(F.col("node").alias(k), F.col("runs").alias(f"{k}_runs")) for k in ("a", "b"))
+    left, right = (sets.select(F.col("node").alias(k), F.col("runs").alias(f"{k}_runs")) for k in ("a", "b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("a_runs", "b_runs")))
     union = F.size("a_runs") + F.size("b_runs") - F.col("common")
     return both.where(F.col("common") * 100 >= union * PERCENT).select("a", "b")
@@ -120,7 +154,10 @@ def link_sets(sets: DataFrame) -> DataFrame:
     large = blocks.where(F.col("rows") > LARGE_BLOCK)
     hidden = large.groupBy("node").agg(F.count("*").cast("int").alias("hidden"))
     small = blocks.where(F.col("rows") <= LARGE_BLOCK).join(hidden, "node", "left").fillna(0, ["hidden"])
-    links = _confirmed(_pairs(small).checkpoint(), sets).checkpoint()
+    pairs = _pairs(small).checkpoint()
+    compared = large.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    sets = sets.join(compared, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    links = _confirmed(pairs, sets).checkpoint()
     for turn in range(TURNS):
         linked = components(links)
         # The row that a block is compared with changes from turn to turn.
@@ -145,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id``, the smallest id that links reach.  A null id is never the smallest, but for a
     group of such rows alone."""
     checkpoint_root(docs.sparkSession)
-    runs = shingles(F.col(f"`{text_col}`").cast("string"))
+    runs = shingles(F.col(f"`{text_col}`"))
     sets = docs.select(F.col(f"`{id_col}`").alias("doc_id"), runs.alias("runs"))
     named = sets.select("doc_id", F.xxhash64("runs").alias("node"), "runs")
     linked = link_sets(named.select("node", "runs"))
