@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, near_duplicates, personal_data, quality_classifier, quality_rules, secrets, source_mix
+from stratum.llm import decontamination, language, main_text, near_duplicates, personal_data, quality_classifier, quality_rules, secrets, source_mix
 from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
@@ -87,3 +87,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
