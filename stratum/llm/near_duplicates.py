@@ -193,8 +193,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, with their own columns.  Rows
-    with a null id stay."""
-    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col)
+    """The rows of ``docs`` whose id is the smallest of their group, with their own columns.
+
+    Rows that repeat an id and its text are kept once.  Rows with a null id stay.
+    """
+    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col).checkpoint()
     copies = found.where("component_id < doc_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    again = found.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
+    once = kept.join(again, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(again, id_col, "left_anti").select(*docs.columns).union(once.select(*docs.columns))

@@ -119,7 +119,10 @@ def passes(policy: Policy, failures: str = "failures") -> Column:
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``policy`` keeps, with their own columns."""
-    return rule_ledger(docs, text_col).where(passes(policy)).select("row.*")
+    # Exploding no row or one keeps the rules where they are; a filter would be pushed below the
+    # measurements and take them anew for every word.
+    kept = F.when(passes(policy), F.array("row"))
+    return rule_ledger(docs, text_col).select(F.explode(kept).alias("row")).select("row.*")
 
 
 def ablation(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

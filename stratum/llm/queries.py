@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, main_text, near_duplicates, personal_data, quality_classifier, quality_rules, secrets, source_mix
+from stratum.llm import decontamination, language, main_text, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_passages, secrets, source_mix
 from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
@@ -93,3 +93,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def repeated_passage_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    cut = repeated_passages.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select(
+        "row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
