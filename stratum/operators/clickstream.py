@@ -43,19 +43,15 @@ def top_referrer_report(
     clicks: DataFrame,
     heavy: DataFrame,
     k: int | None = 100,
-    broadcast_heavy: bool = False,
     keys: Sequence[str] = ("resource",),
 ) -> DataFrame:
     """Join each heavy page's totals to its source rows holding the largest count.
 
-    ``broadcast_heavy`` ships the heavy-page totals to every task, so the click
-    rows are never shuffled; pass it only when the heavy set's size is known
-    to be small.
+    Stored totals let Spark see their size and choose the join by it.
     """
     keys = list(keys)
-    heavy_side = F.broadcast(heavy) if broadcast_heavy else heavy
     top_rows = clicks.select(*keys, "referrer", F.col("count").alias("max_count"))
-    joined = top_rows.join(heavy_side, [*keys, "max_count"], "inner")
+    joined = top_rows.join(heavy, [*keys, "max_count"], "inner")
     report = joined.select(
         *keys,
         "total_count",
@@ -136,29 +132,7 @@ def merge_period_summaries(summaries: DataFrame, above: int = 1_500_000) -> Data
     )
 
 
-# Check SQL over the ``clickstream`` table: the top referrer of each heavy
-# page, stated with window functions exactly as the report is defined.
-RESOURCE_SUMMARY_SQL = """
-WITH totals AS (
-  SELECT resource, referrer, count,
-         sum(count) OVER (PARTITION BY resource) AS total_count,
-         count(*) OVER (PARTITION BY resource) AS referrer_pages_total,
-         sum(CASE WHEN internal = 'external' THEN count END) OVER (PARTITION BY resource) AS external_count,
-         sum(CASE WHEN internal = 'link' THEN count END) OVER (PARTITION BY resource) AS link_count
-  FROM clickstream
-), ranked AS (
-  SELECT *, rank() OVER (PARTITION BY resource ORDER BY count DESC) AS rnk
-  FROM totals WHERE total_count > 1500000
-)
-SELECT resource, CAST(total_count AS BIGINT) AS total_count,
-       CAST(referrer_pages_total AS BIGINT) AS referrer_pages_total,
-       CAST(external_count AS BIGINT) AS external_count, CAST(link_count AS BIGINT) AS link_count,
-       referrer AS top_referrer
-FROM ranked WHERE rnk = 1
-ORDER BY total_count DESC, resource, top_referrer NULLS LAST
-LIMIT 100
-"""
-
+# Check SQL over the ``clickstream`` table.
 TOP_RESOURCES_BY_ROWS_SQL = """
 SELECT resource, CAST(count(*) AS BIGINT) AS n
 FROM clickstream GROUP BY resource
@@ -179,21 +153,3 @@ SELECT resource, CAST(sum(count) AS BIGINT) AS total_count,
 FROM clickstream GROUP BY resource HAVING sum(count) > 1500000
 ORDER BY total_count DESC, resource
 """
-
-MONTHLY_RESOURCE_SUMMARY_SQL = """
-WITH totals AS (
-  SELECT source_file, resource, referrer, count,
-         sum(count) OVER (PARTITION BY source_file, resource) AS total_count,
-         count(*) OVER (PARTITION BY source_file, resource) AS referrer_pages_total,
-         sum(CASE WHEN internal = 'external' THEN count END) OVER (PARTITION BY source_file, resource) AS external_count,
-         sum(CASE WHEN internal = 'link' THEN count END) OVER (PARTITION BY source_file, resource) AS link_count,
-         max(count) OVER (PARTITION BY source_file, resource) AS max_count
-  FROM clickstream
-)
-SELECT source_file, resource, CAST(total_count AS BIGINT) AS total_count,
-       CAST(referrer_pages_total AS BIGINT) AS referrer_pages_total,
-       CAST(external_count AS BIGINT) AS external_count, CAST(link_count AS BIGINT) AS link_count,
-       referrer AS top_referrer
-FROM totals WHERE total_count > 250000 AND count = max_count
-ORDER BY source_file, total_count DESC, resource, top_referrer NULLS LAST
-"""

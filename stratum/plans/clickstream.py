@@ -12,8 +12,10 @@ from stratum.sources.clickstream import CLICKSTREAM_SCHEMA, parse_dump_lines, re
 from stratum.sources.tables import read_table, table_path
 
 
-# Heavy-page sets up to this many rows are broadcast to the join with the click rows.
-MAX_BROADCAST_PAGES = 200_000
+def _stored(spark: SparkSession, totals: DataFrame) -> DataFrame:
+    path = new_location(spark, "heavy_pages")
+    write_table(totals, path)
+    return read_stored(spark, path)
 
 
 def resource_summary_report(
@@ -21,31 +23,25 @@ def resource_summary_report(
     root: str,
     above: int = 1_500_000,
     k: int = 100,
-    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
 ) -> DataFrame:
     """Summary of heavy pages.  The heavy-page totals are computed once and
-    checkpointed; when they are few they are broadcast, so the click rows are
-    scanned a second time but never shuffled.  Beyond the limit both sides
-    shuffle on (resource, count).
-    """
+    stored, so Spark knows their size in bytes when it plans the join with the
+    click rows."""
     clicks = read_table(spark, root, "clickstream")
-    heavy = ops.heavy_page_totals(clicks, above).checkpoint(eager=True)
-    small = heavy.count() <= max_broadcast_pages
-    return ops.top_referrer_report(clicks, heavy, k=k, broadcast_heavy=small)
+    heavy = _stored(spark, ops.heavy_page_totals(clicks, above))
+    return ops.top_referrer_report(clicks, heavy, k=k)
 
 
 def monthly_resource_summary(
     spark: SparkSession,
     root: str,
     above: int = 250_000,
-    max_broadcast_pages: int = MAX_BROADCAST_PAGES,
 ) -> DataFrame:
     """Per monthly file, each page above ``above`` clicks with its totals and top referrer."""
     keys = ["source_file", "resource"]
     clicks = read_table(spark, root, "clickstream")
-    heavy = ops.heavy_page_totals(clicks, above, keys).checkpoint(eager=True)
-    small = heavy.count() <= max_broadcast_pages
-    return ops.top_referrer_report(clicks, heavy, k=None, broadcast_heavy=small, keys=keys)
+    heavy = _stored(spark, ops.heavy_page_totals(clicks, above, keys))
+    return ops.top_referrer_report(clicks, heavy, k=None, keys=keys)
 
 
 def top_resources_by_rows_report(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

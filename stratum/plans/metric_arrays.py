@@ -52,7 +52,7 @@ def read_array_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt.date, metric: str = "site_hits") -> None:
-    """Upsert the day's hit counts into slot day-of-month of the month's arrays."""
+    """Upsert the day's hit counts into slot day-of-month of the month's arrays; other metrics stay."""
     month = day.replace(day=1)
     day_events = events.filter(F.col("event_time").startswith(day.isoformat()))
     day_hits = ops.daily_hits(ops.hits(day_events), day)
@@ -60,7 +60,8 @@ def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt
         previous = spark.table(table).filter(F.col("month_start") == F.lit(month))
     else:
         previous = spark.createDataFrame([], ops.ARRAY_SCHEMA)
-    rows = ops.metric_array_step(previous, day_hits, day, metric).drop("month_start")
+    others = previous.filter(~F.col("metric_name").eqNullSafe(metric))
+    rows = ops.metric_array_step(previous, day_hits, day, metric).unionByName(others).drop("month_start")
     replace_catalog_partition(spark, rows, table, "month_start", f"DATE'{month.isoformat()}'")
 
 

@@ -36,7 +36,7 @@ DUMP_SCHEMA = T.StructType(
 )
 
 _MISSING = "\\N"
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _field(fields: Column, i: int) -> Column:

@@ -1,10 +1,10 @@
 """Per-day counts of a web event stream, each day emitted once it is final.
 
 The watermark sits on the start of the event's day (read from the date in the
-text), ``lateness`` behind the latest day seen, so a day's row is emitted in
-append mode once no kept event can still fall into it.  Late rows are dropped
-only when their day is older than the latest day minus the lateness, which
-keeps every row within the lateness of the latest event time.  Spark judges
+text), ``lateness`` and one day behind the latest day seen: an event may come
+at the end of its day, so this keeps every row within the lateness of the
+latest event time.  A day's row is emitted in append mode once no kept event
+can still fall into it.  Spark judges
 late rows against the previous batch's watermark and evicts with the current
 one, so a late row can still join its day in the batch that emits the day,
 and no day is ever emitted twice.
@@ -25,7 +25,7 @@ def _with_day(events: DataFrame, lateness: str, time: str = "event_time") -> Dat
         .withColumn("_day_text", day_text)
         .withColumn("_day_start", text_instant_utc(F.concat(day_text, F.lit(" 00:00:00"))))
         .filter(F.col("_day_start").isNotNull())
-        .withWatermark("_day_start", lateness)
+        .withWatermark("_day_start", f"{lateness} 24 hours")
     )
 
 

@@ -125,7 +125,7 @@ def live_occupancy(rides: DataFrame, seats: int = 7, lateness_minutes: int = 432
         "end_time",
         "num_passengers",
         F.timestamp_seconds(F.col("start_time").cast("bigint") * 60).alias("_pickup"),
-    ).withWatermark("_pickup", f"{lateness_minutes} minutes")
+    ).withWatermark("_pickup", f"{lateness_minutes + 1} minutes")
     return timed.groupBy("vehicle_id").applyInPandasWithState(
         occupancy_updates(seats),
         OUTPUT_SCHEMA,

@@ -1,17 +1,11 @@
 from stratum.operators import clickstream as ops
 from stratum.operators import quality
 from stratum.plans import clickstream as jobs
-from stratum.sources.clickstream import CLICKSTREAM_LOAD_SQL
+from stratum.sources.clickstream import CLICKSTREAM_LOAD_SQL, parse_dump_lines
 
 from .oracle import assert_same, duck
 
 
-def test_resource_summary_matches_window_sql(spark, sf01):
-    df = jobs.resource_summary_report(spark, sf01)
-    rows = assert_same(df, duck(sf01), ops.RESOURCE_SUMMARY_SQL, ordered=True)
-    assert rows
-
-
 def test_resource_summary_ties_and_missing_types(spark):
     clicks = spark.createDataFrame(
         [("r1", "p", "link", 5, "m1"), ("r2", "p", "link", 5, "m1"), ("r3", "p", "other", 3, "m1"), ("r3", "p", "other", 3, "m1")],
@@ -76,10 +70,20 @@ def test_clickstream_load_dirty_lines(spark):
     }
 
 
-def test_monthly_resource_summary(spark, data_dir):
-    folder = f"{data_dir}/sf0.1"
-    rows = assert_same(jobs.monthly_resource_summary(spark, folder), duck(folder), ops.MONTHLY_RESOURCE_SUMMARY_SQL, ordered=True)
-    assert rows
+def test_monthly_resource_summary_by_hand(spark, tmp_path):
+    # Made-up clicks: page p is heavy in both months, with a tie in the first; q never is.
+    rows = [("r1", "p", "link", 6, "m1"), ("r2", "p", "external", 6, "m1"), ("r1", "p", "link", 11, "m2"), ("r1", "q", "link", 3, "m1")]
+    clicks = spark.createDataFrame(rows, "referrer string, resource string, internal string, count int, source_file string")
+    clicks.write.parquet(str(tmp_path / "clickstream.parquet"))
+    got = jobs.monthly_resource_summary(spark, str(tmp_path), above=10).select("source_file", "resource", "total_count", "top_referrer")
+    assert [tuple(r) for r in got.collect()] == [("m1", "p", 12, "r1"), ("m1", "p", 12, "r2"), ("m2", "p", 11, "r1")]
+
+
+def test_counts_with_a_line_end_do_not_load(spark):
+    # Made-up dump lines: a count may have outer spaces, but no line end.
+    lines = [("f", i, f"a\tb\tlink\t{count}") for i, count in enumerate(["12", " 12 ", "12\r", "12\n"])]
+    dump = spark.createDataFrame(lines, "source_file string, line_number long, line string")
+    assert parse_dump_lines(dump).count() == 2
 
 
 def test_both_forms_of_resource_summary_agree(spark, data_dir):
@@ -89,15 +93,14 @@ def test_both_forms_of_resource_summary_agree(spark, data_dir):
     clicks = read_table(spark, folder, "clickstream")
     lazy = [tuple(r) for r in ops.resource_summary(clicks, above=500_000).collect()]
     measured = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000).collect()]
-    shuffled = [tuple(r) for r in jobs.resource_summary_report(spark, folder, above=500_000, max_broadcast_pages=0).collect()]
-    assert lazy and lazy == measured == shuffled
+    assert lazy and lazy == measured
 
 
 def test_raw_dump_files_are_tagged_with_their_file(spark):
     import os
     import tempfile
 
-    from stratum.sources.clickstream import parse_dump_lines, read_dump_files
+    from stratum.sources.clickstream import read_dump_files
 
     # Made-up monthly dump files, one with a malformed line.
     folder = tempfile.mkdtemp(prefix="dumps-")

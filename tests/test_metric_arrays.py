@@ -50,3 +50,13 @@ def test_upsert_rerun_and_new_month(spark):
         jobs.upsert_array_day(spark, events, table, day)
     got = {(r.user_id, r.month_start.month): r.metric_array for r in jobs.read_array_table(spark, table).collect()}
     assert got == {(1, 1): [0] * 29 + [2, 0], (2, 1): [0] * 30 + [1], (1, 2): [0, 1]}
+
+
+def test_metrics_of_one_month_do_not_replace_each_other(spark):
+    # Made-up events of one user on two days.
+    events = spark.createDataFrame([(1, "2023-01-01 10:00:00"), (1, "2023-01-02 10:00:00")], "user_id bigint, event_time string")
+    table = jobs.new_array_table(spark)
+    for day, metric in ((1, "site_hits"), (1, "api_hits"), (2, "site_hits"), (2, "site_hits"), (2, "api_hits")):
+        jobs.upsert_array_day(spark, events, table, dt.date(2023, 1, day), metric)
+    got = sorted((r.metric_name, r.metric_array) for r in jobs.read_array_table(spark, table).collect())
+    assert got == [("api_hits", [1, 1]), ("site_hits", [1, 1])]

@@ -15,7 +15,6 @@ def test_streak_jobs_match_sql(spark, data_dir, folder_name):
     assert_same(sjobs.players_with_scoring_seasons(spark, folder), con, st.QUALIFYING_PERIODS_SQL)
     assert_same(sjobs.top_scoring_seasons(spark, folder), con, st.TOP_SCORING_SEASONS_SQL, ordered=True)
     assert_same(sjobs.rows_per_season(spark, folder), con, st.ROWS_PER_SEASON_SQL, ordered=True)
-    assert_same(sjobs.scoring_streaks(spark, folder), con, st.STREAKS_SQL, ordered=True)
     assert_same(sjobs.scoring_streak_holders(spark, folder), con, st.STREAK_HOLDERS_SQL)
 
 

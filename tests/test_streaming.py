@@ -123,3 +123,18 @@ def test_dump_stream_loads_each_file_once(spark):
     _run(spark, make, sink, checkpoint)
     rows = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     assert rows == [("m1", 1, "a", "b", "link", 5), ("m2", 1, "c", "d", "external", None)]
+
+
+def test_daily_counts_keep_an_event_almost_four_days_late(spark):
+    base = tempfile.mkdtemp(prefix="late-events-")
+    landing, sink, checkpoint = (os.path.join(base, d) for d in ("in", "out", "ck"))
+
+    def make():
+        stream = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(landing)
+        return daily.daily_event_counts(stream)
+
+    # Made-up events: the last but one is 3 days and 23 hours older than the latest before it.
+    for name, rows in zip("abcde", [[(1, "2023-01-10 22:00:00")], [(2, "2023-01-10 22:00:00")], [(3, "2023-01-10 22:00:00")], [(4, "2023-01-06 23:00:00")], [(5, "2023-02-20 00:00:00")]], strict=True):
+        _land(spark, rows, EVENTS, landing, name)
+    _run(spark, make, sink, checkpoint)
+    assert {r.date: r.total for r in spark.read.parquet(sink).collect()} == {dt.date(2023, 1, 6): 1, dt.date(2023, 1, 10): 3}
