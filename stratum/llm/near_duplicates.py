@@ -35,6 +35,8 @@ PERCENT = 80
 LARGE_BLOCK = 64
 #: The most frequent runs, which come last in the order.  Any choice gives the same links.
 FREQUENT = 200_000
+#: Percentage of each set, from its smallest hashes, that is counted to find frequent runs.
+COUNTED = 50
 #: Times that a large block is compared with one of its rows, before the rest is compared in pairs.
 TURNS = 2
 
@@ -89,7 +91,8 @@ def shingles(text: Column) -> Column:
     def sets(texts: pa.Array) -> pa.Array:
         return pa.array([runs_of(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    return sets(text.cast("binary"))
+    # A filter on a deterministic function's result would call it once more below the projection.
+    return sets.asNondeterministic()(text.cast("binary"))
 
 
 def _prefix_length(size: Column) -> Column:
@@ -97,7 +100,8 @@ def _prefix_length(size: Column) -> Column:
 
 
 def _ordered_prefix(frequent: np.ndarray):
-    """A column function: the part of a sorted set that takes part in the product, frequent runs last."""
+    """A column function: the part of a sorted set that takes part in the product, frequent runs last.
+    ``frequent`` is sorted."""
 
     @F.arrow_udf("array<bigint>")
     def prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -106,7 +110,7 @@ def _ordered_prefix(frequent: np.ndarray):
             for row in range(len(sets)):
                 runs = sets[row].values.to_numpy(zero_copy_only=False)
                 length = len(runs) - -(-len(runs) * PERCENT // 100) + 1
-                last = np.isin(runs, frequent, assume_unique=True) if len(frequent) else np.zeros(len(runs), bool)
+                last = frequent[np.searchsorted(frequent[:-1], runs)] == runs if len(frequent) else np.zeros(len(runs), bool)
                 parts.append(np.concatenate([runs[~last], runs[last]])[:length])
             yield pa.array(parts, pa.list_(pa.int64()))
 
@@ -142,9 +146,11 @@ def link_sets(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the rows of ``sets`` that are linked with a smaller one.
     ``sets`` has ``node`` and ``runs`` (sorted); rows of one node have equal sets."""
     sets = sets.where(F.size("runs") > 0)
-    first = sets.select(F.explode(F.slice("runs", 1, _prefix_length(F.size("runs")))).alias("run"))
+    # Where up to half of a set is frequent, the other runs of its lower half fill its part in the product.
+    first = sets.select(F.explode(F.slice("runs", 1, F.ceil(F.size("runs") * COUNTED / 100).cast("int"))).alias("run"))
     counts = first.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_BLOCK)
     frequent = counts.orderBy(F.desc("n"), "run").limit(FREQUENT).select("run").toArrow()["run"].to_numpy()
+    frequent = np.sort(frequent)
 
     prefix = _ordered_prefix(frequent)("runs")
     entries = sets.select("node", F.size("runs").alias("size"), F.explode(prefix).alias("run")).repartition("run").distinct()
