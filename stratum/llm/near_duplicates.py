@@ -7,9 +7,9 @@ run there.  The order puts frequent runs last, so passages that many documents s
 them together.
 
 Each run is a block of the product.  In small blocks every pair of rows of compatible sizes adds one
-to its overlap; pairs that can't reach the least overlap for their sizes any more are discarded.  The
-rows of a large block are compared with one row of the block, and those that it isn't connected to
-are a block again, until the rest is small.  Whole sets confirm every link.
+to its overlap; pairs that can't reach the least overlap for their sizes any more are discarded, and whole
+sets confirm the others.  Large blocks are multiplied in tiles of bounded size, whole sets at once,
+and a tile returns no more links than connect its rows.
 
 Words are separated by white space, with A-Z lower-cased.  A text with fewer than five words is one
 run; a text without words (null or empty, too) has an empty set and is linked with nothing.  Of a
@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,14 @@ from stratum.session import checkpoint_root
 
 WORDS = 5
 PERCENT = 80
-#: Rows above which a block is compared through one of its rows.
+#: Rows above which a block is multiplied in tiles, not by a join.
 LARGE_BLOCK = 64
+#: About how many rows, and runs of all its rows, a side of a tile has; and the columns multiplied at once.
+TILE_ROWS, TILE_RUNS, TILE_COLUMNS = 1024, 1 << 19, 2048
 #: The most frequent runs, which come last in the order.  Any choice gives the same links.
 FREQUENT = 200_000
 #: Percentage of each set, from its smallest hashes, that is counted to find frequent runs.
 COUNTED = 50
-#: Times that a large block is compared with one of its rows, before the rest is compared in pairs.
-TURNS = 2
 
 
 def runs_of(text: bytes | None) -> np.ndarray:
@@ -126,14 +127,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _pairs(blocks: DataFrame) -> DataFrame:
-    """Pairs of rows of different components that share a block and may be linked.
+    """Pairs of rows that share a small block and may be linked.
 
     A pair's overlap is summed over its blocks.  Runs that either row has outside these blocks
     (``hidden``, and the part of the set that takes no part) might all be common too.
     """
-    side = lambda k: blocks.select("run", *[F.col(c).alias(f"{k}_{c}") for c in ("node", "component", "size", "hidden")])
+    side = lambda k: blocks.select("run", *[F.col(c).alias(f"{k}_{c}") for c in ("node", "size", "hidden")])
     sizes = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * PERCENT
-    met = side("a").join(side("b"), "run").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & sizes)
+    met = side("a").join(side("b"), "run").where((F.col("a_node") < F.col("b_node")) & sizes)
     overlaps = met.groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b")).agg(
         F.count("*").alias("overlap"), *[F.first(c).alias(c) for c in ("a_size", "b_size", "a_hidden", "b_hidden")]
     )
@@ -155,7 +156,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     prefix = _ordered_prefix(frequent)("runs")
     entries = sets.select("node", F.size("runs").alias("size"), F.explode(prefix).alias("run")).repartition("run").distinct()
     rows = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
-    blocks = entries.join(rows, "run").withColumn("component", F.col("node")).checkpoint()
+    blocks = entries.join(rows, "run").checkpoint()
 
     large = blocks.where(F.col("rows") > LARGE_BLOCK)
     hidden = large.groupBy("node").agg(F.count("*").cast("int").alias("hidden"))
@@ -163,24 +164,57 @@ def link_sets(sets: DataFrame) -> DataFrame:
     pairs = _pairs(small).checkpoint()
     compared = large.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
     sets = sets.join(compared, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    links = _confirmed(pairs, sets).checkpoint()
-    for turn in range(TURNS):
-        linked = components(links)
-        # The row that a block is compared with changes from turn to turn.
-        chosen = F.min_by(F.struct("node", "component", "size"), F.xxhash64("node", F.lit(turn)))
-        large = _with_component(large, linked)
-        large = large.join(large.groupBy("run").agg(chosen.alias("one")), "run").where("component <> one.component").checkpoint()
-        sizes = F.least("size", "one.size") * 100 >= F.greatest("size", "one.size") * PERCENT
-        pairs = large.where(sizes).select(F.col("node").alias("a"), F.col("one.node").alias("b")).distinct()
-        links = links.union(_confirmed(pairs.checkpoint(), sets)).checkpoint()
-        large = large.drop("one")
-    rest = _with_component(large, components(links)).withColumn("hidden", F.col("size"))
-    return components(links.union(_confirmed(_pairs(rest).checkpoint(), sets)))
-
-
-def _with_component(blocks: DataFrame, linked: DataFrame) -> DataFrame:
-    known = linked.withColumnRenamed("component", "known")
-    return blocks.join(known, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
+    return components(_confirmed(pairs, sets).union(_linked_in_tiles(large, sets)))
+
+
+def _linked_in_tiles(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect the rows of large blocks as all their links do.
+
+    Blocks with the same first row, by hash, are one.  Their rows are dealt to parts of bounded size,
+    and each two parts are a tile of the product, so no task holds a whole block.
+    """
+    first = large.groupBy("run").agg(F.min_by("node", F.xxhash64("node")).alias("block"))
+    rows = large.join(first, "run").select("block", "node", "size").distinct()
+    parts = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_RUNS)).cast("int")
+    dealt = rows.join(rows.groupBy("block").agg(parts.alias("parts")), "block").withColumn("part", F.expr("cast(pmod(xxhash64(node, 1), parts) as int)"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.select("block", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node")
+    return tiles.join(sets, "node").groupBy("block", "i", "j").applyInArrow(_tile_links, "a bigint, b bigint")
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """A tile of the product: overlaps of the rows of two parts (or one), as a forest of their links."""
+    part, node = tile["part"].to_numpy(), tile["node"].to_numpy()
+    runs = tile["runs"].combine_chunks()
+    sizes = pc.list_value_length(runs).to_numpy().astype(np.int64)
+    row_of = np.repeat(np.arange(len(node)), sizes)
+    _, column, held = np.unique(runs.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Runs that one row alone has add nothing to an overlap.
+    common = held > 1
+    row_of, column = row_of[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row_of, column = row_of[order], column[order]
+
+    left = np.flatnonzero(part == part.min())
+    right = np.flatnonzero(part == part.max())
+    overlap = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(common.sum()), TILE_COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + TILE_COLUMNS]))
+        incidence = np.zeros((len(node), TILE_COLUMNS), np.float32)
+        incidence[row_of[here], column[here] - start] = 1
+        overlap += incidence[left] @ incidence[right].T
+    union = sizes[left][:, None] + sizes[right][None, :] - overlap
+    linked = overlap * 100.0 >= union * float(PERCENT)
+
+    label = np.arange(len(node))
+    while True:
+        before = label.copy()
+        label[left] = np.minimum(label[left], np.where(linked, label[right][None, :], len(node)).min(1))
+        label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], len(node)).min(0))
+        if (label == before).all():
+            break
+    moved = label != np.arange(len(node))
+    return pa.table({"a": node[moved], "b": node[label[moved]]})
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

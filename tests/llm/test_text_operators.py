@@ -188,3 +188,31 @@ def test_main_text_without_furniture(spark):
     got = {r.row.page_id: r.main_text for r in main_text.main_text(pages).collect()}
     assert got[90] == "Title & more\nOne two three\nFour"
     assert (got[91], got[92], got[3]) == ("", "", "Text 3")
+
+
+def test_large_groups_of_near_copies_keep_every_link(spark):
+    """Over a thousand variants of one text share their runs: chains of links join some, others stand alone."""
+    chance = random.Random(11)
+    base = [f"w{k}" for k in range(60)]
+    texts = []
+    for n in range(1300):
+        words = list(base)
+        for at in chance.sample(range(60), chance.choice([1, 1, 2, 3, 6])):
+            words[at] = f"x{chance.randrange(400)}"
+        texts.append((n, " ".join(words)))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(56)} for _, text in texts]
+    label = list(range(len(texts)))
+
+    def root(n):
+        while label[n] != n:
+            n = label[n]
+        return n
+
+    for a in range(len(texts)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((root(a), root(b)))
+                label[high] = low
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id int, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {n: root(n) for n in range(len(texts))}
