@@ -7,8 +7,8 @@ run there.  The order puts frequent runs last, so passages that many documents s
 them together.
 
 Each run is a block of the product.  In small blocks every pair of rows of compatible sizes adds one
-to its overlap; pairs that can't reach the least overlap for their sizes any more are discarded, and whole
-sets confirm the others.  Large blocks are multiplied in tiles of bounded size, whole sets at once,
+to its overlap; pairs that can't reach the least overlap for their sizes any more are discarded, and
+whole sets confirm the others.  Large blocks are multiplied in tiles of bounded size, whole sets at once,
 and a tile returns no more links than connect its rows.
 
 Words are separated by white space, with A-Z lower-cased.  A text with fewer than five words is one
