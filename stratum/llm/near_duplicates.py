@@ -217,29 +217,44 @@ def _tile_links(tile: pa.Table) -> pa.Table:
     return pa.table({"a": node[moved], "b": node[label[moved]]})
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``group`` and
+    ``component_id``."""
+    checkpoint_root(docs.sparkSession)
+    text = F.col(f"`{text_col}`")
+    sets = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), shingles(text).alias("runs"))
+    named = sets.select("doc_id", "text_hash", F.xxhash64("runs").alias("node"), "runs")
+    linked = link_sets(named.select("node", "runs"))
+    members = named.select("doc_id", "text_hash", "node", F.size("runs").cast("long").alias("n_shingles")).checkpoint()
+    grouped = members.join(linked, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group"))
+    smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    return grouped.join(smallest, "group", "left").withColumn("component_id", F.coalesce("smallest", "doc_id")).drop("smallest")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` (the size of its set) and
     ``component_id``, the smallest id that links reach.  A null id is never the smallest, but for a
     group of such rows alone."""
-    checkpoint_root(docs.sparkSession)
-    runs = shingles(F.col(f"`{text_col}`"))
-    sets = docs.select(F.col(f"`{id_col}`").alias("doc_id"), runs.alias("runs"))
-    named = sets.select("doc_id", F.xxhash64("runs").alias("node"), "runs")
-    linked = link_sets(named.select("node", "runs"))
-    members = named.select("doc_id", "node", F.size("runs").cast("long").alias("n_shingles")).checkpoint()
-    grouped = members.join(linked, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
-    smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return _grouped(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, with their own columns.
+    """One row of each group of near duplicates, with its own columns: one with the smallest id.
 
-    Rows that repeat an id and its text are kept once.  Rows with a null id stay.
+    Rows are told apart by id and text, so other texts of a copy's id stay.  Rows that repeat both
+    are kept once.  Rows with a null id stay.
     """
-    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col).checkpoint()
-    copies = found.where("component_id < doc_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
-    again = found.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
-    once = kept.join(again, id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return kept.join(again, id_col, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+    found = _grouped(docs.select(id_col, text_col), id_col, text_col).checkpoint()
+    # Of several texts with the smallest id, the one with the smallest hash is kept.
+    own = found.where("n_shingles > 0 and component_id = doc_id")
+    several = own.groupBy("group").agg(F.min("text_hash").alias("kept"), F.max("text_hash").alias("last")).where("kept < last")
+    others = own.join(several, "group").where("text_hash <> kept")
+    copies = found.where("component_id < doc_id").select("doc_id", "text_hash").union(others.select("doc_id", "text_hash")).distinct()
+    again = found.where("doc_id is not null").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1")
+
+    def matched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same = (F.col(f"d.`{id_col}`") == F.col("k.doc_id")) & (F.xxhash64(F.col(f"d.`{text_col}`")) == F.col("k.text_hash"))
+        return rows.alias("d").join(keys.alias("k"), same, how)
+
+    kept = matched(docs, copies, "left_anti")
+    return matched(kept, again, "left_anti").union(matched(kept, again, "left_semi").dropDuplicates([id_col, text_col]))

@@ -190,6 +190,13 @@ def test_main_text_without_furniture(spark):
     assert (got[91], got[92], got[3]) == ("", "", "Text 3")
 
 
+def test_one_row_of_each_group_is_kept_and_other_texts_of_its_id_stay(spark):
+    text = lambda name, n=40: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(1, text("a")), (2, text("a", 39)), (2, text("b")), (2, text("c")), (2, text("c", 39)), (2, text("b")), (None, text("a")), (3, ""), (3, None)]
+    kept = [(r.doc_id, (r.text or "")[:1]) for r in near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a"), (2, "b"), (2, "c"), (None, "a"), (3, ""), (3, "")], key=str)
+
+
 def test_large_groups_of_near_copies_keep_every_link(spark):
     """Over a thousand variants of one text share their runs: chains of links join some, others stand alone."""
     chance = random.Random(11)
