@@ -2,9 +2,9 @@
 
 A strong match (an assigned secret, an access key, a long hexadecimal key) is reported by itself.
 A user name, a short pass phrase or a service address alone means little; they are reported only
-where complementary parts stand together in one scope.  A scope is a line of the text: parts are
-joined to the line whose interval holds them, and a line that has both a secret and an identifier
-or endpoint reports its weak parts.
+where complementary parts stand together in one scope.  A scope is a block of lines up to an empty
+line, as settings files write one part per line: parts are joined to the block whose interval holds
+them, and a block that has both a secret and an identifier or endpoint reports its weak parts.
 
 Spans count code points, the end exclusive.  A null text is empty, and has no spans.
 """
@@ -27,22 +27,27 @@ PASS_PHRASE = r"""(?<![A-Za-z_])(?i:pwd|pass|auth_?key|private_?key|access_?key|
 ENDPOINT = r"""(?<![A-Za-z])(?:(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|s?ftp|ssh)://[^\x20\x09-\x0D"'<>]+|(?i:host|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}+)"""
 
 
+#: The end of a line that an empty line follows.
+SCOPE_END = r"\n(?=[\x20\x09\x0B-\x0D]*+\n)"
+
 SECRETS, COMPLEMENTS = ("assign", "hex", "pass_phrase"), ("access", "identifier", "endpoint")
 
 
 def _linked(strong: Column, weak: Column, text: Column) -> Column:
-    """The ``weak`` parts whose line holds both a secret and its complement."""
-
-    def line(part: Column) -> Column:
-        before = F.substring(text, F.lit(1), part["start"])
-        return F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit("")))
-
-    def lines(parts: Column, kinds: tuple[str, ...]) -> Column:
-        return F.transform(F.filter(parts, lambda part: part["kind"].isin(*kinds)), line)
-
+    """The ``weak`` parts whose scope holds both a secret and its complement."""
     parts = F.concat(strong, weak)
-    complete = F.array_intersect(lines(parts, SECRETS), lines(parts, COMPLEMENTS))
-    return F.when(F.size(weak) > 0, F.filter(weak, lambda part: F.array_contains(complete, line(part)))).otherwise(weak)
+    of = lambda kinds: F.filter(parts, lambda part: part["kind"].isin(*kinds))
+    # Values that a function uses for every part are bound by a transform, so they are computed once.
+    bound = lambda value, function: F.element_at(F.transform(F.array(value), function), 1)
+
+    def in_scopes(ends: Column) -> Column:
+        scope = lambda part: F.size(F.filter(ends, lambda end: end < part["start"]))
+        complete = F.array_intersect(F.transform(of(SECRETS), scope), F.transform(of(COMPLEMENTS), scope))
+        return bound(complete, lambda scopes: F.filter(weak, lambda part: F.array_contains(scopes, scope(part))))
+
+    ends = F.transform(matches(text, SCOPE_END), lambda end: end["start"])
+    both = (F.size(weak) > 0) & (F.size(of(SECRETS)) > 0) & (F.size(of(COMPLEMENTS)) > 0)
+    return F.when(both, bound(ends, in_scopes)).otherwise(F.slice(weak, 1, 0))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -65,11 +65,13 @@ def test_secret_spans(spark):
         assert [s.start for s in got.strong if s.kind == "hex"] == [m.start() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
 
 
-def test_weak_parts_need_a_complement_on_their_line(spark):
+def test_weak_parts_need_a_complement_in_their_block_of_lines(spark):
     # Made-up credentials.
-    docs = spark.createDataFrame([(1, "user: bob pwd=hunter22"), (2, "user: bob\npwd=hunter22"), (3, "pwd=hunter22")], "doc_id long, text string")
-    found = {r.row.doc_id: [s.kind for s in r.linked] for r in secrets.find_secrets(docs).collect()}
-    assert found == {1: ["identifier", "pass_phrase"], 2: [], 3: []}
+    texts = ["user: bob pwd=hunter22", "user: bob\npwd=hunter22", "pwd=hunter22", "user: bob\n \r\npwd=hunter22"]
+    texts += ["pwd=hunter22\n\n[db]\r\nhost: db.example\r\nport: 1\r\npwd=hunter33\r\n\r\nuser: eve"]
+    found = {r.row.doc_id: [s.match for s in r.linked] for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    pair = ["user: bob", "pwd=hunter22"]
+    assert found == {0: pair, 1: pair, 2: [], 3: [], 4: ["host: db.example", "pwd=hunter33"]}
 
 
 def test_personal_data_spans_and_redaction(spark):
