@@ -1,9 +1,9 @@
 """Main text of web pages, by a site style tree.
 
 Every page is cut into blocks of text, each at a style path: its chain of elements with their
-classes.  The pages of a host are merged by these paths.  A path whose content differs from page to
-page has high entropy and matters; one that repeats the same content on most pages (a notice, a
-slogan) has low entropy, and its branch is removed from each page.  Elements that are no content
+classes.  The pages of a host are merged by these paths.  Content that stands at the same path on most
+pages of the host (a notice, a slogan) is removed from each page; all other content at that path
+stays.  Pages with the same blocks count as one.  Elements that are no content
 wherever they stand (menus, headers, footers, asides, forms, scripts, adverts, comments) have no
 importance from the start, and a page with an article keeps nothing outside it.
 
@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A path with less entropy (0: the same content on all pages, 1: never the same) is removed, if so
-#: many pages of the host have it.
-LEAST_ENTROPY = 0.2
+from stratum.session import checkpoint_root
+
+#: Content is removed if more than this share of the host's pages have it, and at least so many pages.
+MOST_PAGES = 0.5
 LEAST_PAGES = 8
 
 BLOCKS = "array<struct<path:string,text:string>>"
@@ -124,14 +125,17 @@ def _blocks():
 
 def main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """``row`` (the input row) and ``main_text``: its blocks joined by line feeds."""
+    checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), host.alias("host"), _blocks()(F.col(html_col)).alias("blocks"))
 
-    contents = rows.select("host", F.explode("blocks").alias("b")).groupBy("host", "b.path", F.xxhash64("b.text").alias("content")).agg(F.count("*").alias("n"))
-    # Entropy to the base of the number of blocks: log N - sum(n log n) / N, over log N.
-    styles = contents.groupBy("host", "path").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
-    entropy = 1 - F.col("weighted") / F.col("total") / F.log("total")
-    low = styles.where((F.col("total") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).groupBy("host").agg(F.collect_set("path").alias("removed"))
+    content = lambda block: F.xxhash64(block["path"], block["text"])
+    # Each distinct page once, and each content once a page.
+    distinct = rows.select("host", F.array_distinct(F.transform("blocks", content)).alias("contents")).distinct().checkpoint()
+    sites = distinct.groupBy("host").agg(F.count("*").alias("site_pages"))
+    shared = distinct.select("host", F.explode("contents").alias("content")).groupBy("host", "content").agg(F.count("*").alias("pages"))
+    repeated = shared.where(F.col("pages") >= LEAST_PAGES).join(sites, "host").where(F.col("pages") > F.col("site_pages") * MOST_PAGES)
+    removed = repeated.groupBy("host").agg(F.collect_set("content").alias("removed"))
 
-    kept = F.filter("blocks", lambda block: F.coalesce(~F.array_contains("removed", block["path"]), F.lit(True)))
-    return rows.join(low, "host", "left").select("row", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("main_text"))
+    kept = F.filter("blocks", lambda block: F.coalesce(~F.array_contains("removed", content(block)), F.lit(True)))
+    return rows.join(removed, "host", "left").select("row", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("main_text"))

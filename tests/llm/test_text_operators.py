@@ -192,6 +192,16 @@ def test_main_text_without_furniture(spark):
     assert (got[91], got[92], got[3]) == ("", "", "Text 3")
 
 
+def test_only_content_on_most_pages_of_a_host_is_removed(spark):
+    cells = "<table>" + "<tr><td>Same</td></tr>" * 9 + "</table>"
+    # At one path: a notice on every page, and on one page an article's text; a page stored ten times is one.
+    copies = [(i, "http://a.example/", f"<p>Notice</p><p>Page</p><i>{i}</i>") for i in range(60)]
+    pages = [(100, "http://b.example/", cells), (101, "http://a.example/x", "<p>Notice</p><p>Unique</p>")]
+    pages += [(i, "http://c.example/", "<p>One text</p>") for i in range(200, 210)]
+    got = {r.row.page_id: r.main_text for r in main_text.main_text(spark.createDataFrame(copies + pages, "page_id long, url string, html string")).collect()}
+    assert (got[100], got[101], got[205]) == ("\n".join(["Same"] * 9), "Unique", "One text")
+
+
 def test_one_row_of_each_group_is_kept_and_other_texts_of_its_id_stay(spark):
     text = lambda name, n=40: " ".join(f"{name}{k}" for k in range(n))
     rows = [(1, text("a")), (2, text("a", 39)), (2, text("b")), (2, text("c")), (2, text("c", 39)), (2, text("b")), (None, text("a")), (3, ""), (3, None)]
