@@ -1,10 +1,9 @@
 """Personal data: fixed patterns, and identifiers found by the words around them.
 
 Addresses, phone and card numbers that fixed patterns find are the seeds.  The words around a seed
-make a lexical pattern ("passport no. _").  Patterns and the tokens they stand around form a graph
-that is scored in turns: a pattern by the share of its distinct tokens that are known identifiers,
-an unknown token by the patterns it appears in.  Patterns of high confidence then mark the unseen
-identifiers in their gap.
+make a lexical pattern ("passport no. _").  A pattern is scored by the share of its distinct tokens
+that are known identifiers, and must have more of them than chance gives to any of the corpus's
+patterns.  Patterns of high confidence mark the unseen identifiers in their gap.
 
 Spans count code points, the end exclusive.  A null text is empty, and has no spans.
 """
@@ -26,9 +25,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Tokens that may be identifiers: letters, digits and joiners with five digits or more.
 TOKEN = r"(?<![A-Za-z0-9@/#_.-])(?=(?:[A-Za-z@/#_.-]*+[0-9]){5})[A-Za-z0-9@/#_.-]*[A-Za-z0-9]"
 
-MIN_SEEDS = 5
+#: Least chance that a pattern's next token is an identifier.
 MIN_CONFIDENCE = 0.8
-TURNS = 2
 NEAR = 60
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,match:string>>"
 
@@ -84,19 +82,30 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.crc32(text.cast("binary")).alias("sum"), F.length(text).alias("size"))
 
 
+def _is_confident(known: Column, tokens: Column, all_known: Column, all_tokens: Column, patterns: Column) -> Column:
+    """Whether a pattern with ``known`` identifiers among its ``tokens`` marks identifiers.
+
+    Its next token is one with a chance of (known + 1) / (tokens + 2).  The tokens of all other
+    patterns tell how often any context holds one; by the Chernoff bound, fewer than one of
+    ``patterns`` contexts would reach this share at that rate.
+    """
+    rate = (all_known - known + 1) / (all_tokens - tokens + 2)
+    unknown = tokens - known
+    evidence = known * F.log(known / tokens / rate) + F.when(unknown > 0, unknown * F.log(unknown / tokens / (1 - rate))).otherwise(0.0)
+    likely = (known + 1) / (tokens + 2) >= MIN_CONFIDENCE
+    return likely & (known / tokens > rate) & (evidence > F.log(patterns))
+
+
 def confident_patterns(mentions: DataFrame) -> DataFrame:
-    """Patterns whose tokens are identifiers, by repeated scoring of the graph of patterns and tokens."""
+    """Patterns whose tokens are identifiers."""
     edges = mentions.groupBy("pattern", "token").agg(F.max("known").alias("known")).checkpoint()
-    belief = F.when(F.col("known"), 1.0).otherwise(F.coalesce(F.col("belief"), F.lit(0.0)))
-    scored = edges.withColumn("belief", F.lit(None).cast("double"))
-    for turn in range(TURNS):
-        patterns = scored.groupBy("pattern").agg(
-            F.avg(belief).alias("confidence"), F.count_if("known").alias("seeds")
-        ).where(F.col("seeds") >= MIN_SEEDS)
-        if turn < TURNS - 1:
-            tokens = edges.where("not known").join(patterns, "pattern").groupBy("token").agg(F.max("confidence").alias("belief"))
-            scored = edges.join(tokens, "token", "left")
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("pattern")
+    tokens = edges.groupBy("token").agg(F.max("known").alias("known"))
+    all_tokens, seeds = tokens.agg(F.count("*"), F.count_if("known")).first()
+    # With fewer than three tokens a pattern is never likely enough.
+    scores = edges.groupBy("pattern").agg(F.count("*").alias("tokens"), F.count_if("known").alias("known")).where("tokens >= 3").checkpoint()
+    n_patterns = scores.count()
+    sure = _is_confident(F.col("known"), F.col("tokens"), F.lit(seeds), F.lit(all_tokens), F.lit(n_patterns))
+    return scores.where(sure).select("pattern")
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

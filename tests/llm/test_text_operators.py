@@ -93,6 +93,13 @@ def test_words_around_known_identifiers_find_unseen_ones(spark):
     assert found[7] == ["QX-99817-22"] and not any(found[i] for i in range(7))
 
 
+def test_a_context_of_mixed_numbers_marks_none(spark):
+    # Made-up numbers: six phones and four order numbers follow the same words.
+    texts = [f"listed as +1 555 000 {i}000 there" for i in range(1, 7)] + [f"listed as 77{i}0041 there" for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not any(r.discovered for r in personal_data.find_personal_data(docs).collect())
+
+
 def test_benchmark_words_hit(spark):
     docs = _texts(spark, ["a", "B", "é", "x1"], " ", 60)
     chance = random.Random(2)
