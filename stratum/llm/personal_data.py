@@ -3,7 +3,8 @@
 Addresses, phone and card numbers that fixed patterns find are the seeds.  The words around a seed
 make a lexical pattern ("passport no. _").  A pattern is scored by the share of its distinct tokens
 that are known identifiers, and must have more of them than chance gives to any of the corpus's
-patterns.  Patterns of high confidence mark the unseen identifiers in their gap.
+patterns.  Patterns of high confidence mark the unseen identifiers in their gap.  These count as
+known for all other patterns in the next turn, until a turn adds no pattern.
 
 Spans count code points, the end exclusive.  A null text is empty, and has no spans.
 """
@@ -97,15 +98,31 @@ def _is_confident(known: Column, tokens: Column, all_known: Column, all_tokens:
 
 
 def confident_patterns(mentions: DataFrame) -> DataFrame:
-    """Patterns whose tokens are identifiers."""
+    """Patterns whose tokens are identifiers, found in turns over the graph of patterns and tokens."""
     edges = mentions.groupBy("pattern", "token").agg(F.max("known").alias("known")).checkpoint()
     tokens = edges.groupBy("token").agg(F.max("known").alias("known"))
     all_tokens, seeds = tokens.agg(F.count("*"), F.count_if("known")).first()
     # With fewer than three tokens a pattern is never likely enough.
     scores = edges.groupBy("pattern").agg(F.count("*").alias("tokens"), F.count_if("known").alias("known")).where("tokens >= 3").checkpoint()
     n_patterns = scores.count()
-    sure = _is_confident(F.col("known"), F.col("tokens"), F.lit(seeds), F.lit(all_tokens), F.lit(n_patterns))
-    return scores.where(sure).select("pattern")
+    # Where every token is known, a pattern marks nothing new.
+    scores = scores.where("known < tokens")
+    unknown = edges.where("not known").join(scores.select("pattern"), "pattern", "left_semi")
+    confident = scores.select("pattern").limit(0)
+    found = scores.select("pattern", F.lit(0).alias("more")).limit(0)
+    before = n_found = 0
+    while True:
+        known = F.col("known") + F.coalesce("more", F.lit(0))
+        sure = _is_confident(known, F.col("tokens"), F.lit(seeds + n_found), F.lit(all_tokens), F.lit(n_patterns))
+        confident = scores.join(found, "pattern", "left").where(sure).select("pattern").union(confident).distinct().checkpoint()
+        now = confident.count()
+        if now == before:
+            return confident
+        before = now
+        # A pattern that isn't confident yet has no part in what is found, so none confirms itself.
+        marked = unknown.join(confident, "pattern", "left_semi").select("token").distinct().checkpoint()
+        n_found = marked.count()
+        found = unknown.join(marked, "token").groupBy("pattern").agg(F.count("*").alias("more"))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

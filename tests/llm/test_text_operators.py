@@ -100,6 +100,16 @@ def test_a_context_of_mixed_numbers_marks_none(spark):
     assert not any(r.discovered for r in personal_data.find_personal_data(docs).collect())
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Made-up numbers: badges stand where phones do and after words of their own; one only there.
+    badges = [f"QX-9981{i}" for i in range(8)]
+    texts = [f"reach me at {who} today" for who in [*(f"+1 555 000 {i}" for i in range(1000, 1040)), *badges[:7]]]
+    texts += [f"badge no. {badge} of {i}" for i, badge in enumerate(badges)] + [f"w{i} x{i} {880000 + i} y{i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [s.match for r in personal_data.find_personal_data(docs).collect() for s in r.discovered]
+    assert sorted(found) == sorted([*badges, *badges[:7]])
+
+
 def test_benchmark_words_hit(spark):
     docs = _texts(spark, ["a", "B", "é", "x1"], " ", 60)
     chance = random.Random(2)
