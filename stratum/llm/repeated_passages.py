@@ -10,6 +10,10 @@ counted, and one of each goes into a suffix array, built in blocks by two-stage
 suffixes smaller than their successors are sorted directly, the rest is induced by a scan over the
 buckets.  Neighbours with a common prefix of 400 bytes are repeats.
 
+A short passage that very many texts share gives its anchor a different context in each.  The strings
+of such an anchor are compared by hash instead, spread over all tasks: first what 16 neighbouring
+strings have in common, then single strings where that occurs again.
+
 A null text is empty; texts under 400 bytes lose nothing.
 """
 
@@ -29,17 +33,26 @@ LENGTH = 400
 ANCHOR = 32
 #: Bytes of contexts sorted at once; a block ends with the contexts of one anchor.
 BLOCK_BYTES = 1 << 18
+#: Bytes of contexts above which the strings of one anchor are compared by hash.
+LARGE_ANCHOR = 1 << 18
+#: Neighbouring strings that are first compared by what they have in common.
+NEIGHBOURS = 16
 
 _CONTEXT = pa.struct([("anchor", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
+def _window_hashes(text: bytes, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes in ``text``, in order."""
+    letters = np.frombuffer(text, np.uint8)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[letters] * _powers(_BASE, len(letters)), dtype=np.uint64)))
+    return _mixed((sums[size:] - sums[:-size]) * _powers(_INVERSE, len(letters))[: len(letters) - size + 1])
+
+
 def contexts_of(text: bytes) -> list[tuple[int, int, int]]:
     """Hash of the anchor, first and last start of each stretch of strings with one anchor."""
     if len(text) < LENGTH:
         return []
-    letters = np.frombuffer(text, np.uint8)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[letters] * _powers(_BASE, len(letters)), dtype=np.uint64)))
-    hashes = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(_INVERSE, len(letters))[: len(letters) - ANCHOR + 1])
+    hashes = _window_hashes(text, ANCHOR)
     # The position below half of the hash: the least value of a window says where it is.
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     window, done = LENGTH - ANCHOR + 1, 1
@@ -130,6 +143,53 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(block)
 
 
+def hashed_strings(anchor: int, context: bytes, together: int, wanted: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each ``together`` neighbouring strings of a context have in common: place, first byte and hash.
+
+    Places count from the anchor, so equal strings have equal places.  ``wanted`` are the places, in
+    steps of ``NEIGHBOURS``, to look at.
+    """
+    last = len(context) - LENGTH
+    # All strings of a context hold its anchor; of equal ones it is the first.
+    at = last + int(np.argmax(_window_hashes(context, ANCHOR)[last:].view(np.int64) == anchor))
+    places = np.arange((at - last) // together, at // together + 1)
+    if wanted is not None:
+        places = places[np.isin(places * together // NEIGHBOURS, wanted)]
+    firsts = at - places * together
+    return places, firsts, _window_hashes(context, LENGTH - together + 1)[firsts].view(np.int64)
+
+
+_HASHED = "array<struct<place:bigint,first:bigint,hash:bigint>>"
+
+
+def _repeats_by_hash(contexts: DataFrame) -> DataFrame:
+    """``anchor``, ``context`` and ``repeats`` for the distinct ``contexts`` with repeated strings."""
+
+    def hashed(together: int):
+        @F.arrow_udf(_HASHED)
+        def strings(anchors: pa.Array, texts: pa.Array, wanted: pa.Array) -> pa.Array:
+            found = [hashed_strings(a.as_py(), c.as_py(), together, w.as_py()) for a, c, w in zip(anchors, texts, wanted, strict=True)]
+            ends = np.cumsum([0, *(len(places) for places, _, _ in found)])
+            columns = [np.concatenate(column) for column in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["place", "first", "hash"]))
+
+        return strings
+
+    def shared(rows: DataFrame, together: int) -> DataFrame:
+        strings = rows.select("anchor", "key", F.explode(hashed(together)("anchor", "context", "wanted")).alias("s")).select("anchor", "key", "s.*")
+        again = strings.groupBy("anchor", "place", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        return strings.join(again, ["anchor", "place", "hash"])
+
+    key = F.struct(F.xxhash64("context").alias("hash"), F.crc32("context").alias("sum"))
+    keyed = contexts.select("anchor", key.alias("key"), "context")
+    near = shared(keyed.withColumn("wanted", F.lit(None).cast("array<bigint>")), NEIGHBOURS)
+    wanted = near.groupBy("anchor", "key").agg(F.collect_list("place").alias("wanted"))
+    starts = shared(keyed.join(wanted, ["anchor", "key"]), 1).groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.col("first").cast("int"))).alias("starts"))
+    beside = lambda step: F.array_except("starts", F.transform("starts", lambda start: start + step))
+    ranges = F.arrays_zip(beside(1).alias("first"), beside(-1).alias("last"))
+    return keyed.join(starts, ["anchor", "key"]).select("anchor", "context", ranges.alias("repeats"))
+
+
 def cut_repeats(text: bytes, repeats: list[dict[str, int]]) -> tuple[bytes, int]:
     """What is left of ``text`` without its repeated strings, and the number of removed stretches."""
     kept, at, stretches = [], 0, 0
@@ -162,7 +222,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = texts.select("key", F.explode(contexts("text")).alias("c")).select("key", "c.*").checkpoint()
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # A text and its copies have the same contexts: they are cut out once, and counted.
-    wanted = found.join(shared, "anchor").groupBy("key", "anchor", "first", "last").agg(F.count("*").alias("copies"))
+    # Grouped without the anchor, which key and place decide: rows of a frequent anchor needn't stay in one task.
+    wanted = found.join(shared, "anchor").groupBy("key", "first", "last").agg(F.min("anchor").alias("anchor"), F.count("*").alias("copies"))
     stretches = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "copies")).alias("stretches"))
     one_each = texts.join(stretches.select("key"), "key", "left_semi").dropDuplicates(["key"])
     cut_out = one_each.join(stretches, "key").select("key", "text", F.explode("stretches").alias("s"))
@@ -170,9 +231,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     placed = cut_out.select("key", "s.*", context.alias("context")).checkpoint()
 
     distinct = placed.groupBy("anchor", "context").agg(F.sum("copies").alias("copies"))
-    compared = distinct.select("anchor", "context").repartition("anchor").sortWithinPartitions("anchor")
+    large = placed.groupBy("anchor").agg(F.sum(F.length("context")).alias("n_bytes")).where(F.col("n_bytes") > LARGE_ANCHOR).select("anchor").checkpoint()
+    large = F.broadcast(large)  # few, as each has so many bytes
+    compared = distinct.select("anchor", "context").join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    by_hash = _repeats_by_hash(distinct.select("anchor", "context").join(large, "anchor", "left_semi"))
     schema = "anchor bigint, context binary, repeats array<struct<first:int,last:int>>"
-    repeats = compared.mapInArrow(_sort_blocks, schema).join(distinct, ["anchor", "context"])
+    found_repeats = compared.mapInArrow(_sort_blocks, schema).union(by_hash)
+    repeats = distinct.join(found_repeats, ["anchor", "context"], "left")
     everything = F.array(F.struct(F.lit(0).alias("first"), (F.length("context") - LENGTH).alias("last")))
     repeats = repeats.select("anchor", "context", F.when(F.col("copies") > 1, everything).otherwise(F.col("repeats")).alias("repeats")).where(F.size("repeats") > 0)
     moved = F.transform("repeats", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), (r["last"] + F.col("first")).alias("last")))

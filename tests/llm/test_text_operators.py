@@ -165,7 +165,9 @@ def test_near_duplicate_groups(spark, monkeypatch, large_block):
     assert got == {i: (len(runs[i]), group[i]) for i in range(len(texts))}
 
 
-def test_suffix_array_and_repeated_passages(spark):
+@pytest.mark.parametrize("large_anchor", [1 << 18, 0])
+def test_suffix_array_and_repeated_passages(spark, monkeypatch, large_anchor):
+    monkeypatch.setattr(repeated_passages, "LARGE_ANCHOR", large_anchor)
     chance = random.Random(5)
     for _ in range(100):
         text = bytes(chance.choice(b"ab\x00") for _ in range(chance.randrange(1, 60)))
@@ -173,6 +175,9 @@ def test_suffix_array_and_repeated_passages(spark):
     filler = lambda n: "".join(chance.choice("abcdefgh é") for _ in range(n))
     shared, copy = filler(450), filler(700)
     texts = [filler(300) + shared + filler(90), shared + filler(500), copy, copy, filler(900), "x" * 900, None, "", shared[:399]]
+    # A notice too short to be a repeat by itself, in surroundings that differ or go on alike for a while.
+    notice, tail = filler(320), filler(200)
+    texts += [filler(300) + notice + tail[:n] + filler(300) for n in (0, 0, 0, 60, 90, 117, 200)]
     raw = [(t or "").encode() for t in texts]
     starts = Counter(t[i : i + 400] for t in raw for i in range(len(t) - 399))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
