@@ -7,7 +7,7 @@ folder, so a lost executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm import decontamination, near_duplicates, personal_data, quality_rules, source_mix
@@ -39,10 +39,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with ``size`` in words, their source's ``target``,
     ``epochs`` (how often each is read) and ``taken``.  They replace columns of the same names."""
-    mixed = source_mix.mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).where("epochs > 0")
-    plan = mixed.select("doc_id", "size", "target", "epochs", "taken").dropDuplicates(["doc_id", "size"])
+    key = ["doc_id", "source", "size"]
+    mixed = source_mix.mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    # Rows that agree in all three share out the epochs that the mix gives them.
+    plan = mixed.groupBy(*key).agg(F.first("target").alias("target"), F.sort_array(F.collect_list("epochs"), asc=False).alias("epochs"))
     own = docs.select(*[c for c in docs.columns if c not in ("target", "epochs", "taken")]).withColumn("size", word_count(F.col("text")))
-    return own.alias("d").join(plan.alias("p"), F.expr("d.doc_id <=> p.doc_id and d.size = p.size")).select("d.*", "target", "epochs", "taken")
+    same = F.expr("d.doc_id <=> p.doc_id and d.source <=> p.source and d.size = p.size")
+    planned = own.alias("d").join(plan.where("epochs[0] > 0").alias("p"), same).select("d.*", "target", "epochs")
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64("text")))
+    single = planned.where(F.size("epochs") == 1).withColumn("epochs", F.col("epochs")[0])
+    several = planned.where(F.size("epochs") > 1).withColumn("epochs", F.element_at("epochs", number))
+    return single.union(several).where("epochs > 0").withColumn("taken", F.col("epochs") * F.col("size"))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from stratum.llm import (
     decontamination,
     language,
@@ -142,6 +143,16 @@ def test_mix_meets_targets(spark):
     assert source_mix.mix(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
 
+def test_documents_of_a_repeated_id_are_taken_as_the_mix_says(spark):
+    rows = [(i % 2 or None, source, f"{source} {i} end") for source in "abc" for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    planned = source_mix.mix(docs.selectExpr("doc_id", "source", "3L as size")).where("epochs > 0")
+    columns = ["doc_id", "source", "size", "target", "epochs", "taken"]
+    taken = corpus_pipeline.mix_sources(spark, docs, "")
+    assert Counter(taken.select(columns).collect()) == Counter(planned.select(columns).collect())
+    assert taken.select("text").distinct().count() == taken.count() < len(rows)
+
+
 @pytest.mark.parametrize("large_block", [64, 2])
 def test_near_duplicate_groups(spark, monkeypatch, large_block):
     monkeypatch.setattr(near_duplicates, "LARGE_BLOCK", large_block)
