@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontamination, language, main_text, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_passages, secrets, source_mix
+from stratum.llm import (
+    decontamination,
+    divergence,
+    language,
+    main_text,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    resampling,
+    secrets,
+    shards,
+    source_mix,
+)
 from stratum.llm.text import count_of, listed, word_count
 from stratum.sources.tables import read_table
 
@@ -101,3 +115,24 @@ def repeated_passage_cuts(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document and its place there: sixteen shards with equal bytes of text."""
+    text = F.col("text").cast("binary")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    docs = read_table(spark, root, "documents").select("doc_id", size.alias("size"), F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"))
+    dealt = shards.shard(docs, F.col("size"), [F.col("text_crc32"), F.col("size")])
+    return dealt.select("row.*", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_resample(spark: SparkSession, root: str) -> DataFrame:
+    """The importance of every document for the benchmark, and the rank of the tenth that is drawn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = resampling.importance(docs, read_table(spark, root, "benchmark").select("text"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the words each uses most beyond its language."""
+    return divergence.audit(read_table(spark, root, "documents").select("lang", "source", "text"))
