@@ -29,7 +29,7 @@ from stratum.session import checkpoint_root
 #: Bytes of terms in a shard, and in the shards that one pass over the documents looks for.
 SHARD_BYTES, PASS_BYTES = 1 << 20, 1 << 25
 #: Counts that a task holds before it hands them on.
-HELD_COUNTS = 1 << 22
+HELD_COUNTS = 1 << 23
 #: Spark's seed for ``xxhash64``.
 SEED = 42
 #: Tables of a perfect hash that place only terms without a collision.  Terms of equal hashes come after.
@@ -152,7 +152,7 @@ def _counter(shards: list[_Shard], shards_of: dict[str, int]):
             lengths = [len(at) for _, at in used]
             columns = [np.repeat(np.array([key[k] for key, _ in used], object), lengths) for k in range(3)]
             number = np.concatenate([at for _, at in used] or [np.zeros(0, np.int64)])
-            n = np.concatenate([held[key][at] for key, at in used] or [np.zeros(0, np.int64)])
+            n = np.concatenate([held[key][at] for key, at in used] or [np.zeros(0, np.uint32)]).astype(np.int64)
             held.clear()
             types = (pa.string(), pa.string(), pa.int32())
             arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
@@ -176,8 +176,10 @@ def _counter(shards: list[_Shard], shards_of: dict[str, int]):
                     of_group, number = np.divmod(found, max(len(shard.sizes), 1))
                     for k in np.unique(of_group).tolist():
                         here = of_group == k
-                        counts = held.setdefault((*names[k], shard.number), np.zeros(len(shard.sizes), np.int64))
-                        counts[number[here]] += n[here]
+                        key = (*names[k], shard.number)
+                        if key not in held:
+                            held[key] = np.zeros(len(shard.sizes), np.uint32)
+                        held[key][number[here]] += n[here].astype(np.uint32)
                         if sum(map(len, held.values())) > HELD_COUNTS:
                             yield hand_on()
         yield hand_on()
@@ -253,7 +255,8 @@ def audit(docs: DataFrame, least_documents: int = 30, top: int = 50) -> DataFram
     block = F.floor(F.col("number") / BLOCK)
     blocks = shared.select("lang", "source", "shard", block.alias("block"), "number", "share")
     absent = groups.where("terms > 0").withColumn("share", _share(F.lit(0), F.col("total"), F.col("terms")))
-    absent = absent.join(blocks.select("lang", "shard", "block").distinct(), "lang")
+    last = F.floor((F.size("terms") - 1) / BLOCK)
+    absent = absent.join(shards.select("lang", "shard", F.explode(F.sequence(F.lit(0), last)).alias("block")), "lang")
     absent = absent.select("lang", "source", "shard", "block", F.lit(-1).alias("number"), "share")
     sums = blocks.union(absent).groupBy("lang", "shard", "block").applyInArrow(_differences, "lang string, source string, item string, value bigint")
     sums = sums.union(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
