@@ -22,6 +22,7 @@ from stratum.functions.addresses import (
     normalize_unit,
     zip5,
 )
+from stratum.operators.traversal import components
 
 
 def zip_length_histogram(schools: DataFrame, programs: DataFrame) -> DataFrame:
@@ -142,6 +143,31 @@ def best_fuzzy_matches(programs: DataFrame, schools: DataFrame, max_distance: in
     return best.select("norm", "zip5", "house", "_best.matched_address", "_best.distance")
 
 
+def shared_buildings(schools: DataFrame, programs: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Buildings: addresses of one ZIP and house number that differ by a few letters, directly or by way
+    of others, with the number of schools and care sites there.
+
+    A building goes by its smallest address.  Rows without an address are left out; an address without a
+    house number is a building of its own.
+    """
+    listed = lambda rows, address, zip_col, of_schools: rows.where(F.col(address).isNotNull()).select(
+        zip5(zip_col).alias("zip5"), normalize_address(address).alias("norm"), F.lit(of_schools).alias("of_schools")
+    )
+    both = listed(schools, "street_address", "zip", True).union(listed(programs, "addresslineone", "zipfive", False))
+    counted = both.groupBy("zip5", "norm").agg(F.count_if("of_schools").alias("n_schools"), F.count_if(~F.col("of_schools")).alias("n_programs"))
+    # ZIPs are of equal length, so these keys sort as their addresses do.
+    named = counted.withColumn("node", F.concat("zip5", "norm")).checkpoint()
+
+    blocks = named.select("zip5", "norm", "node", house_number("norm").alias("house")).where("house is not null")
+    near = blocks.alias("a").join(blocks.alias("b"), ["zip5", "house"]).where("a.norm < b.norm")
+    near = near.where(F.abs(F.length("a.norm") - F.length("b.norm")) <= max_distance)
+    links = near.where(F.levenshtein("a.norm", "b.norm", max_distance) >= 0).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    grouped = named.join(components(links), "node", "left").withColumn("building", F.coalesce("component", "node"))
+    return grouped.groupBy("zip5", F.expr("substring(building, 6)").alias("address")).agg(
+        F.count("*").alias("n_addresses"), F.sum("n_schools").alias("n_schools"), F.sum("n_programs").alias("n_programs")
+    )
+
+
 _BLOCK = ["norm", "zip5", "house"]
 
 
@@ -279,3 +305,21 @@ SELECT p.name, p.addresslineone, p.zipfive,
 FROM p LEFT JOIN best b ON b.rid = p.rid
 LEFT JOIN known k ON k.tag = concat_ws('', p.addr, p.zipfive)
 """
+
+SHARED_BUILDINGS_SQL = f"""
+WITH RECURSIVE listed AS (
+  SELECT lpad(CAST(zip AS VARCHAR), 5, '0') AS zip5, {_norm_sql('street_address')} AS norm, 1 AS school, 0 AS program
+  FROM schools WHERE street_address IS NOT NULL
+  UNION ALL SELECT lpad(substr(zipfive, 1, 5), 5, '0'), {_norm_sql('addresslineone')}, 0, 1
+  FROM programs WHERE addresslineone IS NOT NULL
+), a AS (
+  SELECT zip5, norm, sum(school) AS n_schools, sum(program) AS n_programs, regexp_extract(norm, '^[0-9]+') AS house FROM listed GROUP BY ALL
+), reached AS (
+  SELECT zip5, house, norm AS start, norm FROM a
+  UNION SELECT r.zip5, r.house, r.start, a.norm FROM reached r JOIN a USING (zip5, house)
+  WHERE house <> '' AND levenshtein(r.norm, a.norm) <= 3
+), building AS (SELECT zip5, start AS norm, min(norm) AS address FROM reached GROUP BY zip5, start)
+SELECT zip5, address, CAST(count(*) AS BIGINT) AS n_addresses, CAST(sum(n_schools) AS BIGINT) AS n_schools,
+       CAST(sum(n_programs) AS BIGINT) AS n_programs
+FROM a JOIN building USING (zip5, norm) GROUP BY zip5, address
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -132,6 +132,24 @@ def merge_period_summaries(summaries: DataFrame, above: int = 1_500_000) -> Data
     )
 
 
+def rising_pages(clicks: DataFrame, k: int = 50, period: str = "source_file") -> DataFrame:
+    """The ``k`` pages of each period that gained most clicks on the period just before it.
+
+    A page without clicks in a period has 0 there.  Equal gains are in the order of the pages' names.
+    """
+    totals = clicks.groupBy("resource", period).agg(F.sum("count").cast("bigint").alias("clicks"))
+    # One row a period: few, whatever the number of clicks.
+    numbers = clicks.select(period).distinct().select(period, F.row_number().over(Window.orderBy(period)).alias("number"))
+    numbered = totals.join(F.broadcast(numbers), period)
+    by_period = Window.partitionBy("resource").orderBy("number")
+    just_before = F.lag("number").over(by_period) == F.col("number") - 1
+    previous = F.when(just_before, F.lag("clicks").over(by_period)).otherwise(0)
+    compared = numbered.withColumn("previous_clicks", previous).withColumn("increase", F.col("clicks") - F.col("previous_clicks"))
+    position = F.row_number().over(Window.partitionBy(period).orderBy(F.desc("increase"), "resource"))
+    risen = compared.where((F.col("number") > 1) & (F.col("increase") > 0)).withColumn("position", position)
+    return risen.where(F.col("position") <= k).select(period, "position", "resource", "clicks", "previous_clicks", "increase")
+
+
 # Check SQL over the ``clickstream`` table.
 TOP_RESOURCES_BY_ROWS_SQL = """
 SELECT resource, CAST(count(*) AS BIGINT) AS n
@@ -153,3 +171,19 @@ SELECT resource, CAST(sum(count) AS BIGINT) AS total_count,
 FROM clickstream GROUP BY resource HAVING sum(count) > 1500000
 ORDER BY total_count DESC, resource
 """
+
+RISING_PAGES_SQL = """
+WITH months AS (
+  SELECT source_file, lag(source_file) OVER (ORDER BY source_file) AS before FROM (SELECT DISTINCT source_file FROM clickstream)
+), totals AS (
+  SELECT source_file, resource, CAST(sum(count) AS BIGINT) AS clicks FROM clickstream GROUP BY ALL
+), compared AS (
+  SELECT t.source_file, t.resource, t.clicks, coalesce(p.clicks, 0) AS previous_clicks, t.clicks - coalesce(p.clicks, 0) AS increase
+  FROM totals t JOIN months m ON m.source_file = t.source_file AND m.before IS NOT NULL
+  LEFT JOIN totals p ON p.source_file = m.before AND p.resource = t.resource
+)
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY increase DESC, resource) AS INTEGER) AS position,
+       resource, clicks, previous_clicks, increase
+FROM compared WHERE increase > 0
+QUALIFY position <= 50
+"""

@@ -318,3 +318,15 @@ ORDER BY max_points DESC, n.player
 PROPERTY_GRAPH_VERTICES_SQL = (
     GAME_VERTICES_SQL + " UNION ALL " + PLAYER_VERTICES_SQL + " UNION ALL " + TEAM_VERTICES_SQL
 )
+
+# Players reached from the one with the smallest number, turn by turn.
+PLAYER_SEPARATION_SQL = """
+WITH RECURSIVE met AS (
+  SELECT DISTINCT a.player_id AS a, b.player_id AS b FROM game_details a JOIN game_details b USING (game_id) WHERE a.player_id <> b.player_id
+), reached AS (
+  SELECT min(player_id) AS player_id, 0 AS hops FROM game_details
+  UNION SELECT b, hops + 1 FROM reached JOIN met ON a = player_id WHERE hops < 12
+)
+SELECT CAST(player_id AS VARCHAR) AS identifier, max(player_name) AS player, CAST(min(hops) AS INTEGER) AS hops
+FROM game_details LEFT JOIN reached USING (player_id) GROUP BY player_id
+"""

@@ -94,6 +94,35 @@ def capacity_by_seats(loads: DataFrame, seats: Sequence[int] = (4, 7), keys: Seq
     )
 
 
+def overload_periods(
+    rides: DataFrame, seats: int = 7, keys: Sequence[str] = ("vehicle_id",), weight: str = "num_passengers"
+) -> DataFrame:
+    """When a vehicle's load stays above ``seats``: keys, period_start, period_end (the minute after the
+    last), the peak load and the excess passengers summed over the minutes.
+
+    Changes of load are summed by minute before they are ordered, so a busy vehicle's window holds one row
+    for each minute with a change, however many rides it has.
+    """
+    keys = list(keys)
+    weighted = ride_weights(rides, weight, keys).where("_w > 0")
+    ends = F.array(
+        F.struct(F.col("start_time").alias("minute"), F.col("_w").alias("change")),
+        F.struct(F.col("end_time").alias("minute"), (-F.col("_w")).alias("change")),
+    )
+    changes = weighted.select(*keys, F.explode(ends).alias("e")).select(*keys, "e.*")
+    changes = changes.groupBy(*keys, "minute").agg(F.sum("change").alias("change"))
+
+    in_order = Window.partitionBy(*keys).orderBy("minute")
+    loads = changes.select(*keys, "minute", F.lead("minute").over(in_order).alias("until"), F.sum("change").over(in_order).alias("load"))
+    over = F.col("load") > seats
+    begins = F.when(over & ~F.coalesce(F.lag(over).over(in_order), F.lit(False)), F.col("minute"))
+    periods = loads.withColumn("begins", begins).withColumn("period_start", F.max("begins").over(in_order)).where(over)
+    excess = (F.col("load") - seats) * (F.col("until") - F.col("minute"))
+    return periods.groupBy(*keys, "period_start").agg(
+        F.max("until").alias("period_end"), F.max("load").alias("peak"), F.sum(excess).alias("excess_passenger_minutes")
+    )
+
+
 # Check SQL over ``rides``: the load at each pickup as a brute-force
 # interval self-join, straight from the definition.
 _RIDES_CTE = """
@@ -127,3 +156,18 @@ CAPACITY_BY_SEATS_SQL = _RIDES_CTE + """
 SELECT vehicle_id, seats, max(passengers) AS peak, max(passengers) <= seats AS satisfiable
 FROM loads, (SELECT 4 AS seats UNION ALL SELECT 7) s GROUP BY vehicle_id, seats
 """
+
+# The load of every single minute, then runs of minutes above the seats.
+OVERLOAD_PERIODS_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, vehicle_id, num_passengers, start_time, end_time FROM rides),
+minutes AS (
+  SELECT vehicle_id, CAST(m AS INTEGER) AS minute, CAST(sum(num_passengers) AS BIGINT) AS load
+  FROM (SELECT vehicle_id, num_passengers, unnest(range(start_time, end_time)) AS m FROM r)
+  GROUP BY vehicle_id, m HAVING sum(num_passengers) > 7
+), runs AS (
+  SELECT *, minute - row_number() OVER (PARTITION BY vehicle_id ORDER BY minute) AS run FROM minutes
+)
+SELECT vehicle_id, min(minute) AS period_start, max(minute) + 1 AS period_end, max(load) AS peak,
+       CAST(sum(load - 7) AS BIGINT) AS excess_passenger_minutes
+FROM runs GROUP BY vehicle_id, run
+"""

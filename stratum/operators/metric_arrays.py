@@ -10,7 +10,6 @@ day-of-month of each array of that month, zero-padding and never shortening.
 from __future__ import annotations
 
 import datetime as dt
-import calendar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,27 +122,22 @@ def metric_array_daily_totals(arrays: DataFrame, days: int = 5) -> DataFrame:
     )
 
 
-def month_length(day: dt.date) -> int:
-    """Number of days in the month of ``day``."""
-    return calendar.monthrange(day.year, day.month)[1]
-
-
 # Check SQL over ``web_events``: arrays through a cut-off day of January
 # 2023, slot by slot.
-def backfill_sql(through_day: int) -> str:
+def backfill_sql(through_day: int, metric: str = "site_hits", url_part: str = "") -> str:
     """Check SQL for the arrays through day ``through_day`` of January 2023."""
     return f"""
 WITH h AS (
   SELECT user_id, TRY_CAST(substr(event_time, 1, 10) AS DATE) AS day, count(*) AS n
   FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
-    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) <= DATE '2023-01-{through_day:02d}'
+    AND TRY_CAST(substr(event_time, 1, 10) AS DATE) <= DATE '2023-01-{through_day:02d}' AND contains(url, '{url_part}')
   GROUP BY 1, 2
 ), m AS (
   SELECT user_id, CAST(date_trunc('month', day) AS DATE) AS month_start,
          map_from_entries(list((CAST(day(day) AS INTEGER), n))) AS by_day
   FROM h GROUP BY 1, 2
 )
-SELECT user_id, month_start, 'site_hits' AS metric_name,
+SELECT user_id, month_start, '{metric}' AS metric_name,
        list_transform(
          range(1, 1 + CASE WHEN month_start = DATE '2023-01-01' THEN {through_day}
                            ELSE day(last_day(month_start)) END),
@@ -154,6 +148,8 @@ FROM m
 
 METRIC_ARRAY_BACKFILL_SQL = backfill_sql(31)
 
+METRIC_ARRAYS_BOTH_SQL = METRIC_ARRAY_BACKFILL_SQL + " UNION ALL " + backfill_sql(31, "api_hits", "api").replace("WITH h", "SELECT * FROM (WITH h") + ")"
+
 METRIC_ARRAY_DAY_7_SQL = "SELECT * FROM (" + backfill_sql(7) + ") WHERE month_start = DATE '2023-01-01'"
 
 METRIC_ARRAY_JANUARY_SQL = (

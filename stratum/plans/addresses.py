@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.addresses import normalize_address
 from stratum.operators import addresses as ops
-from stratum.session import new_location
+from stratum.session import checkpoint_root, new_location
 from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.tables import read_table
 
@@ -65,3 +65,9 @@ def address_match_with_fuzzy_fallback(spark: SparkSession, root: str, max_distan
     """Each care site matched exactly, else fuzzily within its block, else not."""
     schools, programs = _both(spark, root)
     return ops.address_match_with_fuzzy_fallback(programs, schools, max_distance)
+
+
+def shared_buildings(spark: SparkSession, root: str) -> DataFrame:
+    """Buildings of schools and care sites, with differently written addresses merged."""
+    checkpoint_root(spark)
+    return ops.shared_buildings(read_table(spark, root, "schools"), read_table(spark, root, "programs"))

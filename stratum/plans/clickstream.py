@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import clickstream as ops
+from stratum.operators import page_rank as rank_ops
 from stratum.operators import quality
 from stratum.session import new_location
 from stratum.sinks.tables import read_stored, write_table
-from stratum.sources.clickstream import CLICKSTREAM_SCHEMA, parse_dump_lines, read_dump_table
+from stratum.sources.clickstream import CLICKSTREAM_SCHEMA, FILE_ROWS, parse_dump_lines, read_dump_files, read_dump_table
 from stratum.sources.tables import read_table, table_path
 
 
@@ -73,3 +76,21 @@ def load_clickstream_dumps(spark: SparkSession, root: str) -> DataFrame:
     loaded = parse_dump_lines(read_dump_table(spark, table_path(root, "clickstream_dumps")))
     write_table(loaded, out)
     return read_stored(spark, out, CLICKSTREAM_SCHEMA)
+
+
+def load_clickstream_files(spark: SparkSession, paths: str | Sequence[str], table: str) -> DataFrame:
+    """Append the lines that load of all dump files under ``paths`` to the clickstream table ``table``, in
+    one job; return the stored table."""
+    loaded = parse_dump_lines(read_dump_files(spark, paths)).select(*FILE_ROWS)
+    loaded.write.mode("append").saveAsTable(table)
+    return spark.table(table).select(*FILE_ROWS)
+
+
+def rising_pages(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """The pages of each monthly file that gained most clicks on the month before."""
+    return ops.rising_pages(read_table(spark, root, "clickstream"), k)
+
+
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Pages ranked by how readers reach them through links."""
+    return rank_ops.page_rank(read_table(spark, root, "clickstream"))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stratum.functions.json import json_field
 from stratum.operators import graph as ops
 from stratum.operators import quality
-from stratum.session import new_location
-from stratum.sinks.tables import read_stored, write_table
+from stratum.operators.traversal import hops_from
+from stratum.session import run_folder
+from stratum.sinks.catalog import new_table_name
 from stratum.sources.tables import read_table
 
+DATABASE = "stratum_tables"
+
 
 def _details(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "game_details")
@@ -60,6 +65,19 @@ def box_score_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def property_graph_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the vertex and edge tables, check their keys, return the stored vertices."""
+    vertices, _ = _new_graph(spark, root)
+    return spark.table(vertices).select(*ops.VERTEX_SCHEMA.names)
+
+
+def _new_graph(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Store the graph under fresh table names; return them."""
+    names = [new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", name) for name in ("vertices", "edges")]
+    store_graph(spark, root, *names)
+    return names[0], names[1]
+
+
+def store_graph(spark: SparkSession, root: str, vertex_table: str, edge_table: str) -> None:
+    """Write the graph's vertices and edges as new catalog tables and check their keys."""
     details = _details(spark, root)
     vertices = (
         ops.game_vertices(read_table(spark, root, "games"))
@@ -67,12 +85,24 @@ def property_graph_build(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(ops.team_vertices(read_table(spark, root, "teams")))
     )
     edges = ops.participation_edges(details).unionByName(ops.cooccurrence_edges(details))
-    vertex_path = new_location(spark, "vertices")
-    edge_path = new_location(spark, "edges")
-    write_table(vertices, vertex_path, partition_by=["vertex_type"])
-    write_table(edges, edge_path, partition_by=["edge_type"])
-    stored_vertices = read_stored(spark, vertex_path, ops.VERTEX_SCHEMA)
-    stored_edges = read_stored(spark, edge_path, ops.EDGE_SCHEMA)
-    quality.assert_key(stored_vertices, ops.VERTEX_KEY, "vertices")
-    quality.assert_key(stored_edges, ops.EDGE_KEY, "edges")
-    return stored_vertices.select(*ops.VERTEX_SCHEMA.names)
+    vertices.write.partitionBy("vertex_type").saveAsTable(vertex_table)
+    edges.write.partitionBy("edge_type").saveAsTable(edge_table)
+    quality.assert_key(spark.table(vertex_table), ops.VERTEX_KEY, "vertices")
+    quality.assert_key(spark.table(edge_table), ops.EDGE_KEY, "edges")
+
+
+def player_separation(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Store the graph, then read from it how many shared games lie between each player and ``source``
+    (by default the player with the smallest number)."""
+    vertices, edges = _new_graph(spark, root)
+    return separation(spark.table(vertices), spark.table(edges), source)
+
+
+def separation(vertices: DataFrame, edges: DataFrame, source: str | None = None) -> DataFrame:
+    """Every player vertex with its ``hops`` from ``source`` over shared games, NULL where no path leads."""
+    players = vertices.where("vertex_type = 'player'").select("identifier", json_field("properties", "player_name").alias("player"))
+    if source is None:
+        source = str(players.agg(F.min(F.col("identifier").cast("bigint"))).first()[0])
+    links = edges.where(F.col("edge_type").isin("shares_team", "plays_against"))
+    reached = hops_from(links.select(F.col("subject_identifier").alias("a"), F.col("object_identifier").alias("b")), source)
+    return players.join(reached, players["identifier"] == reached["node"], "left").select("identifier", "player", "hops")

@@ -1,7 +1,8 @@
 """Growth-accounting jobs over the stored ``web_events`` table.
 
-The daily load keeps a ``user_growth`` catalog table partitioned by ``date``
-and bucketed by ``user_id``.  Loading day D reads partition D-1 (a bucketed
+The backfill and the daily load share one kind of catalog table, partitioned by
+``date`` and bucketed by ``user_id``, under a name that the caller chooses; the
+daily load goes on where a backfill ended.  Loading day D reads partition D-1 (a bucketed
 scan, so the stored side of the join on ``user_id`` is not shuffled; only the
 day's users are) and day D's events (a prefix filter on the event-time text
 that reaches the Parquet scan), and replaces partition D only.
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 
 from stratum.operators import growth as ops
 from stratum.operators.streaks import longest_streaks
-from stratum.session import new_location, run_folder
+from stratum.session import run_folder
 from stratum.sinks.catalog import (
     bucket_count,
     create_partitioned_table,
+    fill_partitions,
     new_table_name,
-    replace_catalog_partition,
     stored_partitions,
+    write_partition,
 )
-from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.tables import read_table, table_bytes
 
 JANUARY = (dt.date(2023, 1, 1), dt.date(2023, 1, 31))
@@ -66,14 +67,24 @@ def load_growth_day(spark: SparkSession, events: DataFrame, table: str, start: d
     """
     if day < start:
         raise ValueError(f"{day} is before the first day {start}")
+    stored = stored_partitions(spark, table)
     previous = None
     if day > start:
         prev_day = day - dt.timedelta(days=1)
-        if prev_day.isoformat() not in stored_partitions(spark, table):
+        if prev_day.isoformat() not in stored:
             raise ValueError(f"cannot load {day}: no snapshot stored for {prev_day}")
         previous = spark.table(table).filter(F.col("date") == F.lit(prev_day))
     snapshot = ops.growth_step(previous, day_users(events, day), day).drop("date")
-    replace_catalog_partition(spark, snapshot, table, "date", f"DATE'{day.isoformat()}'")
+    write_partition(spark, snapshot, table, "date", f"DATE'{day.isoformat()}'", day.isoformat() in stored)
+
+
+def backfill_growth_table(spark: SparkSession, events: DataFrame, table: str, start: dt.date, end: dt.date) -> None:
+    """Fill the ``user_growth`` catalog table ``table`` with every day of ``[start, end]`` in one job.
+
+    Refuses when one of these days is stored already.
+    """
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    fill_partitions(spark, ops.growth_backfill(ops.active_days(events, start, end), end), table, "date", days)
 
 
 def read_growth_table(spark: SparkSession, table: str) -> DataFrame:
@@ -119,10 +130,25 @@ def january_snapshots(spark: SparkSession, root: str, with_history: bool = True)
 
 def growth_backfill(spark: SparkSession, root: str, start: dt.date = JANUARY[0], end: dt.date = JANUARY[1]) -> DataFrame:
     """Build the whole snapshot table for ``[start, end]``, store it by date, return it."""
-    table = new_location(spark, "user_growth")
-    snapshots = ops.growth_backfill(ops.active_days(_events(spark, root), start, end), end)
-    write_table(snapshots, table, partition_by=["date"])
-    return read_stored(spark, table, ops.SNAPSHOT_SCHEMA).select(*ops.SNAPSHOT_SCHEMA.names)
+    table = new_growth_table(spark, table_bytes(spark, root, "web_events"))
+    backfill_growth_table(spark, _events(spark, root), table, start, end)
+    return read_growth_table(spark, table)
+
+
+def growth_continued_load(
+    spark: SparkSession,
+    root: str,
+    start: dt.date = JANUARY[0],
+    backfilled: dt.date = dt.date(2023, 1, 15),
+    end: dt.date = JANUARY[1],
+) -> DataFrame:
+    """Backfill a new table through ``backfilled``, load each later day through ``end`` into it, return it."""
+    events = _events(spark, root)
+    table = new_growth_table(spark, table_bytes(spark, root, "web_events"))
+    backfill_growth_table(spark, events, table, start, backfilled)
+    for i in range((end - backfilled).days):
+        load_growth_day(spark, events, table, start, backfilled + dt.timedelta(days=i + 1))
+    return read_growth_table(spark, table)
 
 
 def growth_state_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,8 @@ def capacity_check(spark: SparkSession, root: str, seats: int = 7) -> DataFrame:
 def capacity_by_seats(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's peak load and feasibility for 4 and 7 seats."""
     return ops.capacity_by_seats(ops.occupancy_at_start(read_table(spark, root, "rides")), seats=(4, 7))
+
+
+def overload_periods(spark: SparkSession, root: str, seats: int = 7) -> DataFrame:
+    """When, for how long and by how much each vehicle carries more than ``seats`` passengers."""
+    return ops.overload_periods(read_table(spark, root, "rides"), seats)

@@ -1,7 +1,8 @@
 """Reduced-fact jobs: the ``array_metrics`` table partitioned by ``month_start``.
 
-The daily upsert keeps ``array_metrics`` as a catalog table partitioned by
-``month_start`` and bucketed by ``user_id``: it reads the stored partition of
+The backfill and the daily upsert share one kind of catalog table, partitioned by
+``month_start`` and bucketed by ``user_id``, under a name that the caller chooses.
+It may hold several metrics of the same events.  The daily upsert reads the stored partition of
 the day's month (a bucketed scan, not shuffled for the join on ``user_id``),
 sets one slot and replaces that partition only.  Because it reads the
 partition it replaces, the new rows are checkpointed first.
@@ -10,24 +11,28 @@ partition it replaces, the new rows are checkpointed first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators import metric_arrays as ops
-from stratum.session import new_location, run_folder
+from stratum.session import run_folder
 from stratum.sinks.catalog import (
     bucket_count,
     create_partitioned_table,
+    fill_partitions,
     new_table_name,
-    replace_catalog_partition,
     stored_partitions,
+    write_partition,
 )
-from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.tables import read_table, table_bytes
 
 THROUGH = dt.date(2023, 1, 31)
 DATABASE = "stratum_tables"
+#: What each metric counts: all hits, or those with a text in their URL.
+METRIC_URLS = {"site_hits": "", "api_hits": "api"}
 
 
 def create_array_table(spark: SparkSession, table: str, buckets: int) -> None:
@@ -51,18 +56,35 @@ def read_array_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*ops.ARRAY_SCHEMA.names)
 
 
+def counted_events(events: DataFrame, metric: str) -> DataFrame:
+    """The events that ``metric`` counts."""
+    part = METRIC_URLS[metric]
+    return events.where(F.col("url").contains(part)) if part else events
+
+
 def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt.date, metric: str = "site_hits") -> None:
-    """Upsert the day's hit counts into slot day-of-month of the month's arrays; other metrics stay."""
+    """Upsert the day's counts of ``metric`` into slot day-of-month of the month's arrays; other metrics stay."""
     month = day.replace(day=1)
-    day_events = events.filter(F.col("event_time").startswith(day.isoformat()))
+    day_events = counted_events(events, metric).filter(F.col("event_time").startswith(day.isoformat()))
     day_hits = ops.daily_hits(ops.hits(day_events), day)
-    if month.isoformat() in stored_partitions(spark, table):
+    stored = month.isoformat() in stored_partitions(spark, table)
+    if stored:
         previous = spark.table(table).filter(F.col("month_start") == F.lit(month))
     else:
         previous = spark.createDataFrame([], ops.ARRAY_SCHEMA)
     others = previous.filter(~F.col("metric_name").eqNullSafe(metric))
     rows = ops.metric_array_step(previous, day_hits, day, metric).unionByName(others).drop("month_start")
-    replace_catalog_partition(spark, rows, table, "month_start", f"DATE'{month.isoformat()}'")
+    write_partition(spark, rows, table, "month_start", f"DATE'{month.isoformat()}'", stored)
+
+
+def backfill_array_table(spark: SparkSession, events: DataFrame, table: str, through: dt.date, metrics: Sequence[str] = ("site_hits",)) -> None:
+    """Fill the ``array_metrics`` catalog table ``table`` with all ``metrics`` of every month through ``through``.
+
+    Refuses when one of these months is stored already.
+    """
+    arrays = [ops.metric_array_backfill(ops.hits(counted_events(events, m), through), through, m) for m in metrics]
+    months = [row[0] for row in ops.hits(events, through).select(F.trunc("day", "month")).where("day is not null").distinct().collect()]
+    fill_partitions(spark, reduce(DataFrame.unionByName, arrays), table, "month_start", months)
 
 
 def metric_array_daily_upsert(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 7)) -> DataFrame:
@@ -100,9 +122,29 @@ def backfill_arrays(spark: SparkSession, root: str, through: dt.date = THROUGH)
 
 def metric_array_backfill(spark: SparkSession, root: str, through: dt.date = THROUGH) -> DataFrame:
     """Build every month through ``through`` in one job, store by month, return the table."""
-    table = new_location(spark, "array_metrics")
-    write_table(backfill_arrays(spark, root, through), table, partition_by=["month_start"])
-    return read_stored(spark, table, ops.ARRAY_SCHEMA).select(*ops.ARRAY_SCHEMA.names)
+    table = new_array_table(spark, table_bytes(spark, root, "web_events"))
+    backfill_array_table(spark, read_table(spark, root, "web_events"), table, through)
+    return read_array_table(spark, table)
+
+
+def metric_arrays_continued_load(
+    spark: SparkSession,
+    root: str,
+    backfilled: dt.date = dt.date(2023, 1, 15),
+    end: dt.date = THROUGH,
+    rerun: dt.date = dt.date(2023, 1, 20),
+) -> DataFrame:
+    """Backfill all metrics through ``backfilled`` into a new table, upsert each later day through ``end``
+    into it (``rerun`` twice), return it."""
+    events = read_table(spark, root, "web_events")
+    table = new_array_table(spark, table_bytes(spark, root, "web_events"))
+    backfill_array_table(spark, events, table, backfilled, list(METRIC_URLS))
+    for i in range((end - backfilled).days):
+        day = backfilled + dt.timedelta(days=i + 1)
+        for metric in METRIC_URLS:
+            for _ in range(2 if day == rerun else 1):
+                upsert_array_day(spark, events, table, day, metric)
+    return read_array_table(spark, table)
 
 
 def metric_array_daily_totals(spark: SparkSession, root: str, days: int = 5) -> DataFrame:

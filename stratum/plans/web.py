@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.operators import dashboards, funnels
+from stratum.operators import dashboards, funnels, sessions
 from stratum.operators.profiling import event_log_profile
 from stratum.session import new_location
 from stratum.sinks.tables import read_stored, write_table
@@ -79,3 +79,8 @@ def dashboard_build(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's finest level and each single dimension, without storing it."""
     return dashboards.dashboard_grouping_sets(_enriched(spark, root))
+
+
+def web_sessions(spark: SparkSession, root: str, timeout_minutes: int = 30) -> DataFrame:
+    """Visits of known users, which end with a pause of more than ``timeout_minutes``."""
+    return sessions.web_sessions(_events(spark, root), timeout_minutes)

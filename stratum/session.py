@@ -2,8 +2,8 @@
 
 Jobs that store tables or checkpoints put them under the shared folder that
 the cluster names in ``spark.checkpoint.dir``.  Only when that setting is
-absent (a laptop or a test) does the library make a temporary folder and
-register it as the checkpoint directory.
+absent and Spark runs locally (a laptop or a test) does the library make a
+temporary folder and register it as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is fixed when the session starts; when it is
     absent and no checkpoint directory has been registered, a temporary folder
-    is registered with the SparkContext instead.
+    is registered with the SparkContext instead; on a cluster that is an error,
+    as executors would not see each other's files.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = context._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-checkpoints-"))
     return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,19 +62,36 @@ def stored_partitions(spark: SparkSession, table: str) -> set[str]:
     return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
-def replace_catalog_partition(spark: SparkSession, rows: DataFrame, table: str, column: str, literal: str) -> None:
-    """Replace partition ``column = literal`` of ``table`` with ``rows`` (which lack ``column``).
+def fill_partitions(spark: SparkSession, rows: DataFrame, table: str, column: str, days: Sequence[dt.date]) -> None:
+    """Write ``rows`` as the partitions ``days`` of the bucketed ``table``, none of which may be stored yet.
 
-    ``rows`` may read the partition it replaces: it is checkpointed first, which
-    cuts that lineage and keeps its partitioning for the bucketed write.  The
+    Rows are gathered by bucket first, so each partition gets one file a bucket.  Every day is registered,
+    also one without rows.
+    """
+    taken = sorted({day.isoformat() for day in days} & stored_partitions(spark, table))
+    if taken:
+        raise ValueError(f"{table} already holds {column} {taken[0]}")
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    gathered = rows.repartition(int(described["Num Buckets"]), described["Bucket Columns"].strip("[]`"))
+    gathered.select(*spark.table(table).columns).write.insertInto(table)
+    specs = " ".join(f"PARTITION (`{column}` = DATE'{day.isoformat()}')" for day in days)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+
+
+def write_partition(spark: SparkSession, rows: DataFrame, table: str, column: str, literal: str, stored: bool) -> None:
+    """Make ``rows`` (which lack ``column``) the partition ``column = literal`` of ``table``.
+
+    A new partition is written straight from ``rows``.  One that is ``stored``
+    already may be among what ``rows`` reads: they are checkpointed first, which
+    cuts that lineage and keeps their partitioning for the bucketed write.  The
     partition is registered even when ``rows`` is empty, so the load is recorded.
     """
-    staged = rows.checkpoint(eager=True)
+    staged = rows.checkpoint(eager=True) if stored else rows
     view = f"stratum_rows_{uuid.uuid4().hex[:12]}"
     staged.createOrReplaceTempView(view)
     try:
         names = ", ".join(f"`{c}`" for c in staged.columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {literal}) SELECT {names} FROM {view}")
+        spark.sql(f"INSERT {'OVERWRITE' if stored else 'INTO'} TABLE {table} PARTITION (`{column}` = {literal}) SELECT {names} FROM {view}")
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`{column}` = {literal})")
     finally:
         spark.catalog.dropTempView(view)

@@ -35,6 +35,9 @@ DUMP_SCHEMA = T.StructType(
     ]
 )
 
+#: What a row loaded from a text file has: such files carry no line numbers.
+FILE_ROWS = ["source_file", "referrer", "resource", "internal", "count"]
+
 _MISSING = "\\N"
 _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
@@ -83,13 +86,19 @@ def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DUMP_SCHEMA).parquet(path)
 
 
-def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw TSV dump files read as text in one job, each line tagged with its file name.
 
+    Only a line feed ends a line; a carriage return is part of its field.
     Text files carry no line numbers, so ``line_number`` is NULL here; the
     source file comes from the scan's file metadata.
     """
-    return spark.read.text(list(paths)).select(
+    return tagged_lines(spark.read.option("lineSep", "\n").text(paths))
+
+
+def tagged_lines(text: DataFrame) -> DataFrame:
+    """Lines of a text scan, batch or stream, as ``(source_file, line_number, line)``."""
+    return text.select(
         F.col("_metadata.file_name").alias("source_file"),
         F.lit(None).cast("bigint").alias("line_number"),
         F.col("value").alias("line"),
@@ -115,3 +124,5 @@ SELECT source_file, line_number,
        CASE WHEN f[4] <> '\N' THEN TRY_CAST(trim(f[4]) AS INTEGER) END AS count
 FROM good
 """
+
+CLICKSTREAM_FILES_LOAD_SQL = f"SELECT source_file, referrer, resource, internal, count FROM ({CLICKSTREAM_LOAD_SQL})"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.sources.clickstream import DUMP_SCHEMA, parse_dump_lines
+from stratum.sources.clickstream import DUMP_SCHEMA, parse_dump_lines, tagged_lines
 
 
 def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -20,6 +20,11 @@ def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
+def dump_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of the text files that land in the folder ``landing``, each tagged with its file's name."""
+    return tagged_lines(spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(landing))
+
+
 def loaded_rows(dumps: DataFrame) -> DataFrame:
     """The lines that load, typed, exactly as the batch loader parses them."""
     return parse_dump_lines(dumps)
