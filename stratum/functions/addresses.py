@@ -101,7 +101,9 @@ def _clean_text(c: Column) -> Column:
 
 
 def _unit_pattern() -> str:
-    return _words_pattern([w for w, _ in UNIT_WORDS]) + r" ?([0-9A-Z]+)"
+    """A designator and its number: a word with a digit, or a single letter.  Other words after a
+    designator belong to a street name, such as STE GENEVIEVE."""
+    return _words_pattern([w for w, _ in UNIT_WORDS]) + r" ?([A-Z]*[0-9][0-9A-Z]*|[A-Z])\b"
 
 
 def _short_unit(c: Column) -> Column:

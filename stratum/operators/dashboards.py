@@ -1,8 +1,8 @@
 """Multi-level device dashboards: hits per os, device and browser at several levels.
 
-Every level comes from one scan: ``rollup``, ``cube`` and ``groupingSets``
-expand each row once per level and aggregate with map-side combining, so the
-shuffle carries one partial count per group and task.  The device dimension
+Every level comes from one scan.  Events are first counted by their full set of
+attributes; only these few counts are then expanded once per level by ``rollup``,
+``cube`` and ``groupingSets``.  The device dimension
 is joined by key; Spark broadcasts it when its measured size is under the
 broadcast threshold and falls back to a shuffle join otherwise.
 """
@@ -53,6 +53,11 @@ def _level_by_first_grouped(dims: Sequence[str]) -> Column:
     return level
 
 
+def _counted(enriched: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Events of each combination of ``dims``."""
+    return enriched.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _ordered(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Largest first; equal hits ordered by level flags and values so output repeats."""
     flags = [f"{d.split('_')[0]}_group" for d in dims]
@@ -61,13 +66,13 @@ def _ordered(df: DataFrame, dims: Sequence[str]) -> DataFrame:
 
 def dashboard_rollup(enriched: DataFrame, dims: Sequence[str] = DIMS) -> DataFrame:
     """Hits at each prefix level of ``dims`` and overall, largest first."""
-    grouped = enriched.rollup(*dims).agg(*_flags(dims), F.count(F.lit(1)).alias("hits"))
+    grouped = _counted(enriched, dims).rollup(*dims).agg(*_flags(dims), F.sum("n").alias("hits"))
     return _ordered(_labelled(grouped, dims, _level_by_first_grouped(dims)), dims)
 
 
 def dashboard_cube(enriched: DataFrame, dims: Sequence[str] = DIMS) -> DataFrame:
     """Hits for every subset of ``dims``, including the grand total, largest first."""
-    grouped = enriched.cube(*dims).agg(*_flags(dims), F.count(F.lit(1)).alias("hits"))
+    grouped = _counted(enriched, dims).cube(*dims).agg(*_flags(dims), F.coalesce(F.sum("n"), F.lit(0)).alias("hits"))
     return _ordered(_labelled(grouped, dims, _level_by_first_grouped(dims)), dims)
 
 
@@ -79,9 +84,7 @@ def dashboard_grouping_sets(
     """Hits for chosen grouping sets; by default the finest level and each single dimension."""
     if sets is None:
         sets = [list(dims)] + [[d] for d in dims]
-    grouped = enriched.groupingSets([list(s) for s in sets], *dims).agg(
-        *_flags(dims), F.count(F.lit(1)).alias("hits")
-    )
+    grouped = _counted(enriched, dims).groupingSets([list(s) for s in sets], *dims).agg(*_flags(dims), F.sum("n").alias("hits"))
     return _labelled(grouped, dims, _level_by_first_grouped(dims))
 
 

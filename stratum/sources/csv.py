@@ -1,7 +1,7 @@
 """Headerless CSV files loaded by position with a declared schema.
 
-Loads are strict: a line with the wrong number of fields or a value that does
-not convert fails the whole job (``FAILFAST``), so nothing is silently
+Loads are strict: a line with the wrong number of fields, a blank line or a value
+that does not convert fails the whole job (``FAILFAST``), so nothing is silently
 skipped.  Files stay splittable; quoted fields follow RFC 4180 (a doubled
 quote inside quotes).
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PUZZLE_SCHEMA = T.StructType(
@@ -47,8 +48,13 @@ def read_headerless_csv(
     because it makes each file one task instead of splitting it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-    return reader.option("multiLine", str(multiline).lower()).csv(paths)
+    if multiline:
+        return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", "true").csv(paths)
+    # Spark's CSV scan skips blank lines, so lines are read as text and parsed one by one.
+    parsed = F.from_csv("value", schema.toDDL(), CSV_OPTIONS | {"mode": "FAILFAST"})
+    blank = F.raise_error(F.concat(F.lit("blank line in "), F.col("_metadata.file_path")))
+    lines = spark.read.text(paths).select(F.when(F.trim("value") == "", blank.cast(schema)).otherwise(parsed).alias("row"))
+    return lines.select("row.*")
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:

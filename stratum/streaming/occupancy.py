@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,67 +52,53 @@ STATE_SCHEMA = T.StructType(
 _MS_PER_MINUTE = 60_000
 
 
-def _weight(num_passengers, start: int, end: int) -> int:
-    if end <= start or num_passengers is None or pd.isna(num_passengers):
-        return 0
-    return int(num_passengers)
+_RIDE = ["ride_id", "start_time", "end_time", "num_passengers"]
+
+
+def loads_at_pickup(starts: np.ndarray, weights: np.ndarray, ends: np.ndarray, on_board: np.ndarray, on_board_ends: np.ndarray) -> np.ndarray:
+    """Passengers on board at each pickup, given the rides in pickup order and those on board before.
+
+    All that have boarded so far, less all whose ride has ended; a ride that has ended by a pickup began
+    before it, so later rides don't disturb the second sum.
+    """
+    all_ends, all_weights = np.append(on_board_ends, ends), np.append(on_board, weights)
+    order = np.argsort(all_ends)
+    left = np.append(0, np.cumsum(all_weights[order]))
+    return on_board.sum() + np.cumsum(weights) - left[np.searchsorted(all_ends[order], starts, "right")]
 
 
 def occupancy_updates(seats: int):
     """The per-vehicle state function for ``applyInPandasWithState``."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vehicle = int(key[0])
-        if state.exists:
-            ids, starts, ends, weights, active_ends, active_weights, reported_through, ok = state.get
-            pending = {int(r): (int(s), int(e), int(w)) for r, s, e, w in zip(ids, starts, ends, weights)}
-            active = [(int(e), int(w)) for e, w in zip(active_ends, active_weights)]
-        else:
-            pending, active, reported_through, ok = {}, [], None, True
-
+        held = state.get if state.exists else ([], [], [], [], [], [], None, True)
+        *pending, active_ends, active_weights, reported_through, ok = held
+        rides = [pd.DataFrame(dict(zip(_RIDE, pending, strict=True)), dtype="int64")]
         for pdf in batches:
-            for ride, start, end, passengers in zip(
-                pdf["ride_id"], pdf["start_time"], pdf["end_time"], pdf["num_passengers"]
-            ):
-                start, end = int(start), int(end)
-                if reported_through is not None and start * _MS_PER_MINUTE < reported_through:
-                    continue
-                pending[int(ride)] = (start, end, _weight(passengers, start, end))
+            new = pdf[_RIDE].fillna({"num_passengers": 0}).astype("int64")
+            new.loc[new["end_time"] <= new["start_time"], "num_passengers"] = 0
+            if reported_through is not None:
+                new = new[new["start_time"] * _MS_PER_MINUTE >= reported_through]
+            rides.append(new)
+        known = pd.concat(rides).drop_duplicates("ride_id", keep="last").sort_values(["start_time", "ride_id"])
 
         watermark = state.getCurrentWatermarkMs()
-        ready = sorted(
-            (start, ride, end, w) for ride, (start, end, w) in pending.items() if start * _MS_PER_MINUTE < watermark
-        )
-        rows = []
-        for start, ride, end, w in ready:
-            active = [(e, aw) for e, aw in active if e > start]
-            if w > 0:
-                active.append((end, w))
-            load = sum(aw for _, aw in active)
-            ok = ok and load <= seats
-            rows.append((vehicle, ride, start, load, ok))
-            del pending[ride]
+        is_ready = known["start_time"] * _MS_PER_MINUTE < watermark
+        ready, waiting = known[is_ready], known[~is_ready].sort_values("ride_id")
+        starts, ends, weights = (ready[c].to_numpy() for c in ("start_time", "end_time", "num_passengers"))
+        on_board, on_board_ends = np.array(active_weights, np.int64), np.array(active_ends, np.int64)
+        load = loads_at_pickup(starts, weights, ends, on_board, on_board_ends)
+        fits = np.logical_and.accumulate(np.append(bool(ok), load <= seats))
+
         reported_through = watermark if reported_through is None else max(reported_through, watermark)
-        active = [(e, aw) for e, aw in active if e * _MS_PER_MINUTE > reported_through]
-
-        order = sorted(pending)
-        state.update(
-            (
-                order,
-                [pending[r][0] for r in order],
-                [pending[r][1] for r in order],
-                [pending[r][2] for r in order],
-                [e for e, _ in active],
-                [w for _, w in active],
-                reported_through,
-                ok,
-            )
-        )
-        if pending:
-            earliest = min(start for start, _, _ in pending.values())
-            state.setTimeoutTimestamp(max(earliest * _MS_PER_MINUTE, watermark) + 1)
-        if rows:
-            yield pd.DataFrame(rows, columns=OUTPUT_SCHEMA.names)
+        all_ends, all_weights = np.append(on_board_ends, ends), np.append(on_board, weights)
+        stays = (all_ends * _MS_PER_MINUTE > reported_through) & (all_weights > 0)
+        state.update((*(waiting[c].tolist() for c in _RIDE), all_ends[stays].tolist(), all_weights[stays].tolist(), reported_through, bool(fits[-1])))
+        if len(waiting):
+            state.setTimeoutTimestamp(max(int(waiting["start_time"].min()) * _MS_PER_MINUTE, watermark) + 1)
+        if len(ready):
+            columns = (int(key[0]), ready["ride_id"].to_numpy(), starts, load, fits[1:])
+            yield pd.DataFrame(dict(zip(OUTPUT_SCHEMA.names, columns, strict=True)))
 
     return update
 

@@ -39,6 +39,12 @@ def test_extended_normalisation(spark):
     assert [tuple(r) for r in rows] == [("12 N OAK HILL ST", "STE 4"), ("5 OLD DRIVEWAY", "RM 12"), ("7 BROADWAY", None)]
 
 
+def test_street_names_are_no_units(spark):
+    df = spark.createDataFrame([("12 Ste. Genevieve Dr",), ("9 Unit St B-4 Ste B",), ("1 A St Apt 2b",)], "a string")
+    rows = df.select(normalize_street("a").alias("s"), normalize_unit("a").alias("u")).collect()
+    assert [tuple(r) for r in rows] == [("12 STE GENEVIEVE DR", None), ("9 UNIT ST B 4", "STE B"), ("1 A ST", "APT 2B")]
+
+
 def test_tags_keep_zip_text(spark):
     schools = spark.createDataFrame([("1 A St", 2134), (None, 98101)], "street_address string, zip int")
     programs = spark.createDataFrame([("1 A St", "02134"), (None, "98101"), (None, "98101")], "addresslineone string, zipfive string")
@@ -58,7 +64,7 @@ def _strict_street_python(text):
     out = re.sub(r"[\.\"']", "", out)
     out = re.sub(r"\s+", " ", out).strip()
     units = sorted((w for w, _ in UNIT_WORDS), key=len, reverse=True)
-    out = re.sub(r"\b(" + "|".join(units) + r")\b ?([0-9A-Z]+)", "", out)
+    out = re.sub(r"\b(" + "|".join(units) + r")\b ?(\w*[0-9]\w*|[A-Z])\b", "", out, flags=re.ASCII)
     for word, short in STREET_WORDS:
         out = re.sub(rf"\b{word}\b", short, out)
     return re.sub(r"\s+", " ", out).strip()

@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from stratum.operators import quality
 from stratum.plans import profiling as pjobs
 from stratum.plans import tables as tjobs
 from stratum.sources.csv import PUZZLE_SCHEMA, read_headerless_csv, write_headerless_csv
@@ -32,12 +33,12 @@ def test_puzzle_csv_round_trip(spark, odd):
 
 @pytest.mark.parametrize(
     "line",
-    ["1,2.50,a,0.5,7", "1,2.50,a,0.5,7,b,extra", "x,2.50,a,0.5,7,b", "1,2.50,a,0.5,notanint,b"],
+    ["1,2.50,a,0.5,7", "1,2.50,a,0.5,7,b,extra", "x,2.50,a,0.5,7,b", "1,2.50,a,0.5,notanint,b", "", "  "],
 )
 def test_malformed_line_fails_the_load(spark, line):
     folder = tempfile.mkdtemp(prefix="puzzle-bad-")
     with open(os.path.join(folder, "part-0.csv"), "w") as f:
-        f.write("0,1.25,word,0.25,3,other\n" + line + "\n")
+        f.write("0,1.25,word,0.25,3,other\n" + line + "\n2,1.25,word,0.25,3,\n")
     with pytest.raises(Exception):
         read_headerless_csv(spark, folder, PUZZLE_SCHEMA).collect()
 
@@ -58,3 +59,17 @@ def test_multiline_fields_are_opt_in(spark):
     assert [r.t1 for r in back] == ["two\nlines"]
     with pytest.raises(Exception):
         read_headerless_csv(spark, folder, PUZZLE_SCHEMA).collect()
+
+
+def test_values_outside_a_closed_set_are_found(spark):
+    rows = spark.createDataFrame([("link",), ("Link",), (None,), ("",)], "kind string")
+    assert [r.kind for r in quality.domain_violations(rows, "kind", quality.CLICK_TYPES).collect()] == ["Link", ""]
+    assert [r.kind for r in quality.domain_violations(rows, "kind", quality.CLICK_TYPES, allow_null=False).collect()] == ["Link", None, ""]
+
+
+def test_keys_that_repeat_or_are_missing_are_refused(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, None)], "a int, b int")
+    quality.assert_key(rows.limit(2), ["a", "b"], "rows")
+    for key in (["a"], ["a", "b"]):
+        with pytest.raises(ValueError, match="rows"):
+            quality.assert_key(rows, key, "rows")
