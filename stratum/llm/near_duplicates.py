@@ -18,14 +18,16 @@ repeated id the rows are documents like others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.llm.components import components
 from stratum.session import checkpoint_root
@@ -39,7 +41,9 @@ TILE_ROWS, TILE_RUNS, TILE_COLUMNS = 1024, 1 << 19, 2048
 #: The most frequent runs, which come last in the order.  Any choice gives the same links.
 FREQUENT = 200_000
 #: Percentage of each set, from its smallest hashes, that is counted to find frequent runs.
-COUNTED = 50
+COUNTED = 30
+#: About how many runs a batch of sets is made from.
+BATCH_RUNS = 1 << 19
 
 
 def runs_of(text: bytes | None) -> np.ndarray:
@@ -85,35 +89,47 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _known_powers(base, max(18, n.bit_length()))[:n]
 
 
-def shingles(text: Column) -> Column:
-    """The text's set of runs, as a sorted array."""
+def sets_of(texts: DataFrame, part: Callable[[np.ndarray], np.ndarray] = lambda runs: runs) -> DataFrame:
+    """The columns of ``texts``, but for each ``text`` its set: ``node`` (a hash of it), ``size``, and as
+    ``runs`` that ``part`` of it that is wanted.
 
-    @F.arrow_udf("array<bigint>")
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([runs_of(text.as_py()) for text in texts], pa.list_(pa.int64()))
-
-    # A filter on a deterministic function's result would call it once more below the projection.
-    return sets.asNondeterministic()(text.cast("binary"))
+    Results leave in batches of bounded size, however many texts or how long ones come at once.
+    """
+    carried = [field for field in texts.schema.fields if field.name != "text"]
+    found = [T.StructField("node", T.LongType()), T.StructField("size", T.IntegerType()), T.StructField("runs", T.ArrayType(T.LongType()))]
+    result = T.StructType([*carried, *found])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, held, nodes, sizes, wanted = 0, 0, [], [], []
+            for row, text in enumerate(batch["text"], 1):
+                runs = runs_of(text.as_py())
+                nodes.append(xxhash.xxh64_intdigest(runs.tobytes()))
+                sizes.append(len(runs))
+                wanted.append(part(runs))
+                held += len(runs)
+                if held > BATCH_RUNS or row == len(batch):
+                    ends = np.cumsum([0, *map(len, wanted)]).astype(np.int32)
+                    numbers = [np.array(nodes, np.uint64).view(np.int64), np.array(sizes, np.int32)]
+                    arrays = [*map(pa.array, numbers), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(wanted)))]
+                    others = [batch[field.name].slice(first, row - first) for field in carried]
+                    yield pa.RecordBatch.from_arrays([*others, *arrays], result.names)
+                    first, held, nodes, sizes, wanted = row, 0, [], [], []
+
+    return texts.mapInArrow(cut, result)
 
 
 def _prefix_length(size: Column) -> Column:
     return size - F.ceil(size * PERCENT / 100).cast("int") + 1
 
 
-def _ordered_prefix(frequent: np.ndarray):
-    """A column function: the part of a sorted set that takes part in the product, frequent runs last.
-    ``frequent`` is sorted."""
+def _ordered_prefix(frequent: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What part of a sorted set takes part in the product, frequent runs last.  ``frequent`` is sorted."""
 
-    @F.arrow_udf("array<bigint>")
-    def prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sets in batches:
-            parts = []
-            for row in range(len(sets)):
-                runs = sets[row].values.to_numpy(zero_copy_only=False)
-                length = len(runs) - -(-len(runs) * PERCENT // 100) + 1
-                last = frequent[np.searchsorted(frequent[:-1], runs)] == runs if len(frequent) else np.zeros(len(runs), bool)
-                parts.append(np.concatenate([runs[~last], runs[last]])[:length])
-            yield pa.array(parts, pa.list_(pa.int64()))
+    def prefix(runs: np.ndarray) -> np.ndarray:
+        length = len(runs) - -(-len(runs) * PERCENT // 100) + 1
+        last = frequent[np.searchsorted(frequent[:-1], runs)] == runs if len(frequent) else np.zeros(len(runs), bool)
+        return np.concatenate([runs[~last], runs[last]])[: length if len(runs) else 0]
 
     return prefix
 
@@ -143,18 +159,17 @@ def _pairs(blocks: DataFrame) -> DataFrame:
     return overlaps.where(F.col("overlap") + F.greatest(outside("a"), outside("b")) >= least).select("a", "b")
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for the rows of ``sets`` that are linked with a smaller one.
-    ``sets`` has ``node`` and ``runs`` (sorted); rows of one node have equal sets."""
-    sets = sets.where(F.size("runs") > 0)
-    # Where up to half of a set is frequent, the other runs of its lower half fill its part in the product.
-    first = sets.select(F.explode(F.slice("runs", 1, F.ceil(F.size("runs") * COUNTED / 100).cast("int"))).alias("run"))
+def link_sets(texts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the sets of ``texts`` that are linked with a smaller one.
+    Rows of one node have equal sets."""
+    texts = texts.select("text")
+    # Where up to a third of these runs is frequent, the others fill their set's part in the product.
+    first = sets_of(texts, lambda runs: runs[: -(-len(runs) * COUNTED // 100)]).select(F.explode("runs").alias("run"))
     counts = first.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_BLOCK)
     frequent = counts.orderBy(F.desc("n"), "run").limit(FREQUENT).select("run").toArrow()["run"].to_numpy()
     frequent = np.sort(frequent)
 
-    prefix = _ordered_prefix(frequent)("runs")
-    entries = sets.select("node", F.size("runs").alias("size"), F.explode(prefix).alias("run")).repartition("run").distinct()
+    entries = sets_of(texts, _ordered_prefix(frequent)).select("node", "size", F.explode("runs").alias("run")).repartition("run").distinct()
     rows = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
     blocks = entries.join(rows, "run").checkpoint()
 
@@ -163,7 +178,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     small = blocks.where(F.col("rows") <= LARGE_BLOCK).join(hidden, "node", "left").fillna(0, ["hidden"])
     pairs = _pairs(small).checkpoint()
     compared = large.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = sets.join(compared, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    sets = sets_of(texts).join(compared, "node", "left_semi").select("node", "runs").dropDuplicates(["node"]).checkpoint()
     return components(_confirmed(pairs, sets).union(_linked_in_tiles(large, sets)))
 
 
@@ -222,10 +237,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ``component_id``."""
     checkpoint_root(docs.sparkSession)
     text = F.col(f"`{text_col}`")
-    sets = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), shingles(text).alias("runs"))
-    named = sets.select("doc_id", "text_hash", F.xxhash64("runs").alias("node"), "runs")
-    linked = link_sets(named.select("node", "runs"))
-    members = named.select("doc_id", "text_hash", "node", F.size("runs").cast("long").alias("n_shingles")).checkpoint()
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
+    linked = link_sets(texts)
+    named = sets_of(texts, lambda runs: runs[:0])
+    members = named.select("doc_id", "text_hash", "node", F.col("size").cast("long").alias("n_shingles")).checkpoint()
     grouped = members.join(linked, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group"))
     smallest = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").withColumn("component_id", F.coalesce("smallest", "doc_id")).drop("smallest")
