@@ -42,6 +42,8 @@ TILE_ROWS, TILE_RUNS, TILE_COLUMNS = 1024, 1 << 19, 2048
 FREQUENT = 200_000
 #: Percentage of each set, from its smallest hashes, that is counted to find frequent runs.
 COUNTED = 30
+#: Bits of the map that says which sets may be compared.
+FILTER_BITS = 1 << 26
 #: About how many runs a batch of sets is made from.
 BATCH_RUNS = 1 << 19
 
@@ -89,6 +91,10 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _known_powers(base, max(18, n.bit_length()))[:n]
 
 
+def _node(runs: np.ndarray) -> int:
+    return xxhash.xxh64_intdigest(runs.tobytes())
+
+
 def sets_of(texts: DataFrame, part: Callable[[np.ndarray], np.ndarray] = lambda runs: runs) -> DataFrame:
     """The columns of ``texts``, but for each ``text`` its set: ``node`` (a hash of it), ``size``, and as
     ``runs`` that ``part`` of it that is wanted.
@@ -104,7 +110,7 @@ def sets_of(texts: DataFrame, part: Callable[[np.ndarray], np.ndarray] = lambda
             first, held, nodes, sizes, wanted = 0, 0, [], [], []
             for row, text in enumerate(batch["text"], 1):
                 runs = runs_of(text.as_py())
-                nodes.append(xxhash.xxh64_intdigest(runs.tobytes()))
+                nodes.append(_node(runs))
                 sizes.append(len(runs))
                 wanted.append(part(runs))
                 held += len(runs)
@@ -134,6 +140,24 @@ def _ordered_prefix(frequent: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return prefix
 
 
+def _among(nodes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """The whole of a set that may be among ``nodes``, nothing of others.
+
+    The nodes are kept as one bit each, in a map of fixed size.  In a full map more sets pass than need to.
+    """
+    bit = F.expr(f"pmod(node, {FILTER_BITS}) + 1")
+    maps = nodes.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = {row["at"] - 1: row["bits"] for row in maps.collect()}
+    empty = bytes(1 << 12)
+    bits = np.frombuffer(b"".join(bytes(found.get(k, empty)) for k in range(FILTER_BITS >> 15)), np.uint8)
+
+    def chosen(runs: np.ndarray) -> np.ndarray:
+        place = _node(runs) % FILTER_BITS  # a power of two, so the sign of the node makes no difference
+        return runs if bits[place >> 3] >> (place & 7) & 1 else runs[:0]
+
+    return chosen
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of rows (``a``, ``b``) that are linked, by their whole sets."""
     left, right = (sets.select(F.col("node").alias(k), F.col("runs").alias(f"{k}_runs")) for k in ("a", "b"))
@@ -178,7 +202,9 @@ def link_sets(texts: DataFrame) -> DataFrame:
     small = blocks.where(F.col("rows") <= LARGE_BLOCK).join(hidden, "node", "left").fillna(0, ["hidden"])
     pairs = _pairs(small).checkpoint()
     compared = large.select("node").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = sets_of(texts).join(compared, "node", "left_semi").select("node", "runs").dropDuplicates(["node"]).checkpoint()
+    compared = compared.checkpoint()
+    sets = sets_of(texts, _among(compared)).where(F.size("runs") > 0).select("node", "runs")
+    sets = sets.join(compared, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     return components(_confirmed(pairs, sets).union(_linked_in_tiles(large, sets)))
 
 
