@@ -225,9 +225,9 @@ def test_main_text_without_furniture(spark):
     assert (got[91], got[92], got[3]) == ("", "", "Text 3")
 
 
-def test_only_content_on_most_pages_of_a_host_is_removed(spark):
+def test_only_content_that_a_host_repeats_is_removed(spark):
     cells = "<table>" + "<tr><td>Same</td></tr>" * 9 + "</table>"
-    # At one path: a notice on every page, and on one page an article's text; a page stored ten times is one.
+    # On one host: a notice on every page, and on one page an article's text; a page stored ten times is one.
     copies = [(i, "http://a.example/", f"<p>Notice</p><p>Page</p><i>{i}</i>") for i in range(60)]
     pages = [(100, "http://b.example/", cells), (101, "http://a.example/x", "<p>Notice</p><p>Unique</p>")]
     pages += [(i, "http://c.example/", "<p>One text</p>") for i in range(200, 210)]
@@ -235,6 +235,33 @@ def test_only_content_on_most_pages_of_a_host_is_removed(spark):
     assert (got[100], got[101], got[205]) == ("\n".join(["Same"] * 9), "Unique", "One text")
 
 
+def test_articles_keep_titles_and_repeated_headings(spark):
+    article = "<article><header class='entry-header'><h1>Title {0}</h1></header><h2>Summary</h2><p>Text {0}</p><section id='related-work'><p>Work {0}</p></section>"
+    article += "<div class='call'>Join us</div><div class='ad-slot'>Buy {0}</div><div class='comments'>Nice {0}</div></article>"
+    rows = [(i, "http://h.example/", article.format(i), "r", "m") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, row string, main_text string")
+    for r in main_text.main_text(pages).collect():
+        assert r.main_text == "Title {0}\nSummary\nText {0}\nWork {0}".format(r.row.page_id)
+    assert main_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_importance_of_nodes_and_contents(spark):
+    chance = random.Random(8)
+    pages = [(chance.choice("ab"), sorted({(n, 10 * n + chance.randrange(1 + 4 * n), n == 2) for n in (0, 1, 1, 2, 2)})) for _ in range(50)]
+    frame = spark.createDataFrame(pages, "host string, contents array<struct<node:bigint,content:bigint,inside:boolean>>")
+    held, seen = Counter(), Counter()
+    for host, contents in pages:
+        held.update((host, node, content) for node, content, _ in contents)
+        seen.update({(host, node) for node, _, _ in contents})
+    own = {key: 1 - np.log(k) / np.log(seen[key[:2]] + main_text.UNSEEN_PAGES) for key, k in held.items()}
+    rows = main_text.importance(frame).collect()
+    assert len(rows) == len(own)
+    for r in rows:
+        others = [(held[key], value) for key, value in own.items() if key[:2] == (r.host, r.node)]
+        assert r.importance == pytest.approx(own[r.host, r.node, r.content])
+        assert r.node_importance == pytest.approx(sum(k * value for k, value in others) / sum(k for k, _ in others))
+
+
 def test_one_row_of_each_group_is_kept_and_other_texts_of_its_id_stay(spark):
     text = lambda name, n=40: " ".join(f"{name}{k}" for k in range(n))
     rows = [(1, text("a")), (2, text("a", 39)), (2, text("b")), (2, text("c")), (2, text("c", 39)), (2, text("b")), (None, text("a")), (3, ""), (3, None)]
