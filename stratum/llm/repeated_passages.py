@@ -5,10 +5,11 @@ text or another.  Strings are judged on the input, not on what is left, and neve
 
 Every string of 400 bytes has an anchor, the 32 bytes in it with the smallest hash, so equal strings
 have equal anchors.  Strings whose anchor occurs once are unique.  The others are brought together
-by anchor as contexts: the stretch of text that holds all strings of one anchor.  Equal contexts are
-counted, and one of each goes into a suffix array, built in blocks by two-stage sorting: only the
-suffixes smaller than their successors are sorted directly, the rest is induced by a scan over the
-buckets.  Neighbours with a common prefix of 400 bytes are repeats.
+by anchor as contexts: the stretch of text that holds all strings of one anchor.  Contexts are first
+compared by anchor, length and hash.  Equal ones are counted, which settles all their strings.  Only where
+an anchor has different contexts, one of each is cut out of its text and goes into a suffix array, built in
+blocks by two-stage sorting: only the suffixes smaller than their successors are sorted directly, the rest
+is induced by a scan over the buckets.  Neighbours with a common prefix of 400 bytes are repeats.
 
 A short passage that very many texts share gives its anchor a different context in each.  The strings
 of such an anchor are compared by hash instead, spread over all tasks: first what 16 neighbouring
@@ -38,21 +39,25 @@ LARGE_ANCHOR = 1 << 18
 #: Neighbouring strings that are first compared by what they have in common.
 NEIGHBOURS = 16
 
-_CONTEXT = pa.struct([("anchor", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
-
-def _window_hashes(text: bytes, size: int) -> np.ndarray:
-    """Hashes of all strings of ``size`` bytes in ``text``, in order."""
+def _sums(text: bytes) -> np.ndarray:
+    """Running sums over the letters of ``text``, whose differences are hashes of what lies between."""
     letters = np.frombuffer(text, np.uint8)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[letters] * _powers(_BASE, len(letters)), dtype=np.uint64)))
-    return _mixed((sums[size:] - sums[:-size]) * _powers(_INVERSE, len(letters))[: len(letters) - size + 1])
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTER[letters] * _powers(_BASE, len(letters)), dtype=np.uint64)))
+
+
+def _window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes, in order."""
+    return _mixed((sums[size:] - sums[:-size]) * _powers(_INVERSE, len(sums))[: len(sums) - size])
 
 
-def contexts_of(text: bytes) -> list[tuple[int, int, int]]:
-    """Hash of the anchor, first and last start of each stretch of strings with one anchor."""
+def contexts_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each stretch of strings with one anchor: hashes of the anchor and of the whole stretch, first and
+    last start."""
     if len(text) < LENGTH:
-        return []
-    hashes = _window_hashes(text, ANCHOR)
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    sums = _sums(text)
+    hashes = _window_hashes(sums, ANCHOR)
     # The position below half of the hash: the least value of a window says where it is.
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     window, done = LENGTH - ANCHOR + 1, 1
@@ -63,7 +68,8 @@ def contexts_of(text: bytes) -> list[tuple[int, int, int]]:
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     firsts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     lasts = np.append(firsts[1:], len(at)) - 1
-    return list(zip(hashes[at[firsts]].view(np.int64).tolist(), firsts.tolist(), lasts.tolist(), strict=True))
+    whole = _mixed((sums[lasts + LENGTH] - sums[firsts]) * _powers(_INVERSE, len(sums))[firsts])
+    return hashes[at[firsts]].view(np.int64), whole.view(np.int64), firsts, lasts
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -119,26 +125,26 @@ def _ranges(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-_SORTED = pa.schema([("anchor", pa.int64()), ("context", pa.binary()), ("repeats", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
+_SORTED = pa.schema([("anchor", pa.int64()), ("hash", pa.int64()), ("repeats", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
 
 
 def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated strings of contexts that come in order of their anchors."""
 
-    def result(block: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        found = repeated_starts([context for _, context in block])
-        rows = [{"anchor": a, "context": c, "repeats": _ranges(flags)} for (a, c), flags in zip(block, found, strict=True)]
+    def result(block: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        found = repeated_starts([context for _, _, context in block])
+        rows = [{"anchor": a, "hash": h, "repeats": _ranges(flags)} for (a, h, _), flags in zip(block, found, strict=True) if flags.any()]
         return pa.RecordBatch.from_pylist(rows, schema=_SORTED)
 
-    block: list[tuple[int, bytes]] = []
+    block: list[tuple[int, int, bytes]] = []
     size = 0
     for batch in batches:
-        for anchor, context in zip(batch["anchor"].to_pylist(), batch["context"].to_pylist(), strict=True):
-            if size >= BLOCK_BYTES and anchor != block[-1][0]:
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "hash", "context")), strict=True):
+            if size >= BLOCK_BYTES and row[0] != block[-1][0]:
                 yield result(block)
                 block, size = [], 0
-            block.append((anchor, context))
-            size += len(context)
+            block.append(row)
+            size += len(row[2])
     if block:
         yield result(block)
 
@@ -149,21 +155,21 @@ def hashed_strings(anchor: int, context: bytes, together: int, wanted: list[int]
     Places count from the anchor, so equal strings have equal places.  ``wanted`` are the places, in
     steps of ``NEIGHBOURS``, to look at.
     """
-    last = len(context) - LENGTH
+    last, sums = len(context) - LENGTH, _sums(context)
     # All strings of a context hold its anchor; of equal ones it is the first.
-    at = last + int(np.argmax(_window_hashes(context, ANCHOR)[last:].view(np.int64) == anchor))
+    at = last + int(np.argmax(_window_hashes(sums, ANCHOR)[last:].view(np.int64) == anchor))
     places = np.arange((at - last) // together, at // together + 1)
     if wanted is not None:
         places = places[np.isin(places * together // NEIGHBOURS, wanted)]
     firsts = at - places * together
-    return places, firsts, _window_hashes(context, LENGTH - together + 1)[firsts].view(np.int64)
+    return places, firsts, _window_hashes(sums, LENGTH - together + 1)[firsts].view(np.int64)
 
 
 _HASHED = "array<struct<place:bigint,first:bigint,hash:bigint>>"
 
 
 def _repeats_by_hash(contexts: DataFrame) -> DataFrame:
-    """``anchor``, ``context`` and ``repeats`` for the distinct ``contexts`` with repeated strings."""
+    """``anchor``, ``hash`` and ``repeats`` for the distinct ``contexts`` with repeated strings."""
 
     def hashed(together: int):
         @F.arrow_udf(_HASHED)
@@ -180,14 +186,13 @@ def _repeats_by_hash(contexts: DataFrame) -> DataFrame:
         again = strings.groupBy("anchor", "place", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         return strings.join(again, ["anchor", "place", "hash"])
 
-    key = F.struct(F.xxhash64("context").alias("hash"), F.crc32("context").alias("sum"))
-    keyed = contexts.select("anchor", key.alias("key"), "context")
+    keyed = contexts.select("anchor", F.col("hash").alias("key"), "context")
     near = shared(keyed.withColumn("wanted", F.lit(None).cast("array<bigint>")), NEIGHBOURS)
     wanted = near.groupBy("anchor", "key").agg(F.collect_list("place").alias("wanted"))
     starts = shared(keyed.join(wanted, ["anchor", "key"]), 1).groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.col("first").cast("int"))).alias("starts"))
     beside = lambda step: F.array_except("starts", F.transform("starts", lambda start: start + step))
     ranges = F.arrays_zip(beside(1).alias("first"), beside(-1).alias("last"))
-    return keyed.join(starts, ["anchor", "key"]).select("anchor", "context", ranges.alias("repeats"))
+    return starts.select("anchor", F.col("key").alias("hash"), ranges.alias("repeats"))
 
 
 def cut_repeats(text: bytes, repeats: list[dict[str, int]]) -> tuple[bytes, int]:
@@ -206,10 +211,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     bytes) and ``n_spans`` (removed stretches)."""
     checkpoint_root(docs.sparkSession)
 
-    @F.arrow_udf("array<struct<anchor:bigint,first:int,last:int>>")
-    def contexts(texts: pa.Array) -> pa.Array:
-        found = [[dict(zip(("anchor", "first", "last"), c, strict=True)) for c in contexts_of(text.as_py() or b"")] for text in texts]
-        return pa.array(found, pa.list_(_CONTEXT))
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [contexts_of(text.as_py()) for text in batch["text"]]
+            row = np.repeat(np.arange(len(found)), [len(anchors) for anchors, *_ in found])
+            columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(row)), *columns], ["key", "anchor", "hash", "first", "last"])
 
     @F.arrow_udf("struct<kept:binary,n_spans:bigint>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -219,29 +226,31 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))
     key = F.struct(F.xxhash64(text).alias("hash"), F.crc32(text).alias("sum"))
     texts = docs.select(key.alias("key"), text.alias("text"))
-    found = texts.select("key", F.explode(contexts("text")).alias("c")).select("key", "c.*").checkpoint()
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    # A text and its copies have the same contexts: they are cut out once, and counted.
-    # Grouped without the anchor, which key and place decide: rows of a frequent anchor needn't stay in one task.
-    wanted = found.join(shared, "anchor").groupBy("key", "first", "last").agg(F.min("anchor").alias("anchor"), F.count("*").alias("copies"))
-    stretches = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "copies")).alias("stretches"))
-    one_each = texts.join(stretches.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    cut_out = one_each.join(stretches, "key").select("key", "text", F.explode("stretches").alias("s"))
-    context = F.substring("text", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + LENGTH)
-    placed = cut_out.select("key", "s.*", context.alias("context")).checkpoint()
-
-    distinct = placed.groupBy("anchor", "context").agg(F.sum("copies").alias("copies"))
+    found = texts.mapInArrow(contexts, "key struct<hash:bigint,sum:bigint>, anchor bigint, hash bigint, first bigint, last bigint")
+    found = found.select("key", "anchor", "hash", F.col("first").cast("int"), F.col("last").cast("int")).checkpoint()
+    same = ["anchor", "hash", "length"]
+    length = (F.col("last") - F.col("first")).alias("length")
+    distinct = found.select("key", "anchor", "hash", length, "first").groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("at"))
+    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("n")).where("n > 1").drop("n")
+    distinct = distinct.join(variants, "anchor").checkpoint()
+
+    # One of each context that an anchor's other contexts may share strings with is cut out of its text.
+    cut_from = distinct.where("variants > 1").select("at.key", F.struct("anchor", "hash", "length", "at.first").alias("s"))
+    stretches = cut_from.groupBy("key").agg(F.collect_list("s").alias("stretches"))
+    cut_out = texts.join(stretches, "key").dropDuplicates(["key"]).select(F.explode("stretches").alias("s"), "text")
+    context = F.substring("text", F.col("s.first") + 1, F.col("s.length") + LENGTH)
+    placed = cut_out.select("s.anchor", "s.hash", context.alias("context")).checkpoint()
     large = placed.groupBy("anchor").agg(F.sum(F.length("context")).alias("n_bytes")).where(F.col("n_bytes") > LARGE_ANCHOR).select("anchor").checkpoint()
-    large = F.broadcast(large)  # few, as each has so many bytes
-    compared = distinct.select("anchor", "context").join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    by_hash = _repeats_by_hash(distinct.select("anchor", "context").join(large, "anchor", "left_semi"))
-    schema = "anchor bigint, context binary, repeats array<struct<first:int,last:int>>"
+    compared = placed.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    by_hash = _repeats_by_hash(placed.join(large, "anchor", "left_semi"))
+    schema = "anchor bigint, hash bigint, repeats array<struct<first:int,last:int>>"
     found_repeats = compared.mapInArrow(_sort_blocks, schema).union(by_hash)
-    repeats = distinct.join(found_repeats, ["anchor", "context"], "left")
-    everything = F.array(F.struct(F.lit(0).alias("first"), (F.length("context") - LENGTH).alias("last")))
-    repeats = repeats.select("anchor", "context", F.when(F.col("copies") > 1, everything).otherwise(F.col("repeats")).alias("repeats")).where(F.size("repeats") > 0)
+    everything = F.array(F.struct(F.lit(0).alias("first"), F.col("length").alias("last")))
+    copied = distinct.where("copies > 1").select("anchor", "hash", everything.alias("repeats"))
+    repeats = copied.union(found_repeats.join(distinct.where("copies > 1"), ["anchor", "hash"], "left_anti"))
     moved = F.transform("repeats", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), (r["last"] + F.col("first")).alias("last")))
-    by_text = placed.join(repeats, ["anchor", "context"]).select("key", moved.alias("repeats")).groupBy("key").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
+    in_texts = found.select("key", "anchor", "hash", "first").distinct().join(repeats, ["anchor", "hash"])
+    by_text = in_texts.select("key", moved.alias("repeats")).groupBy("key").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"), key.alias("key"))
     cleaned = rows.join(by_text, "key", "left").select("row", F.length("text").cast("long").alias("n_bytes"), cut("text", "repeats").alias("cut"))
