@@ -140,20 +140,30 @@ def _ordered_prefix(frequent: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return prefix
 
 
-def _among(nodes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """The whole of a set that may be among ``nodes``, nothing of others.
+def bits_of(rows: DataFrame, number: Column) -> np.ndarray:
+    """A map of fixed size, with the bits set that ``number`` has in ``rows``, modulo ``FILTER_BITS``.
 
-    The nodes are kept as one bit each, in a map of fixed size.  In a full map more sets pass than need to.
+    It tells which rows need not be sent to a join.  In a full map more pass than need to.
     """
-    bit = F.expr(f"pmod(node, {FILTER_BITS}) + 1")
-    maps = nodes.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bit = F.pmod(number, F.lit(FILTER_BITS)) + 1
+    maps = rows.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     found = {row["at"] - 1: row["bits"] for row in maps.collect()}
     empty = bytes(1 << 12)
-    bits = np.frombuffer(b"".join(bytes(found.get(k, empty)) for k in range(FILTER_BITS >> 15)), np.uint8)
+    return np.frombuffer(b"".join(bytes(found.get(k, empty)) for k in range(FILTER_BITS >> 15)), np.uint8)
+
+
+def has_bit(bits: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Which numbers have their bit set in ``bits``.  The size is a power of two, so signs make no difference."""
+    place = number & (FILTER_BITS - 1)
+    return bits[place >> 3] >> (place & 7) & 1 > 0
+
+
+def _among(nodes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """The whole of a set that may be among ``nodes``, nothing of others."""
+    bits = bits_of(nodes, F.col("node"))
 
     def chosen(runs: np.ndarray) -> np.ndarray:
-        place = _node(runs) % FILTER_BITS  # a power of two, so the sign of the node makes no difference
-        return runs if bits[place >> 3] >> (place & 7) & 1 else runs[:0]
+        return runs if has_bit(bits, _node(runs)) else runs[:0]
 
     return chosen
 

@@ -12,7 +12,7 @@ blocks by two-stage sorting: only the suffixes smaller than their successors are
 is induced by a scan over the buckets.  Neighbours with a common prefix of 400 bytes are repeats.
 
 A short passage that very many texts share gives its anchor a different context in each.  The strings
-of such an anchor are compared by hash instead, spread over all tasks: first what 16 neighbouring
+of such an anchor are compared by hash instead, spread over all tasks: first what 64 neighbouring
 strings have in common, then single strings where that occurs again.
 
 A null text is empty; texts under 400 bytes lose nothing.
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.near_duplicates import _BASE, _INVERSE, _LETTER, _mixed, _powers
+from stratum.llm.near_duplicates import _BASE, _INVERSE, _LETTER, _mixed, _powers, bits_of, has_bit
 from stratum.session import checkpoint_root
 
 LENGTH = 400
@@ -37,7 +37,9 @@ BLOCK_BYTES = 1 << 18
 #: Bytes of contexts above which the strings of one anchor are compared by hash.
 LARGE_ANCHOR = 1 << 18
 #: Neighbouring strings that are first compared by what they have in common.
-NEIGHBOURS = 16
+NEIGHBOURS = 64
+#: Spreads the places of one text over a map of bits.
+SPREAD = 1_000_003
 
 
 def _sums(text: bytes) -> np.ndarray:
@@ -235,11 +237,24 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     distinct = distinct.join(variants, "anchor").checkpoint()
 
     # One of each context that an anchor's other contexts may share strings with is cut out of its text.
-    cut_from = distinct.where("variants > 1").select("at.key", F.struct("anchor", "hash", "length", "at.first").alias("s"))
-    stretches = cut_from.groupBy("key").agg(F.collect_list("s").alias("stretches"))
-    cut_out = texts.join(stretches, "key").dropDuplicates(["key"]).select(F.explode("stretches").alias("s"), "text")
-    context = F.substring("text", F.col("s.first") + 1, F.col("s.length") + LENGTH)
-    placed = cut_out.select("s.anchor", "s.hash", context.alias("context")).checkpoint()
+    several = distinct.where("variants > 1")
+    wanted = bits_of(several, F.col("at.key.hash").bitwiseXOR(F.col("at.first").cast("long") * SPREAD))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, hashes, contexts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for key, text in zip(batch["key"].field("hash").to_numpy(), batch["text"], strict=True):
+                text = text.as_py()
+                anchor, whole, first, last = contexts_of(text)
+                at = np.flatnonzero(has_bit(wanted, key ^ (first * SPREAD)))
+                anchors.append(anchor[at])
+                hashes.append(whole[at])
+                contexts += [text[a : b + LENGTH] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
+            columns = [np.concatenate(anchors), np.concatenate(hashes), pa.array(contexts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["anchor", "hash", "context"])
+
+    placed = texts.mapInArrow(cut_out, "anchor bigint, hash bigint, context binary")
+    placed = placed.join(several.select("anchor", "hash"), ["anchor", "hash"], "left_semi").dropDuplicates(["anchor", "hash"]).checkpoint()
     large = placed.groupBy("anchor").agg(F.sum(F.length("context")).alias("n_bytes")).where(F.col("n_bytes") > LARGE_ANCHOR).select("anchor").checkpoint()
     compared = placed.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     by_hash = _repeats_by_hash(placed.join(large, "anchor", "left_semi"))
