@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.near_duplicates import _BASE, _INVERSE, _LETTER, _mixed, _powers, bits_of, has_bit
-from stratum.session import checkpoint_root
+from stratum.llm.near_duplicates import _BASE, _INVERSE, _LETTER, _mixed, _powers
+from stratum.session import checkpoint_root, new_location
 
 LENGTH = 400
 ANCHOR = 32
@@ -38,8 +38,6 @@ BLOCK_BYTES = 1 << 18
 LARGE_ANCHOR = 1 << 18
 #: Neighbouring strings that are first compared by what they have in common.
 NEIGHBOURS = 64
-#: Spreads the places of one text over a map of bits.
-SPREAD = 1_000_003
 
 
 def _sums(text: bytes) -> np.ndarray:
@@ -211,7 +209,14 @@ def cut_repeats(text: bytes, repeats: list[dict[str, int]]) -> tuple[bytes, int]
 def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (the input row), ``n_bytes``, ``kept`` (the text without its repeated passages, as
     bytes) and ``n_spans`` (removed stretches)."""
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        """``rows`` as a table: as lasting as a checkpoint, and compressed."""
+        path = new_location(spark, "passages")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,32 +234,20 @@ def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     key = F.struct(F.xxhash64(text).alias("hash"), F.crc32(text).alias("sum"))
     texts = docs.select(key.alias("key"), text.alias("text"))
     found = texts.mapInArrow(contexts, "key struct<hash:bigint,sum:bigint>, anchor bigint, hash bigint, first bigint, last bigint")
-    found = found.select("key", "anchor", "hash", F.col("first").cast("int"), F.col("last").cast("int")).checkpoint()
+    found = stored(found.select("key", "anchor", "hash", F.col("first").cast("int"), F.col("last").cast("int")))
     same = ["anchor", "hash", "length"]
     length = (F.col("last") - F.col("first")).alias("length")
     distinct = found.select("key", "anchor", "hash", length, "first").groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("at"))
     variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("n")).where("n > 1").drop("n")
-    distinct = distinct.join(variants, "anchor").checkpoint()
+    distinct = stored(distinct.join(variants, "anchor"))
 
     # One of each context that an anchor's other contexts may share strings with is cut out of its text.
-    several = distinct.where("variants > 1")
-    wanted = bits_of(several, F.col("at.key.hash").bitwiseXOR(F.col("at.first").cast("long") * SPREAD))
-
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors, hashes, contexts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-            for key, text in zip(batch["key"].field("hash").to_numpy(), batch["text"], strict=True):
-                text = text.as_py()
-                anchor, whole, first, last = contexts_of(text)
-                at = np.flatnonzero(has_bit(wanted, key ^ (first * SPREAD)))
-                anchors.append(anchor[at])
-                hashes.append(whole[at])
-                contexts += [text[a : b + LENGTH] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
-            columns = [np.concatenate(anchors), np.concatenate(hashes), pa.array(contexts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["anchor", "hash", "context"])
-
-    placed = texts.mapInArrow(cut_out, "anchor bigint, hash bigint, context binary")
-    placed = placed.join(several.select("anchor", "hash"), ["anchor", "hash"], "left_semi").dropDuplicates(["anchor", "hash"]).checkpoint()
+    cut_from = distinct.where("variants > 1").select("at.key", F.struct("anchor", "hash", "length", "at.first").alias("s"))
+    stretches = cut_from.groupBy("key").agg(F.collect_list("s").alias("stretches"))
+    cut_out = texts.join(stretches, "key").dropDuplicates(["key"]).select(F.explode("stretches").alias("s"), "text")
+    context = F.substring("text", F.col("s.first") + 1, F.col("s.length") + LENGTH)
+    placed = cut_out.select("s.anchor", "s.hash", context.alias("context"))
+    placed = stored(placed)
     large = placed.groupBy("anchor").agg(F.sum(F.length("context")).alias("n_bytes")).where(F.col("n_bytes") > LARGE_ANCHOR).select("anchor").checkpoint()
     compared = placed.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     by_hash = _repeats_by_hash(placed.join(large, "anchor", "left_semi"))
