@@ -30,9 +30,14 @@ _DETECTED = "struct<lang:string,score:double>"
 _DETECTED_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
+# Word characters that are no letters: digits, the underscore, and numbers such as fractions and superscripts.
+_NUMBERS = "".join(chr(c) for c in range(0x20000) if chr(c).isalnum() and not chr(c).isalpha())
+_NO_LETTER = re.compile(rf"[^\w ]|[_{re.escape(_NUMBERS)}]")
+
+
 def letters(text: str | None) -> str:
     """Lower-case letters, with one space for whatever stands between them."""
-    return " ".join(re.sub(r"[^\w ]|[\d_]", " ", (text or "").lower()).split())
+    return " ".join(_NO_LETTER.sub(" ", (text or "").lower()).split())
 
 
 def automaton(text: str) -> dict:

@@ -205,6 +205,8 @@ def test_phrases_are_the_longest_in_the_sample():
     assert language.phrases("abcab", start) == 1
     assert language.phrases("abdabc", start) == 2
     assert language.detect("12 !", {"en": "abc"}) == {"lang": "und", "score": 0.0}
+    assert language.detect("½ ² _ ٣", {"en": "abc"})["lang"] == "und"
+    assert language.letters("Één² 3½ ЖУК_x") == "één жук x"
     assert language.detect("abcabc", {"xx": "zzzzzz", "yy": "abcabd"})["lang"] == "yy"
 
 
