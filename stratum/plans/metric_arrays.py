@@ -63,9 +63,10 @@ def counted_events(events: DataFrame, metric: str) -> DataFrame:
 
 
 def upsert_array_day(spark: SparkSession, events: DataFrame, table: str, day: dt.date, metric: str = "site_hits") -> None:
-    """Upsert the day's counts of ``metric`` into slot day-of-month of the month's arrays; other metrics stay."""
+    """Upsert the day's number of ``events`` into slot day-of-month of the month's ``metric`` arrays; other
+    metrics stay."""
     month = day.replace(day=1)
-    day_events = counted_events(events, metric).filter(F.col("event_time").startswith(day.isoformat()))
+    day_events = events.filter(F.col("event_time").startswith(day.isoformat()))
     day_hits = ops.daily_hits(ops.hits(day_events), day)
     stored = month.isoformat() in stored_partitions(spark, table)
     if stored:
@@ -143,7 +144,7 @@ def metric_arrays_continued_load(
         day = backfilled + dt.timedelta(days=i + 1)
         for metric in METRIC_URLS:
             for _ in range(2 if day == rerun else 1):
-                upsert_array_day(spark, events, table, day, metric)
+                upsert_array_day(spark, counted_events(events, metric), table, day, metric)
     return read_array_table(spark, table)
 
 
