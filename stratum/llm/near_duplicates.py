@@ -308,4 +308,6 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return rows.alias("d").join(keys.alias("k"), same, how)
 
     kept = matched(docs, copies, "left_anti")
+    if again.isEmpty():  # then the texts needn't be exchanged twice more
+        return kept
     return matched(kept, again, "left_anti").union(matched(kept, again, "left_semi").dropDuplicates([id_col, text_col]))
