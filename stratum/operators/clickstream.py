@@ -132,6 +132,17 @@ def merge_period_summaries(summaries: DataFrame, above: int = 1_500_000) -> Data
     )
 
 
+def whole_period_totals(summaries: DataFrame) -> DataFrame:
+    """Totals of every page over stored summaries of files, with the ``months`` in which it has a row.
+
+    The files of one month count as one.  A NULL page has a row of its own.
+    """
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("total_count", "referrer_pages_total", "external_count", "link_count")]
+    month = F.regexp_extract("source_file", "[0-9]{4}-[0-9]{2}", 0)
+    monthly = summaries.groupBy("resource", month.alias("month")).agg(*sums)
+    return monthly.groupBy("resource").agg(F.count("*").alias("months"), *sums)
+
+
 def rising_pages(clicks: DataFrame, k: int = 50, period: str = "source_file") -> DataFrame:
     """The ``k`` pages of each period that gained most clicks on the period just before it.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,7 @@ VERTEX_KEY = ("identifier", "vertex_type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
 
 # Edge types the builders produce, and those whose properties carry points ("pts").
-EDGE_TYPES = ("played_in", "shares_team", "plays_against")
+EDGE_TYPES = ("played_in", "shares_team", "plays_against", "plays_on")
 POINT_EDGE_TYPES = ("played_in",)
 
 
@@ -186,6 +186,41 @@ def cooccurrence_edges(details: DataFrame) -> DataFrame:
     )
 
 
+def team_stints(details: DataFrame, games: DataFrame) -> DataFrame:
+    """Each player's unbroken stints with a team, numbered in order, with their first and last game.
+
+    A stint goes on until the player appears for another team, however long the break.  Appearances follow
+    the date, then the game, then the team.  A window holds one player's career.
+    """
+    dates = games.groupBy("game_id").agg(F.min("game_date_est").alias("date"))
+    appearances = details.select("player_id", "game_id", "team_id").distinct().join(dates, "game_id")
+    in_order = Window.partitionBy("player_id").orderBy("date", "game_id", "team_id")
+    moved = F.coalesce(F.lag("team_id").over(in_order) != F.col("team_id"), F.lit(True)).cast("int")
+    numbered = appearances.withColumn("moved", moved).withColumn("stint", F.sum("moved").over(in_order).cast("int"))
+    return numbered.groupBy("player_id", "stint", "team_id").agg(
+        F.min("date").alias("first_game_date"), F.max("date").alias("last_game_date"), F.count("*").alias("games")
+    )
+
+
+def team_edges(stints: DataFrame) -> DataFrame:
+    """One ``plays_on`` edge per player and team, whatever the number of stints."""
+    teams = stints.groupBy("player_id", "team_id").agg(
+        F.count("*").alias("stints"), F.sum("games").alias("games"), F.min("first_game_date").alias("since"), F.max("last_game_date").alias("until")
+    )
+    return to_edges(
+        teams,
+        F.col("player_id"),
+        "player",
+        F.col("team_id"),
+        "team",
+        F.lit("plays_on"),
+        stints=F.col("stints"),
+        games=F.col("games"),
+        since=F.col("since"),
+        until=F.col("until"),
+    )
+
+
 def _subject_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     v = vertices.alias("v")
     e = edges.alias("e")
@@ -330,3 +365,19 @@ WITH RECURSIVE met AS (
 SELECT CAST(player_id AS VARCHAR) AS identifier, max(player_name) AS player, CAST(min(hops) AS INTEGER) AS hops
 FROM game_details LEFT JOIN reached USING (player_id) GROUP BY player_id
 """
+
+# A stint's number is one more than the changes of team before it.
+TEAM_STINTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT player_id, game_id, team_id, game_date_est AS date FROM game_details JOIN games USING (game_id)
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY date, game_id, team_id) AS place FROM a
+), moves AS (
+  SELECT b.player_id, b.place FROM placed b JOIN placed a ON a.player_id = b.player_id AND a.place = b.place - 1 AND a.team_id <> b.team_id
+), stints AS (
+  SELECT p.*, 1 + (SELECT count(*) FROM moves m WHERE m.player_id = p.player_id AND m.place <= p.place) AS stint FROM placed p
+)
+SELECT player_id, CAST(stint AS INTEGER) AS stint, any_value(team_id) AS team_id, min(date) AS first_game_date,
+       max(date) AS last_game_date, count(DISTINCT game_id) AS games
+FROM stints GROUP BY player_id, stint
+"""

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.operators import clickstream as ops
 from stratum.operators import page_rank as rank_ops
 from stratum.operators import quality
-from stratum.session import new_location
+from stratum.session import new_location, run_folder
+from stratum.sinks.catalog import new_table_name
 from stratum.sinks.tables import read_stored, write_table
 from stratum.sources.clickstream import CLICKSTREAM_SCHEMA, FILE_ROWS, parse_dump_lines, read_dump_files, read_dump_table
 from stratum.sources.tables import read_table, table_path
 
+DATABASE = "stratum_tables"
+
 
 def _stored(spark: SparkSession, totals: DataFrame) -> DataFrame:
     path = new_location(spark, "heavy_pages")
@@ -65,6 +68,26 @@ def merged_period_totals(spark: SparkSession, root: str, above: int = 1_500_000)
     return ops.merge_period_summaries(spark.read.parquet(summaries_path), above=above)
 
 
+def add_file_summaries(spark: SparkSession, clicks: DataFrame, table: str) -> None:
+    """Add the page summaries of the files in ``clicks`` to the catalog table ``table``, made if it is absent.
+
+    Files that the table holds already are left out before anything is summed, so loading them again
+    changes nothing, and the clicks of earlier files are never read again.
+    """
+    if spark.catalog.tableExists(table):
+        clicks = clicks.join(spark.table(table).select("source_file").distinct(), "source_file", "left_anti")
+    summaries = ops.period_summaries(clicks, "source_file")
+    summaries.write.mode("append").partitionBy("source_file").saveAsTable(table)
+
+
+def continued_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period page totals from stored summaries, which newly arrived dump files extend."""
+    table = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "page_summaries")
+    add_file_summaries(spark, read_table(spark, root, "clickstream"), table)
+    add_file_summaries(spark, parse_dump_lines(read_dump_table(spark, table_path(root, "clickstream_dumps"))), table)
+    return ops.whole_period_totals(spark.table(table))
+
+
 def click_type_violations(spark: SparkSession, root: str) -> DataFrame:
     """Click rows whose link type is outside the allowed set."""
     return quality.domain_violations(read_table(spark, root, "clickstream"), "internal", quality.CLICK_TYPES)

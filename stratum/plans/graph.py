@@ -10,7 +10,7 @@ from stratum.operators import graph as ops
 from stratum.operators import quality
 from stratum.operators.traversal import hops_from
 from stratum.session import run_folder
-from stratum.sinks.catalog import new_table_name
+from stratum.sinks.catalog import new_table_name, stored_partitions, write_partition
 from stratum.sources.tables import read_table
 
 DATABASE = "stratum_tables"
@@ -106,3 +106,21 @@ def separation(vertices: DataFrame, edges: DataFrame, source: str | None = None)
     links = edges.where(F.col("edge_type").isin("shares_team", "plays_against"))
     reached = hops_from(links.select(F.col("subject_identifier").alias("a"), F.col("object_identifier").alias("b")), source)
     return players.join(reached, players["identifier"] == reached["node"], "left").select("identifier", "player", "hops")
+
+
+def player_team_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the graph and the dated history of each player's teams, link players to teams, return the history."""
+    _, edges = _new_graph(spark, root)
+    history = new_table_name(spark, DATABASE, f"{run_folder(spark)}/{DATABASE}.db", "player_teams")
+    store_team_history(spark, root, history, edges)
+    return spark.table(history)
+
+
+def store_team_history(spark: SparkSession, root: str, history_table: str, edge_table: str) -> None:
+    """Write each player's stints as ``history_table`` and make their ``plays_on`` edges those of ``edge_table``.
+
+    A rerun replaces the history and these edges, so none is there twice; other edges are not touched.
+    """
+    ops.team_stints(_details(spark, root), read_table(spark, root, "games")).write.mode("overwrite").saveAsTable(history_table)
+    edges = ops.team_edges(spark.table(history_table)).drop("edge_type")
+    write_partition(spark, edges, edge_table, "edge_type", "'plays_on'", "plays_on" in stored_partitions(spark, edge_table))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.operators import intervals as ops
+from stratum.operators.admission import admit_rides
 from stratum.sources.tables import read_table
 
 
@@ -26,3 +27,8 @@ def capacity_by_seats(spark: SparkSession, root: str) -> DataFrame:
 def overload_periods(spark: SparkSession, root: str, seats: int = 7) -> DataFrame:
     """When, for how long and by how much each vehicle carries more than ``seats`` passengers."""
     return ops.overload_periods(read_table(spark, root, "rides"), seats)
+
+
+def ride_admission(spark: SparkSession, root: str, seats: int = 4) -> DataFrame:
+    """Which rides each vehicle accepts, one by one, so that it never carries more than ``seats`` passengers."""
+    return admit_rides(read_table(spark, root, "rides"), seats)

@@ -126,3 +126,16 @@ FROM good
 """
 
 CLICKSTREAM_FILES_LOAD_SQL = f"SELECT source_file, referrer, resource, internal, count FROM ({CLICKSTREAM_LOAD_SQL})"
+
+# Check SQL over ``clickstream`` and ``clickstream_dumps``: all rows summed at once.
+CONTINUED_SUMMARY_SQL = f"""
+WITH rows AS (
+  SELECT source_file, resource, internal, count FROM clickstream
+  UNION ALL SELECT source_file, resource, internal, count FROM ({CLICKSTREAM_LOAD_SQL})
+)
+SELECT resource, count(DISTINCT regexp_extract(source_file, '[0-9]{{4}}-[0-9]{{2}}')) AS months,
+       CAST(sum(count) AS BIGINT) AS total_count, count(*) AS referrer_pages_total,
+       CAST(sum(count) FILTER (internal = 'external') AS BIGINT) AS external_count,
+       CAST(sum(count) FILTER (internal = 'link') AS BIGINT) AS link_count
+FROM rows GROUP BY resource
+"""
