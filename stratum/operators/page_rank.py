@@ -28,21 +28,27 @@ def page_rank(clicks: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
 
     Starting anew and leaving a page without links both lead to every page alike.  The ranks are thus in
     proportion to the visits of readers who only follow links, one starting on each page: ``visits = 1 +
-    damping * (visits of the pages that link here, by share)``.  These are summed up until no page's
-    visits grow by more than ``tolerance`` in a step, and scaled at the end.  No step needs a total over
-    all pages.
+    damping * (visits of the pages that link here, by share)``.  This is repeated until no page's visits
+    change by more than ``tolerance`` in a step, and scaled at the end.  The sum of all visits is what
+    settles last; every few steps it is therefore set to the value at which a step keeps it.
+
+    Pages go by number, as names would make up most of what the steps exchange.
     """
     checkpoint_root(clicks.sparkSession)
-    links = link_shares(clicks).repartition("page").checkpoint()
-    starts = links.select("page").union(links.select("to")).distinct().select("page", F.lit(1.0).alias("visits"), F.lit(0.0).alias("before"))
-    starts = starts.checkpoint()
+    shares = link_shares(clicks).checkpoint()
+    pages = shares.select("page").union(shares.select("to")).distinct().select("page", F.monotonically_increasing_id().alias("id")).checkpoint()
+    ends = pages.select(F.col("page").alias("to"), F.col("id").alias("to_id"))
+    links = shares.join(pages, "page").join(ends, "to").select("id", "to_id", "share").repartition("id").checkpoint()
+    starts = pages.select("id", F.lit(1.0).alias("visits"), F.lit(0.0).alias("before"))
     visits = starts
     while True:
         for _ in range(STEPS):
-            followed = visits.join(links, "page").select(F.col("to").alias("page"), (F.col("visits") * F.col("share") * damping).alias("visits"), F.lit(0.0))
-            kept = visits.select("page", F.lit(0.0), F.col("visits").alias("before"))
-            visits = starts.union(followed).union(kept).groupBy("page").agg(F.sum("visits").alias("visits"), F.max("before").alias("before"))
+            followed = visits.join(links, "id").select(F.col("to_id").alias("id"), (F.col("visits") * F.col("share") * damping).alias("visits"), F.lit(0.0))
+            kept = visits.select("id", F.lit(0.0), F.col("visits").alias("before"))
+            visits = starts.union(followed).union(kept).groupBy("id").agg(F.sum("visits").alias("visits"), F.max("before").alias("before"))
         visits = visits.checkpoint()
-        total, growth = visits.agg(F.sum("visits"), F.max(F.abs(F.col("visits") / F.col("before") - 1))).first()
-        if growth is None or growth <= tolerance:
-            return visits.select("page", (F.col("visits") / F.lit(total)).alias("rank"))
+        n, total, before, change = visits.agg(F.count("*"), F.sum("visits"), F.sum("before"), F.max(F.abs(F.col("visits") / F.col("before") - 1))).first()
+        if change is None or change <= tolerance:
+            return visits.join(pages, "id").select("page", (F.col("visits") / F.lit(total)).alias("rank"))
+        scale = n / (n + before - total)
+        visits = visits.select("id", (1 + (F.col("visits") - 1) * scale).alias("visits"), "before")

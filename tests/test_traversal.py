@@ -48,6 +48,16 @@ def test_page_rank_of_a_long_chain(spark):
     _close(page_rank(clicks), _solved(links))
 
 
+def test_page_rank_settles_in_few_passes(spark, monkeypatch):
+    links = [(f"p{i}", f"p{(i * i + 7 * k) % 40}", k) for i in range(40) for k in range(1, 12)]
+    clicks = spark.createDataFrame([(a, b, "link", n) for a, b, n in links], "referrer string, resource string, internal string, count int")
+    kind, passes = type(clicks), []
+    stored = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *args: passes.append(1) or stored(self, *args))
+    _close(page_rank(clicks), _solved(links))
+    assert len(passes) < 12
+
+
 def test_page_rank_of_the_stored_clicks(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = read_table(spark, folder, "clickstream").where("internal = 'link' and count > 0").select("referrer", "resource", "count").collect()
