@@ -157,32 +157,43 @@ def cooccurrence_edges(details: DataFrame) -> DataFrame:
     ``shares_team`` when the team ids are equal, otherwise ``plays_against``;
     per (subject, object, type): games together and each side's points.
     """
-    rows = one_row_per_pair(details, ["team_id", "pts"])
+    # A set number of tasks, which adaptive execution leaves as it is: few rows make many pairs.
+    n_tasks = int(details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_game = details.select("player_id", "game_id", "team_id", "pts").repartition(n_tasks, "game_id")
+    rows = one_row_per_pair(by_game, ["team_id", "pts"])
     s = rows.alias("s")
     o = rows.alias("o")
-    pairs = s.join(o, (F.col("s.game_id") == F.col("o.game_id")) & (F.col("s.player_id") != F.col("o.player_id")))
-    edge_type = F.when(F.col("s.team_id") == F.col("o.team_id"), F.lit("shares_team")).otherwise(
-        F.lit("plays_against")
-    )
+    # Each pair is summed up once and turned round afterwards: half the groups to hold in memory.
+    pairs = s.join(o, (F.col("s.game_id") == F.col("o.game_id")) & (F.col("s.player_id") < F.col("o.player_id")))
     aggregated = pairs.groupBy(
-        F.col("s.player_id").alias("subject"),
-        F.col("o.player_id").alias("object"),
-        edge_type.alias("edge_type"),
+        F.col("s.player_id").alias("one"),
+        F.col("o.player_id").alias("other"),
+        F.coalesce(F.col("s.team_id") == F.col("o.team_id"), F.lit(False)).alias("is_team"),
     ).agg(
         F.count(F.lit(1)).alias("num_games"),
-        F.sum("s.pts").alias("subject_points"),
-        F.sum("o.pts").alias("object_points"),
+        F.sum("s.pts").alias("one_points"),
+        F.sum("o.pts").alias("other_points"),
     )
+
+    def direction(subject: str, obj: str) -> Column:
+        return F.struct(
+            F.col(subject).alias("subject"),
+            F.col(obj).alias("object"),
+            F.col(f"{subject}_points").alias("subject_points"),
+            F.col(f"{obj}_points").alias("object_points"),
+        )
+
+    both = F.explode(F.array(direction("one", "other"), direction("other", "one"))).alias("pair")
     return to_edges(
-        aggregated,
-        F.col("subject"),
+        aggregated.select("is_team", "num_games", both),
+        F.col("pair.subject"),
         "player",
-        F.col("object"),
+        F.col("pair.object"),
         "player",
-        F.col("edge_type"),
+        F.when(F.col("is_team"), F.lit("shares_team")).otherwise(F.lit("plays_against")),
         num_games=F.col("num_games"),
-        subject_points=F.col("subject_points"),
-        object_points=F.col("object_points"),
+        subject_points=F.col("pair.subject_points"),
+        object_points=F.col("pair.object_points"),
     )
 
 

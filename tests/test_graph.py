@@ -71,3 +71,10 @@ def test_cooccurrence_is_symmetric(spark, odd):
     for (s, o, t), p in edges.items():
         q = edges[(o, s, t)]
         assert (q["num_games"], q["subject_points"], q["object_points"]) == (p["num_games"], p["object_points"], p["subject_points"])
+
+
+def test_pairs_of_players_are_spread_over_all_tasks(spark):
+    rows = [(p, g, 1 + p % 2, p) for g in range(3) for p in range(6)]
+    edges = ops.cooccurrence_edges(spark.createDataFrame(rows, "player_id long, game_id long, team_id long, pts int"))
+    assert edges.count() == 30
+    assert "REPARTITION_BY_NUM" in edges._jdf.queryExecution().executedPlan().toString()
