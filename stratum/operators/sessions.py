@@ -25,8 +25,11 @@ def web_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     Repeated log rows count once; rows without a user or a time are left out.  Of several pages at the
     first or last moment the smallest counts.
     """
-    hits = events.select("user_id", "url", "event_time").where("user_id is not null").distinct()
-    hits = hits.select("user_id", "url", text_wall_clock("event_time").alias("time"), F.substring("event_time", 1, 13).alias("hour"))
+    known = events.select("user_id", "url", "event_time", F.substring("event_time", 1, 13).alias("hour")).where("user_id is not null")
+    # Dealt out before repeats are dropped, so that no task holds all distinct events of a large file.
+    n_tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits = known.repartition(n_tasks, "user_id", "hour").distinct()
+    hits = hits.select("user_id", "url", text_wall_clock("event_time").alias("time"), "hour")
     in_hour = Window.partitionBy("user_id", "hour").orderBy("time")
     timed = hits.where("time is not null").withColumn("begins", _starts(F.col("time"), F.lag("time").over(in_hour), timeout_minutes))
     placed = timed.withColumn("stretch", F.max("begins").over(in_hour))

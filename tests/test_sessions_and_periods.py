@@ -86,3 +86,10 @@ def test_dump_files_end_lines_at_line_feeds_only(spark, tmp_path):
     july, august = "clickstream-2023-07-000.tsv", "clickstream-2023-08-000.tsv"
     wanted = [(july, '"q', "p\\N", None, None), (july, "a\rb", "p", "link", 12), (august, "é", "p", "other", -3), (august, "é", "p", "other", -3)]
     assert sorted(map(tuple, found), key=lambda r: r[:2]) == wanted
+
+
+def test_events_are_dealt_out_before_repeats_are_dropped(spark):
+    events = spark.createDataFrame([(1, "/a", "2023-01-01 10:00:00")] * 2, "user_id long, url string, event_time string")
+    plan = web_sessions(events)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM") :]
+    assert web_sessions(events).first().hits == 1
