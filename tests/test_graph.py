@@ -78,3 +78,11 @@ def test_pairs_of_players_are_spread_over_all_tasks(spark):
     edges = ops.cooccurrence_edges(spark.createDataFrame(rows, "player_id long, game_id long, team_id long, pts int"))
     assert edges.count() == 30
     assert "REPARTITION_BY_NUM" in edges._jdf.queryExecution().executedPlan().toString()
+
+
+def test_games_together_are_counted_in_all_tasks(spark):
+    rows = [(p, g, 1 + p % 2, p, f"player {p}") for g in range(3) for p in range(4)]
+    details = spark.createDataFrame(rows, "player_id long, game_id long, team_id long, pts int, player_name string")
+    counts = ops.neighbor_properties(ops.player_vertices(details), ops.cooccurrence_edges(details))
+    assert {(r.player, r.games) for r in counts.collect()} == {(f"player {p}", "3") for p in range(4)}
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
