@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -210,6 +211,16 @@ def test_phrases_are_the_longest_in_the_sample():
     assert language.detect("abcabc", {"xx": "zzzzzz", "yy": "abcabd"})["lang"] == "yy"
 
 
+def test_letters_are_told_apart_by_character_in_little_time():
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    lower = [c for c in every if c.lower() == c]
+    assert [c for c in lower if language.letters(c)] == [c for c in lower if c.isalpha()]
+    assert language.letters(" a𝟙𐄇b 𐐨 ½c ") == "a b 𐐨 c"
+    begun = time.process_time()
+    language.letters("some words and 12 numbers " * 40_000)
+    assert time.process_time() - begun < 1
+
+
 def test_classifier_separates_marked_texts():
     good, bad = [b"the cat sat on mat %d" % i for i in range(30)], [b"buy### now$$$ %d***" % i for i in range(30)]
     model = quality_classifier.fit([quality_classifier.indicators(t) for t in good + bad], [True] * 30 + [False] * 30)
