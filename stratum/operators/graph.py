@@ -40,6 +40,9 @@ EDGE_SCHEMA = T.StructType(
 VERTEX_KEY = ("identifier", "vertex_type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
 
+#: Box-score rows whose pairs one task makes and sums up: about half a million pairs.
+ROWS_OF_PAIRS = 50_000
+
 # Edge types the builders produce, and those whose properties carry points ("pts").
 EDGE_TYPES = ("played_in", "shares_team", "plays_against", "plays_on")
 POINT_EDGE_TYPES = ("played_in",)
@@ -157,22 +160,27 @@ def cooccurrence_edges(details: DataFrame) -> DataFrame:
     ``shares_team`` when the team ids are equal, otherwise ``plays_against``;
     per (subject, object, type): games together and each side's points.
     """
-    # A set number of tasks, which adaptive execution leaves as it is: few rows make many pairs.
-    n_tasks = int(details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A set number of tasks, which adaptive execution leaves as it is: few rows make many pairs.  It grows
+    # with the rows, so that a task's pairs don't.
+    n_tasks = max(int(details.sparkSession.conf.get("spark.sql.shuffle.partitions")), details.count() // ROWS_OF_PAIRS)
     by_game = details.select("player_id", "game_id", "team_id", "pts").repartition(n_tasks, "game_id")
     rows = one_row_per_pair(by_game, ["team_id", "pts"])
     s = rows.alias("s")
     o = rows.alias("o")
     # Each pair is summed up once and turned round afterwards: half the groups to hold in memory.
     pairs = s.join(o, (F.col("s.game_id") == F.col("o.game_id")) & (F.col("s.player_id") < F.col("o.player_id")))
-    aggregated = pairs.groupBy(
+    columns = pairs.select(
         F.col("s.player_id").alias("one"),
         F.col("o.player_id").alias("other"),
         F.coalesce(F.col("s.team_id") == F.col("o.team_id"), F.lit(False)).alias("is_team"),
-    ).agg(
+        F.col("s.pts").alias("one_pts"),
+        F.col("o.pts").alias("other_pts"),
+    )
+    # Few pairs of one task are equal, so summing them up before they are exchanged would only take memory.
+    aggregated = columns.repartition(n_tasks, "one", "other", "is_team").groupBy("one", "other", "is_team").agg(
         F.count(F.lit(1)).alias("num_games"),
-        F.sum("s.pts").alias("one_points"),
-        F.sum("o.pts").alias("other_points"),
+        F.sum("one_pts").alias("one_points"),
+        F.sum("other_pts").alias("other_points"),
     )
 
     def direction(subject: str, obj: str) -> Column:
@@ -275,14 +283,10 @@ def neighbor_properties(
     prop: str = "num_games",
 ) -> DataFrame:
     """Each edge to an ``object_type`` vertex with its subject's label and the edge's ``prop`` as text."""
-    joined = _subject_vertices(vertices, edges.filter(F.col("object_type") == F.lit(object_type)))
-    return joined.select(
-        F.col("e.subject_identifier").alias("subject_identifier"),
-        F.col("e.object_identifier").alias("object_identifier"),
-        F.col("e.edge_type").alias("edge_type"),
-        json_field("v.properties", label).alias("player"),
-        json_field("e.properties", prop).alias("games"),
-    )
+    # Only the wanted fields of the JSON text go through the join.
+    labels = vertices.select("identifier", "vertex_type", json_field("properties", label).alias("player"))
+    counted = edges.filter(F.col("object_type") == F.lit(object_type)).withColumn("games", json_field("properties", prop)).drop("properties")
+    return _subject_vertices(labels, counted).select("subject_identifier", "object_identifier", "edge_type", "player", "games")
 
 
 # Check SQL: vertices and edges built with DuckDB's JSON functions.  The

@@ -86,3 +86,12 @@ def test_games_together_are_counted_in_all_tasks(spark):
     counts = ops.neighbor_properties(ops.player_vertices(details), ops.cooccurrence_edges(details))
     assert {(r.player, r.games) for r in counts.collect()} == {(f"player {p}", "3") for p in range(4)}
     assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tasks_for_pairs_of_players_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_OF_PAIRS", 2)
+    rows = [(p, g, 1 + p % 2, p, f"player {p}") for g in range(20) for p in range(6)]
+    details = spark.createDataFrame(rows, "player_id long, game_id long, team_id long, pts int, player_name string")
+    counts = ops.neighbor_properties(ops.player_vertices(details), ops.cooccurrence_edges(details))
+    assert ", 60), REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.player, r.games) for r in counts.collect()) == [(f"player {p}", "20") for p in range(6) for _ in range(5)]
