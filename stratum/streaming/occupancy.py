@@ -1,17 +1,21 @@
 """Live vehicle occupancy over a stream of ride records in log order.
 
-Rides are grouped by vehicle with ``applyInPandasWithState``.  Each vehicle's
-state holds the rides not yet reported (pending) and the reported rides still
-on board (active).  The watermark trails the largest pickup time by the
-allowed lateness; once it passes a pending ride's pickup, no ride that could
-change its load can still arrive, so pending rides below the watermark are
-reported in (start_time, ride_id) order, finished rides are evicted, and the
-vehicle's ``ok`` flag turns false for good once a load exceeds the seats.
-State is bounded by the rides within the lateness window, not by history.
+Rides are read with ``applyInPandasWithState``.  The state holds for each
+vehicle the rides not yet reported (pending), the reported rides still on
+board (active) and whether its seats were ever exceeded.  The watermark trails
+the largest pickup time by the allowed lateness; once it passes a pending
+ride's pickup, no ride that could change its load can still arrive, so pending
+rides below the watermark are reported in (start_time, ride_id) order, finished
+rides are evicted, and the vehicle's ``ok`` flag turns false for good once a
+load exceeds the seats.  State is bounded by the rides within the lateness
+window and the vehicles with exceeded seats, not by history.
+
+Vehicles are dealt into a fixed number of groups, each worked through at once:
+a call for every vehicle would cost far more than its few rides.
 
 A record arriving with a pickup below the watermark that was already
 reported through is late and dropped; repeated records of a pending ride
-collapse on ``ride_id``.  An event-time timeout wakes vehicles that get no new
+collapse on ``ride_id``.  An event-time timeout wakes groups that get no new
 rows when the watermark moves.
 """
 
@@ -38,66 +42,82 @@ OUTPUT_SCHEMA = T.StructType(
 
 STATE_SCHEMA = T.StructType(
     [
+        T.StructField("pending_vehicles", T.ArrayType(T.LongType())),
         T.StructField("pending_ride_ids", T.ArrayType(T.LongType())),
         T.StructField("pending_starts", T.ArrayType(T.IntegerType())),
         T.StructField("pending_ends", T.ArrayType(T.IntegerType())),
         T.StructField("pending_weights", T.ArrayType(T.LongType())),
+        T.StructField("active_vehicles", T.ArrayType(T.LongType())),
         T.StructField("active_ends", T.ArrayType(T.IntegerType())),
         T.StructField("active_weights", T.ArrayType(T.LongType())),
+        T.StructField("exceeded_vehicles", T.ArrayType(T.LongType())),
         T.StructField("reported_through_ms", T.LongType()),
-        T.StructField("ok", T.BooleanType()),
     ]
 )
 
+#: Groups that vehicles are dealt into.  A stream's checkpoint holds its state by group, so the number stays.
+VEHICLE_GROUPS = 1024
+
 _MS_PER_MINUTE = 60_000
 
 
-_RIDE = ["ride_id", "start_time", "end_time", "num_passengers"]
+_RIDE = ["vehicle_id", "ride_id", "start_time", "end_time", "num_passengers"]
+_ON_BOARD = ["vehicle_id", "end_time", "num_passengers"]
 
 
-def loads_at_pickup(starts: np.ndarray, weights: np.ndarray, ends: np.ndarray, on_board: np.ndarray, on_board_ends: np.ndarray) -> np.ndarray:
-    """Passengers on board at each pickup, given the rides in pickup order and those on board before.
+def loads_at_pickup(ready: pd.DataFrame, on_board: pd.DataFrame) -> np.ndarray:
+    """Passengers on board at each pickup, given the rides in order of vehicle and pickup and those on board before.
 
     All that have boarded so far, less all whose ride has ended; a ride that has ended by a pickup began
-    before it, so later rides don't disturb the second sum.
+    before it, so later rides don't disturb the second sum.  Vehicles follow each other on one time line:
+    those before have let everyone off.
     """
-    all_ends, all_weights = np.append(on_board_ends, ends), np.append(on_board, weights)
-    order = np.argsort(all_ends)
-    left = np.append(0, np.cumsum(all_weights[order]))
-    return on_board.sum() + np.cumsum(weights) - left[np.searchsorted(all_ends[order], starts, "right")]
+    known = pd.concat([on_board, ready])
+    vehicles = np.unique(known["vehicle_id"])
+
+    def on_line(rides: pd.DataFrame, time: str) -> np.ndarray:
+        return (np.searchsorted(vehicles, rides["vehicle_id"]) << 33) + rides[time].to_numpy()
+
+    ends = on_line(known, "end_time")
+    order = np.argsort(ends)
+    left = np.append(0, np.cumsum(known["num_passengers"].to_numpy()[order]))
+    before = on_board.sort_values("vehicle_id")
+    stayed = np.append(0, np.cumsum(before["num_passengers"].to_numpy()))[np.searchsorted(before["vehicle_id"], ready["vehicle_id"], "right")]
+    return stayed + np.cumsum(ready["num_passengers"].to_numpy()) - left[np.searchsorted(ends[order], on_line(ready, "start_time"), "right")]
 
 
 def occupancy_updates(seats: int):
-    """The per-vehicle state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``, for a group of vehicles."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = state.get if state.exists else ([], [], [], [], [], [], None, True)
-        *pending, active_ends, active_weights, reported_through, ok = held
-        rides = [pd.DataFrame(dict(zip(_RIDE, pending, strict=True)), dtype="int64")]
+        *held, exceeded, reported_through = state.get if state.exists else (*[[]] * 9, None)
+        rides = [pd.DataFrame(dict(zip(_RIDE, held[:5], strict=True)), dtype="int64")]
+        on_board = pd.DataFrame(dict(zip(_ON_BOARD, held[5:], strict=True)), dtype="int64")
         for pdf in batches:
             new = pdf[_RIDE].fillna({"num_passengers": 0}).astype("int64")
             new.loc[new["end_time"] <= new["start_time"], "num_passengers"] = 0
             if reported_through is not None:
                 new = new[new["start_time"] * _MS_PER_MINUTE >= reported_through]
             rides.append(new)
-        known = pd.concat(rides).drop_duplicates("ride_id", keep="last").sort_values(["start_time", "ride_id"])
+        known = pd.concat(rides).drop_duplicates(["vehicle_id", "ride_id"], keep="last").sort_values(["vehicle_id", "start_time", "ride_id"])
 
         watermark = state.getCurrentWatermarkMs()
         is_ready = known["start_time"] * _MS_PER_MINUTE < watermark
-        ready, waiting = known[is_ready], known[~is_ready].sort_values("ride_id")
-        starts, ends, weights = (ready[c].to_numpy() for c in ("start_time", "end_time", "num_passengers"))
-        on_board, on_board_ends = np.array(active_weights, np.int64), np.array(active_ends, np.int64)
-        load = loads_at_pickup(starts, weights, ends, on_board, on_board_ends)
-        fits = np.logical_and.accumulate(np.append(bool(ok), load <= seats))
+        ready, waiting = known[is_ready], known[~is_ready]
+        load = loads_at_pickup(ready, on_board)
+        vehicles = ready["vehicle_id"].to_numpy()
+        exceeds = np.append(0, np.cumsum(load > seats))
+        ok = (exceeds[1:] == exceeds[np.searchsorted(vehicles, vehicles)]) & ~np.isin(vehicles, exceeded)
+        exceeded = np.union1d(np.array(exceeded, np.int64), vehicles[load > seats])
 
         reported_through = watermark if reported_through is None else max(reported_through, watermark)
-        all_ends, all_weights = np.append(on_board_ends, ends), np.append(on_board, weights)
-        stays = (all_ends * _MS_PER_MINUTE > reported_through) & (all_weights > 0)
-        state.update((*(waiting[c].tolist() for c in _RIDE), all_ends[stays].tolist(), all_weights[stays].tolist(), reported_through, bool(fits[-1])))
+        on_board = pd.concat([on_board, ready[_ON_BOARD]])
+        on_board = on_board[(on_board["end_time"] * _MS_PER_MINUTE > reported_through) & (on_board["num_passengers"] > 0)]
+        state.update((*(waiting[c].tolist() for c in _RIDE), *(on_board[c].tolist() for c in _ON_BOARD), exceeded.tolist(), reported_through))
         if len(waiting):
             state.setTimeoutTimestamp(max(int(waiting["start_time"].min()) * _MS_PER_MINUTE, watermark) + 1)
         if len(ready):
-            columns = (int(key[0]), ready["ride_id"].to_numpy(), starts, load, fits[1:])
+            columns = (vehicles, ready["ride_id"].to_numpy(), ready["start_time"].to_numpy(), load, ok)
             yield pd.DataFrame(dict(zip(OUTPUT_SCHEMA.names, columns, strict=True)))
 
     return update
@@ -111,9 +131,10 @@ def live_occupancy(rides: DataFrame, seats: int = 7, lateness_minutes: int = 432
         "start_time",
         "end_time",
         "num_passengers",
+        F.pmod(F.xxhash64("vehicle_id"), F.lit(VEHICLE_GROUPS)).alias("vehicle_group"),
         F.timestamp_seconds(F.col("start_time").cast("bigint") * 60).alias("_pickup"),
     ).withWatermark("_pickup", f"{lateness_minutes + 1} minutes")
-    return timed.groupBy("vehicle_id").applyInPandasWithState(
+    return timed.groupBy("vehicle_group").applyInPandasWithState(
         occupancy_updates(seats),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

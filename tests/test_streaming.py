@@ -68,6 +68,19 @@ def test_live_occupancy_six_rides_with_restart(spark):
     ]
 
 
+def test_live_occupancy_works_through_many_vehicles_at_once(spark):
+    base = tempfile.mkdtemp(prefix="vehicles-stream-")
+    landing, sink, checkpoint = (os.path.join(base, d) for d in ("in", "out", "ck"))
+    # Made-up rides: two of each vehicle, which overlap on every other one; the last closes them all.
+    rides = [(2 * v + i, v, 3, 100 + 10 * i, 105 + 10 * i + v % 2 * 10) for v in range(3000) for i in range(2)]
+    _land(spark, [*rides, (-1, -1, 1, 10_000, 10_001)], RIDES, landing, "a")
+    query = start_to_files(live_occupancy(spark.readStream.schema(RIDES).parquet(landing), seats=4, lateness_minutes=60), sink, checkpoint)
+    drain(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 1500
+    rows = {r.ride_id: (r.vehicle_id, r.passengers, r.ok) for r in spark.read.parquet(sink).collect()}
+    assert rows == {2 * v + i: (v, 6, False) if i and v % 2 else (v, 3, True) for v in range(3000) for i in range(2)}
+
+
 def test_daily_counts_stream_final_days_and_lateness(spark):
     base = tempfile.mkdtemp(prefix="events-stream-")
     landing, sink, checkpoint = (os.path.join(base, d) for d in ("in", "out", "ck"))
