@@ -201,6 +201,26 @@ def test_suffix_array_and_repeated_passages(spark, monkeypatch, large_anchor):
         assert bytes(got.kept) == bytes(b for b, c in zip(text, covered, strict=True) if not c)
 
 
+def test_strings_of_near_copies_are_compared_in_few_rows(spark):
+    chance = random.Random(8)
+    passage = bytes(chance.choice(b"abcdefgh ") for _ in range(700))
+    # Each copy has one letter of its own, in a place of its own.
+    contexts = [passage[:i] + b"%c" % chance.randrange(65, 91) + passage[i + 1 :] for i in [*range(300), *range(400, 700)]]
+    anchor = int(repeated_passages._window_hashes(repeated_passages._sums(passage), 32).view(np.int64)[332])
+    starts = Counter((i, c[i : i + 400]) for c in contexts for i in range(301))
+    sizes = []
+
+    def stored(rows):
+        sizes.append(rows.cache().count())
+        return rows
+
+    rows = spark.createDataFrame([(anchor, i, bytearray(c)) for i, c in enumerate(contexts)], "anchor long, hash long, context binary")
+    got = {r.hash: {i for part in r.repeats for i in range(part.first, part.last + 1)} for r in repeated_passages.repeats_by_hash(rows, stored).collect()}
+    want = {k: {i for i in range(301) if starts[i, c[i : i + 400]] > 1} for k, c in enumerate(contexts)}
+    assert got == {k: found for k, found in want.items() if found}
+    assert sum(sizes) < 30 * len(contexts)
+
+
 def test_phrases_are_the_longest_in_the_sample():
     start = language.automaton("abcabd")
     assert language.phrases("abcab", start) == 1
