@@ -201,6 +201,28 @@ def test_suffix_array_and_repeated_passages(spark, monkeypatch, large_anchor):
         assert bytes(got.kept) == bytes(b for b, c in zip(text, covered, strict=True) if not c)
 
 
+def test_repeated_passages_are_found_beside_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "LARGE_ANCHOR", 4000)
+    chance = random.Random(6)
+    some = lambda letters, n: "".join(chance.choice(letters) for _ in range(n))
+    # Notices too short to be repeats by themselves, which many texts share.
+    texts = [some("abcdefgh", 300) + notice + some("abcdefgh", 300) for notice in [some("yz", 350) for _ in range(16)] for _ in range(20)]
+    for _ in range(100):
+        passage = some("qrstuvwx", 450)
+        texts += [some("abcdefgh", 300) + passage + some("abcdefgh", 200), some("ijklmnop", 100) + passage + some("ijklmnop", 400)]
+    # Tables between the steps get several files and count as large, as those of a large corpus do.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "20k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.row.doc_id: bytes(r.kept).decode() for r in repeated_passages.remove_repeats(docs).collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert got == {i: re.sub("[q-x]+", "", text) for i, text in enumerate(texts)}
+
+
 def test_strings_of_near_copies_are_compared_in_few_rows(spark):
     chance = random.Random(8)
     passage = bytes(chance.choice(b"abcdefgh ") for _ in range(700))
